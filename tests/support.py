@@ -1,14 +1,24 @@
-"""Comparing Spark results with DuckDB and with plain NumPy."""
+"""Building small inputs, and comparing Spark results with DuckDB and plain NumPy."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from weekahead.schemas import DAILY_BARS
+from weekahead.sources.keyed_table import KeyedTable
 from weekahead.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -17,6 +27,79 @@ def sample_data(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_writing(table_name: str, version: int | None = None) -> Iterator[None]:
+    """Expect the job in the block to die just before it writes to the named keyed table."""
+    write = KeyedTable._write
+
+    def write_or_die(table: KeyedTable, rows: DataFrame, kind: str, number: int) -> None:
+        if Path(table.path).name == table_name and version in (None, number):
+            raise InterruptedError("stopped by the test")
+        write(table, rows, kind, number)
+
+    with patch.object(KeyedTable, "_write", write_or_die):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def weekdays(start: str, count: int) -> list[date]:
+    """Consecutive days from Monday to Friday."""
+    return list(pd.bdate_range(start, periods=count).date)
+
+
+def table_of(spark: SparkSession, records: Sequence[dict], schema: StructType) -> DataFrame:
+    """The records as a DataFrame; columns that a record lacks are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def save(path: Path, records: Sequence[dict], schema: StructType) -> str:
+    """Write the records as one Parquet file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    return str(path)
+
+
+def bars_of(spark: SparkSession, symbol: str = "A", days=None, **values: Sequence) -> DataFrame:
+    """One symbol's bars from columns of values, on consecutive weekdays unless days are given."""
+    rows = [dict(zip(values, row)) for row in zip(*values.values())]
+    dated = zip(days or weekdays("2023-01-02", len(rows)), rows, strict=True)
+    records = [{"symbol": symbol, "trade_date": day, **row} for day, row in dated]
+    return table_of(spark, records, DAILY_BARS)
+
+
+def by_date(rows: DataFrame) -> dict[str, list]:
+    """Each column's values, ordered by symbol and date."""
+    order = [("symbol", "ascending"), ("trade_date", "ascending")]
+    return rows.toArrow().sort_by(order).to_pydict()
+
+
+def csv_lines(folder: Path) -> list[str]:
+    """The header and data lines of a CSV folder, in the order of its files."""
+    parts = [part.read_text().splitlines() for part in sorted(folder.glob("part-*"))]
+    return parts[0][:1] + [line for part in parts for line in part[1:]]
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file below the folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables that the data folder has."""
     with duckdb.connect() as database:
@@ -60,7 +143,8 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None
     positives, negatives = scores[labels == 1], scores[labels == 0]
     if not len(positives) or not len(negatives):
         return None
-    return float((np.sign(positives[:, None] - negatives).mean() + 1) / 2)
+    wins = sum((score > negatives).sum() + (score == negatives).sum() / 2 for score in positives)
+    return float(wins / (len(positives) * len(negatives)))
 
 
 def frame(rows: DataFrame, *order: str) -> pd.DataFrame:

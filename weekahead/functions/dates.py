@@ -9,6 +9,7 @@ FRIDAY = 4
 
 # Spark's cast also accepts forms such as "2023-1-5" or "2023", so the shape is checked first.
 _STARTS_WITH_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}"
+_SECONDS_PER_DAY = 86_400
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -35,6 +36,16 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, day_of_week(day))
 
 
+def friday_on_or_before(day: Column) -> Column:
+    """The column form of :func:`last_friday`."""
+    return F.next_day(F.date_sub(day, 7), "Friday")
+
+
+def utc_day(instant: Column | str) -> Column:
+    """The UTC calendar day that holds the instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The beginning of the UTC clock hour that holds the instant."""
     micros = F.unix_micros(instant)

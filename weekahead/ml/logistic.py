@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from weekahead.ml.scaling import Moments, moments_of
 from weekahead.ml.shared_passes import LOG_LOSS, Problem, solve
 from weekahead.ml.training import Classifier, Model, TrainingSet
-from weekahead.sources.tables import small_table
+from weekahead.sources.tables import small_table, write_table
 
 PENALTIES = ("l1", "l2")
 INTERCEPT = "intercept"
@@ -48,7 +48,7 @@ class LogisticModel(Model):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a Parquet table of its terms."""
-        self.terms(spark).coalesce(1).write.parquet(path, mode="overwrite")
+        write_table(self.terms(spark).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

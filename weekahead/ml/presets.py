@@ -26,6 +26,15 @@ DEPLOYED = {
 }
 DEPLOYED_VOTE = SoftVote(DEPLOYED)
 
+# What the command line offers to the jobs that train.
+NAMED_CLASSIFIERS = {
+    "baseline-vote": BASELINE_VOTE,
+    "deployed-vote": DEPLOYED_VOTE,
+    "calibrated-vote": SoftVote({**DEPLOYED, "boosting": Calibrated(DEPLOYED["boosting"])}),
+    "sparse-logistic": DEPLOYED["logistic"],
+    **BASELINES,
+}
+
 # The settings that the searches choose from.
 LOGISTIC_GRID = {
     "c_value": (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0),

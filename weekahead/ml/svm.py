@@ -5,6 +5,7 @@ Features for Large-Scale Kernel Machines", 2007) replace the kernel by a dot pro
 so every row counts and the cost is linear. They are recomputed in each pass and never stored.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -92,5 +93,17 @@ class KernelSvm(Classifier):
         else:
             unit, variance = np.ones(n_features), moments.variance.mean() + moments.mean.var()
         gamma = self.gamma or 1 / (n_features * variance or 1)
-        draws = np.random.default_rng(self.seed).standard_normal((n_features, self.n_frequencies))
+        draws = _even_normal_draws(np.random.default_rng(self.seed), n_features, self.n_frequencies)
         return FourierMap(moments.center, np.sqrt(2 * gamma) * draws / unit[:, None])
+
+
+def _even_normal_draws(rng: np.random.Generator, n_features: int, count: int) -> np.ndarray:
+    """Standard normal columns with orthogonal directions and evenly spread lengths.
+
+    They approximate the kernel better than as many independent draws (Yu et al., "Orthogonal Random
+    Features", 2016).
+    """
+    blocks = rng.standard_normal((math.ceil(count / n_features), n_features, n_features))
+    directions = np.hstack(np.linalg.qr(blocks)[0])[:, :count]
+    squared = np.quantile(rng.chisquare(n_features, 100 * count), (np.arange(count) + 0.5) / count)
+    return directions * np.sqrt(squared)

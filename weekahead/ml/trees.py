@@ -47,12 +47,8 @@ class _TreeClassifier(Classifier):
             feature_vector(train.features).alias("_inputs"),
             F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
         )
-        estimator = self.estimator().setParams(
-            featuresCol="_inputs",
-            rawPredictionCol="_votes",
-            probabilityCol="_odds",
-            predictionCol="_class",
-        )
+        estimator = self.estimator().setFeaturesCol("_inputs").setProbabilityCol("_odds")
+        estimator.setRawPredictionCol("_votes").setPredictionCol("_class")
         return TreeModel(train.features, estimator.fit(examples))
 
 

@@ -7,6 +7,11 @@ from weekahead.defaults import BENCHMARK
 from weekahead.operators.joins import join_by_date
 
 
+def append_benchmark(members: DataFrame, index_bars: DataFrame) -> DataFrame:
+    """One panel of both. Columns go by name, and one that a side lacks is null there."""
+    return members.unionByName(index_bars, allowMissingColumns=True)
+
+
 def benchmark_series(rows: DataFrame, column: str, benchmark: str = BENCHMARK) -> DataFrame:
     """The benchmark's values of ``column`` by date, named ``bench_<column>``."""
     own = rows.where(F.col("symbol") == benchmark)

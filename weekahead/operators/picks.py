@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekahead.defaults import BENCHMARK
+from weekahead.functions.dates import friday_on_or_before, utc_day
 from weekahead.functions.numeric import all_finite, is_finite
 from weekahead.operators.benchmark import benchmark_series
 from weekahead.operators.joins import join_by_date, lookup_join
@@ -33,6 +34,27 @@ def latest_runs(forecasts: DataFrame) -> DataFrame:
     return null_non_finite(drop_copies(current))
 
 
+def run_audit(forecasts: DataFrame) -> DataFrame:
+    """One row per scoring run: its size, how clear its pick was, and whether it still counts.
+
+    ``weeks_late`` is 0 for a run that scored the last Friday before it, as it should.
+    """
+    runs = (
+        null_non_finite(drop_copies(forecasts, "scored_at"))
+        .groupBy("trade_date", "scored_at")
+        .agg(
+            F.count("*").alias("n_symbols"),
+            F.count("predicted").alias("n_scored"),
+            (F.max("predicted") - F.avg("predicted")).alias("lead_over_mean"),
+        )
+    )
+    days_late = F.datediff(friday_on_or_before(utc_day("scored_at")), "trade_date")
+    last_run = F.max("scored_at").over(Window.partitionBy("trade_date"))
+    return runs.withColumns(
+        {"weeks_late": F.floor(days_late / 7), "is_current": F.col("scored_at") == last_run}
+    )
+
+
 def top_picks(scored: DataFrame, by: Sequence[str] = (), score: str = "predicted") -> DataFrame:
     """The rows with the greatest finite score of their date and ``by`` columns, ties included.
 
@@ -156,6 +178,20 @@ def settle_picks(picks: DataFrame, bars: DataFrame, benchmark: str = BENCHMARK)
     )
 
 
+def running_record(settled: DataFrame) -> DataFrame:
+    """The outcomes of :func:`settle_picks` by Friday, and the win rate of all weeks so far.
+
+    Tied picks share their week, so that every settled week weighs the same.
+    """
+    outcomes = ("won", "lost", "unknown")
+    weeks = settled.groupBy("trade_date").agg(
+        *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in outcomes)
+    )
+    share_won = F.expr("try_divide(n_won, n_won + n_lost)")
+    # With one row per Friday, the unpartitioned window sees only a calendar.
+    return weeks.withColumn("win_rate_to_date", F.avg(share_won).over(Window.orderBy("trade_date")))
+
+
 def index_picks(scored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The best-scored members of every list on every scored date, ties included.
 

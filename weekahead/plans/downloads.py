@@ -1,10 +1,15 @@
-"""The load job: from per-symbol CSV downloads to one typed table."""
+"""From per-symbol CSV downloads to typed bars."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from weekahead.schemas import BAR_KEY, BAR_VALUES, PRICE_FILES, schema_of
+from weekahead.defaults import BENCHMARK, HISTORY_START
+from weekahead.operators.benchmark import append_benchmark
+from weekahead.operators.rows import latest_rows, null_non_finite
+from weekahead.schemas import BAR_KEY, BAR_VALUES, DAILY_BARS, PRICE_FILES, schema_of
 from weekahead.sources.downloads import parse_downloads, read_download_folder
 from weekahead.sources.keyed_table import KeyedTable
 from weekahead.sources.storage import child, materialize
@@ -47,3 +52,26 @@ def load_downloads(
         rejected_lines(spark, output_dir).upsert(lines.where(F.col("reason").isNotNull()))
         ledger.upsert(pending)
     return loaded.read()
+
+
+def downloaded_panel(
+    files: DataFrame,
+    members: DataFrame,
+    run_date: date,
+    start: date = HISTORY_START,
+    benchmark: str = BENCHMARK,
+) -> DataFrame:
+    """The panel of the members and the benchmark, for a source that delivers a file per symbol.
+
+    Each bar comes from the last good line of the newest file that has its day.
+    """
+
+    def bars_of(chosen: DataFrame) -> DataFrame:
+        day = F.col("trade_date")
+        lines = parse_downloads(chosen).where("reason IS NULL").where((day >= start) & (day < run_date))
+        newest = latest_rows(lines, BAR_KEY, ["fetched_at", "file_id", "line_no"])
+        return null_non_finite(newest.select(DAILY_BARS.names))
+
+    is_index = F.col("symbol") == benchmark
+    member_bars = bars_of(files.where(~is_index)).join(members, "symbol", "left_semi")
+    return append_benchmark(member_bars, bars_of(files.where(is_index)))

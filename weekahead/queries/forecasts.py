@@ -24,6 +24,23 @@ SELECT trade_date, symbol, predicted, scored_at,
 FROM runs"""
 
 
+def scoring_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scoring run: how many symbols it scored, whether it was late, and if it still counts."""
+    return picks.run_audit(load(spark, data_dir, "weekly_forecasts"))
+
+
+SCORING_RUN_AUDIT_SQL = """
+SELECT trade_date, scored_at, count(*) AS n_symbols, count(score) AS n_scored,
+    max(score) - avg(score) AS lead_over_mean,
+    floor((run_day - ((isodow(run_day) + 2) % 7)::INT - trade_date) / 7)::BIGINT AS weeks_late,
+    scored_at = max(scored_at) OVER (PARTITION BY trade_date) AS is_current
+FROM (
+    SELECT DISTINCT *, if(isfinite(predicted), predicted, NULL) AS score,
+        make_timestamp(epoch_us(scored_at))::DATE AS run_day
+    FROM weekly_forecasts)
+GROUP BY trade_date, scored_at, run_day"""
+
+
 def settle_forecast_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's live pick against the bars that came afterwards: won, lost or still unknown."""
     best = picks.top_picks(picks.latest_runs(load(spark, data_dir, "weekly_forecasts")))
@@ -56,6 +73,20 @@ FROM ({_trade_sql("best.symbol")}) own
 JOIN ({_trade_sql(repr(BENCHMARK))}) bench USING (trade_date, symbol)"""
 
 
+def live_pick_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strategy's track record: each Friday's wins and losses, and the win rate so far."""
+    return picks.running_record(settle_forecast_picks(spark, data_dir))
+
+
+LIVE_PICK_RECORD_SQL = f"""
+SELECT *, avg(n_won / nullif(n_won + n_lost, 0)) OVER (ORDER BY trade_date) AS win_rate_to_date
+FROM (
+    SELECT trade_date, count(*) FILTER (outcome = 'won') AS n_won,
+        count(*) FILTER (outcome = 'lost') AS n_lost,
+        count(*) FILTER (outcome = 'unknown') AS n_unknown
+    FROM ({SETTLE_FORECAST_PICKS_SQL}) GROUP BY trade_date)"""
+
+
 def top_pick_per_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-scored symbol of every list and Friday, among that day's members."""
     scored = picks.latest_runs(load(spark, data_dir, "weekly_forecasts"))

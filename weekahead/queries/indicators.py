@@ -179,16 +179,29 @@ BENCHMARK_OUTPERFORMANCE_SQL = _windowed_sql(
 )
 
 
+def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 20 indicators of every bar, on all weekdays, from one pass over the panel."""
+    bars = _bars(spark, data_dir, "volume")
+    return indicators.with_indicators(bars).selectExpr(*BAR_KEY, *INDICATORS)
+
+
+def _all_indicators_sql(bars: str) -> str:
+    return f"""
+WITH RECURSIVE bars AS ({bars}), {WINDOWED_SQL}, {SMOOTHED_SQL}
+SELECT symbol, trade_date, {sql.each("{}", INDICATORS)}
+FROM windowed JOIN smoothed USING (symbol, trade_date)"""
+
+
+DAILY_INDICATORS_SQL = _all_indicators_sql(sql.STORED_BARS)
+
+
 def refresh_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 20 indicators of every bar, stored for the panel and then refreshed from the feed."""
     panel, feed = table_path(data_dir, "daily_bars"), table_path(data_dir, "bar_feed")
     return refresh_features(spark, panel, feed, new_work_folder(spark, "daily-features"))
 
 
-REFRESH_DAILY_FEATURES_SQL = f"""
-WITH RECURSIVE bars AS ({sql.MERGED_BARS}), {WINDOWED_SQL}, {SMOOTHED_SQL}
-SELECT symbol, trade_date, {sql.each("{}", INDICATORS)}
-FROM windowed JOIN smoothed USING (symbol, trade_date)"""
+REFRESH_DAILY_FEATURES_SQL = _all_indicators_sql(sql.MERGED_BARS)
 
 
 def _strength_and_range(history: pd.DataFrame) -> dict[str, np.ndarray]:

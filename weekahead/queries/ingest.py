@@ -8,7 +8,7 @@ from weekahead.defaults import HISTORY_START
 from weekahead.operators import feed, quality
 from weekahead.operators.membership import wanted_symbols
 from weekahead.operators.sketches import feed_coverage
-from weekahead.plans.downloads import load_downloads
+from weekahead.plans.downloads import downloaded_panel, load_downloads
 from weekahead.plans.panel import build_panel
 from weekahead.plans.refresh import merge_feed
 from weekahead.queries import RUN_DATE
@@ -68,6 +68,23 @@ WHERE trade_date IS NOT NULL AND {sql.each(_IS_NUMBER_SQL, _DECIMALS, " AND ")}
     AND coalesce(volume_text, '0') SIMILAR TO '[0-9]{{1,18}}([.]0)?'"""
 
 
+def panel_from_downloads(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The members' and benchmark's bars, taken from per-symbol files instead of the quote feed."""
+    wanted = wanted_symbols(load(spark, data_dir, "index_snapshots"), run_date)
+    return downloaded_panel(load(spark, data_dir, "price_files"), wanted, run_date)
+
+
+PANEL_FROM_DOWNLOADS_SQL = f"""
+WITH {sql.WANTED}
+SELECT symbol, trade_date, {sql.FINITE_VALUES}
+FROM ({LOAD_PRICE_FILES_SQL}) JOIN price_files USING (file_id, symbol) JOIN wanted USING (symbol)
+WHERE trade_date >= DATE '{HISTORY_START}' AND trade_date < {sql.TODAY}
+QUALIFY row_number() OVER (
+    PARTITION BY symbol, trade_date ORDER BY fetched_at DESC, file_id DESC, line_no DESC) = 1"""
+
+
 def ingest_status_report(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

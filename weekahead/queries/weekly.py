@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.operators.labels import friday_labels, week_results
-from weekahead.operators.rows import clean_bars
-from weekahead.operators.screen import screen_verdicts, threshold_sweep
+from weekahead.operators.rows import clean_bars, drop_copies, null_nan
+from weekahead.operators.screen import apply_screen, screen_verdicts, threshold_sweep
 from weekahead.plans.refresh import refresh_labels
 from weekahead.plans.weekly_table import build_weekly
 from weekahead.queries import sql_parts as sql
@@ -112,7 +112,8 @@ def laggard_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _COUNTED_SQL = f"""{sql.WEEKS},
 dated AS (
-    SELECT *, nullif(outperform_5, 'nan') AS own_count, max(trade_date) OVER () AS latest_date
+    SELECT *, if(isnan(outperform_5), NULL, outperform_5) AS own_count,
+        max(trade_date) OVER () AS latest_date
     FROM weeks
 ), counted AS (
     SELECT *, max(own_count) FILTER (trade_date = latest_date) OVER (PARTITION BY symbol)
@@ -129,6 +130,16 @@ SELECT symbol, latest_date, latest_count,
 FROM counted GROUP BY symbol, latest_date, latest_count"""
 
 
+def screened_weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unscreened weekly table without its laggards, ready to be handed to the model jobs."""
+    return null_nan(apply_screen(drop_copies(load(spark, data_dir, "weekly_features"))))
+
+
+SCREENED_WEEKLY_ROWS_SQL = f"""
+SELECT DISTINCT * FROM ({WEEKLY_CSV_ROUND_TRIP_SQL})
+WHERE symbol IN (SELECT symbol FROM ({LAGGARD_SCREEN_SQL}) WHERE verdict <> 'removed')"""
+
+
 def screen_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each threshold of the screen keeps, in both its scopes, and how often those rows win."""
     return threshold_sweep(load(spark, data_dir, "weekly_features"))

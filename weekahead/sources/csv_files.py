@@ -8,8 +8,10 @@ from pyspark.sql.types import DateType, DoubleType, IntegralType, StructField, S
 
 from weekahead.errors import HeaderMismatchError
 from weekahead.functions.dates import format_date
+from weekahead.schemas import BAR_VALUES
+from weekahead.sources.storage import marked_writer
 
-# The header that each column carries in CSV files, in the files' column order.
+# The header that each column carries in CSV files.
 HEADERS = {
     "trade_date": "Date",
     "open_price": "Open",
@@ -64,8 +66,8 @@ _DIALECT = {
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the CSV table in ``folder``. The part files, in name order, keep the rows' order."""
     columns = [_to_text(field).alias(_header(field)) for field in _in_file_order(rows.schema)]
-    writer = rows.select(columns).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(folder, mode="overwrite", lineSep="\n")
+    writer = marked_writer(rows.select(columns))
+    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -97,8 +99,9 @@ def _header(field: StructField) -> str:
 
 
 def _in_file_order(schema: StructType) -> list[StructField]:
-    standard = [schema[name] for name in HEADERS if name in schema.names]
-    return standard + [field for field in schema if field.name not in HEADERS]
+    """Files start with the date, the bar and its symbol; other columns keep the schema's order."""
+    leading = [schema[name] for name in ("trade_date", *BAR_VALUES, "symbol") if name in schema.names]
+    return leading + [field for field in schema if field not in leading]
 
 
 def _check_header(spark: SparkSession, path: str, expected: Sequence[str]) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekahead.operators.rows import changed_rows, latest_rows
-from weekahead.sources.storage import child, is_complete, list_names
+from weekahead.sources.storage import child, is_complete, list_names, marked_writer
 
 VERSION = "row_version"
 _DELETED = "row_deleted"
@@ -108,7 +108,7 @@ class KeyedTable:
         folder = self._folder(kind, version)
         if not is_complete(self.spark, folder):
             stored = rows.to(self._stored_schema()).sortWithinPartitions(*self.keys)
-            stored.write.parquet(folder, mode="overwrite")
+            marked_writer(stored).parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(*folders)

@@ -4,11 +4,12 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from weekahead.errors import SetupError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def child(folder: str, *names: str) -> str:
@@ -43,6 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its folder and marks it complete, even where markers are turned off."""
+    return rows.write.mode("overwrite").option(_MARKER_SETTING, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
