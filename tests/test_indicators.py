@@ -133,3 +133,17 @@ def test_the_example_rule_matches_a_plain_loop(spark, awkward_data):
         own = found.loc[history.index]
         np.testing.assert_allclose(own["rsi_14"], 100 * gains / (gains + losses))
         np.testing.assert_allclose(own["atr_14"], list(smoothed_by_hand(spans)))
+
+
+@pytest.mark.parametrize("days", [1, 10, 364])
+def test_calendar_extremes_equal_a_sliding_frame(spark, days):
+    bars = spark.range(-400, 500).where("id % 11 > 1").selectExpr(
+        "'A' AS symbol",
+        "date_from_unix_date(int(id)) AS trade_date",
+        "if(id % 13 = 0, NULL, id + 3 * sin(id)) AS close_price",
+    )
+    year = f"OVER (PARTITION BY symbol ORDER BY unix_date(trade_date) RANGE {days - 1} PRECEDING)"
+    expected = bars.selectExpr(
+        "trade_date", f"max(close_price) {year} AS high_year", f"min(close_price) {year} AS low_year"
+    )
+    assert_same_rows(indicators.calendar_extremes(bars, days).select(expected.columns), expected)

@@ -52,6 +52,15 @@ def test_a_wrong_header_stops_the_read_in_any_file(spark, tmp_path):
         read_csv(spark, str(tmp_path), DAILY_BARS).collect()
 
 
+def test_a_write_never_replaces_other_peoples_files(spark, tmp_path):
+    notes = tmp_path / "notes.csv"
+    notes.write_text("kept")
+    for target in (tmp_path, notes):
+        with pytest.raises(SetupError, match="holds notes.csv"):
+            write_csv(bars_of(spark, volume=[1]), str(target))
+    assert notes.read_text() == "kept"
+
+
 def test_a_csv_of_snapshots_is_one_list_chosen_by_date(spark, tmp_path):
     path = tmp_path / "members.csv"
     path.write_text('date,tickers\n2023-06-01,"B,C"\n2023-01-01,"A,B"\n')

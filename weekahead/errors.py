@@ -14,4 +14,4 @@ class HeaderMismatchError(WeekaheadError):
 
 
 class SetupError(WeekaheadError):
-    """The Spark session lacks a setting that the job needs."""
+    """The session lacks a setting that the job needs, or an output path cannot be used."""

@@ -56,9 +56,3 @@ def rolling_from_start(aggregate: Aggregate, column: str, bars: int) -> Column:
     frame = _last_bars(bars)
     usable = (F.row_number().over(history()) <= bars) | (F.count(column).over(frame) == bars)
     return F.when(usable, aggregate(column).over(frame))
-
-
-def rolling_days(aggregate: Aggregate, column: str, days: int) -> Column:
-    """An aggregate of the last ``days`` calendar days, however few bars they hold."""
-    by_day = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date"))
-    return aggregate(column).over(by_day.rangeBetween(1 - days, 0))

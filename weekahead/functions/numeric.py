@@ -16,6 +16,11 @@ def _finite_sql(name: str) -> str:
     return f"abs(double(`{name}`)) < double('inf')"
 
 
+def double_sql(value: float) -> str:
+    """SQL text for exactly this double."""
+    return f"double('{float(value)!r}')"
+
+
 def finite(name: str) -> Column:
     """The column with NaN and both infinities replaced by null."""
     return F.expr(f"if({_finite_sql(name)}, `{name}`, null)")

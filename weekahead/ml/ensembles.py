@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from weekahead.errors import MissingDataError
 from weekahead.ml.training import Classifier, Model, TrainingSet
-from weekahead.session import run_concurrently
 
 
 def _mean(columns: Sequence[Column]) -> Column:
@@ -67,7 +66,7 @@ class Calibrated(Classifier):
             )
             return IsotonicRegression(featuresCol="margin", weightCol="n_rows").fit(levels)
 
-        maps = run_concurrently(train.spark, fit_map, range(self.n_folds))
+        maps = train.side_by_side(fit_map, range(self.n_folds))
         return CalibratedModel(tuple(zip(models, maps)))
 
 
@@ -94,5 +93,5 @@ class SoftVote(Classifier):
     members: Mapping[str, Classifier]
 
     def fit(self, train: TrainingSet) -> SoftVoteModel:
-        fitted = run_concurrently(train.spark, lambda member: member.fit(train), self.members.values())
+        fitted = train.side_by_side(lambda member: member.fit(train), self.members.values())
         return SoftVoteModel(dict(zip(self.members, fitted)))

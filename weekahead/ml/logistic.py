@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekahead.functions.numeric import double_sql
 from weekahead.ml.scaling import Moments, moments_of
 from weekahead.ml.shared_passes import LOG_LOSS, Problem, solve
 from weekahead.ml.training import Classifier, Model, TrainingSet
@@ -35,7 +36,7 @@ class LogisticModel(Model):
         return [*weights.tolist(), float(self.intercept - weights @ self.centers)]
 
     def score(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
-        weights = [f"{weight!r}D" for weight in self.raw_weights()]
+        weights = [double_sql(weight) for weight in self.raw_weights()]
         return rows.withColumn(output, _probability(self.features, weights))
 
     def terms(self, spark: SparkSession) -> DataFrame:

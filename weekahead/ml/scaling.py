@@ -14,6 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekahead.functions.numeric import double_sql
 from weekahead.ml.training import feature_vector
 
 
@@ -61,8 +62,8 @@ class Moments:
 
     def standardized_columns(self) -> dict[str, Column]:
         """The scaled value of each feature's column."""
-        parts = zip(self.features, self.center.tolist(), self.scale.tolist())
-        return {name: F.expr(f"(`{name}` - {mean!r}D) / {scale!r}D") for name, mean, scale in parts}
+        parts = zip(self.features, map(double_sql, self.center), map(double_sql, self.scale))
+        return {name: F.expr(f"(`{name}` - {mean}) / {scale}") for name, mean, scale in parts}
 
 
 def moments_by(rows: DataFrame, features: Sequence[str], part: Column) -> dict[int, Moments]:

@@ -3,7 +3,7 @@
 MLlib fits one linear model at a time, and on these nearly collinear features each takes about a
 hundred passes; a grid search of 70 fits would read the data thousands of times. Here one pass adds
 up the loss, gradient and curvature of every unfinished model, and a Newton step on those small
-totals moves each of them, so the whole search ends after about eight passes.
+totals moves each of them, so the whole search ends after a handful of passes.
 """
 
 import logging
@@ -25,6 +25,9 @@ MAX_PASSES = 200
 # The most partial totals that one task, or the calling process, adds up.
 FAN_IN = 64
 
+# Batches are worked through in pieces whose intermediate matrices stay in the processor's cache.
+ROWS_PER_PIECE = 1024
+
 
 @dataclass(frozen=True)
 class Loss:
@@ -87,7 +90,11 @@ def sum_over_batches(
     """The sum of ``summarize`` over all Arrow batches, added up in a tree of tasks."""
 
     def add_up(convert, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(convert(batch) for batch in batches)
+        total = sum(
+            convert(batch.slice(start, ROWS_PER_PIECE))
+            for batch in batches
+            for start in range(0, len(batch), ROWS_PER_PIECE)
+        )
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"total": [total.tobytes()]})
 

@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weekahead.errors import MissingDataError
 from weekahead.ml.splits import with_stratified_folds
 from weekahead.schemas import BAR_KEY
-from weekahead.session import run_concurrently
+from weekahead.session import Item, Result, run_concurrently
 from weekahead.sources.storage import materialize
 
 # Training makes many passes. Smaller partitions cost more in task overhead than they save, and
@@ -21,6 +21,8 @@ from weekahead.sources.storage import materialize
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 
+MAX_CONCURRENT_FITS = 24
+
 
 def feature_array(features: Sequence[str]) -> Column:
     """The features as one array of doubles, in the given order."""
@@ -86,6 +88,16 @@ class TrainingSet:
         """The rows of all other folds."""
         return replace(self, rows=self.rows.where(F.col("fold") != number))
 
+    def side_by_side(self, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+        """Run ``fit`` for every item, overlapping as many as it takes to keep the cores busy.
+
+        A fit is a long chain of short jobs with pauses between them. On few rows many are run at
+        once; rows that fill the cluster get only two, since each fit caches its own copy.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        at_once = min(max(4 * cores // self.n_partitions, 2), MAX_CONCURRENT_FITS)
+        return run_concurrently(self.spark, fit, items, at_once)
+
 
 class Model(ABC):
     """A fitted classifier."""
@@ -104,6 +116,4 @@ class Classifier(ABC):
 
     def fit_folds(self, train: TrainingSet, n_folds: int) -> list[Model]:
         """For each fold, a model that has learned from all the others."""
-        return run_concurrently(
-            train.spark, lambda fold: self.fit(train.without_fold(fold)), range(n_folds)
-        )
+        return train.side_by_side(lambda fold: self.fit(train.without_fold(fold)), range(n_folds))

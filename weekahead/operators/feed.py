@@ -14,9 +14,11 @@ from weekahead.functions.dates import trading_day, utc_hour
 from weekahead.functions.numeric import finite, is_finite
 from weekahead.operators.joins import lookup_join
 from weekahead.operators.ordering import SLICE, range_slices
-from weekahead.operators.rows import latest_rows, null_non_finite
+from weekahead.operators.rows import changed_rows, latest_rows, null_non_finite
 from weekahead.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER
 
+DELIVERY_FAULTS = ("bad_time", "no_close", "zero_volume")
+
 
 def dated_deliveries(feed: DataFrame) -> DataFrame:
     """The deliveries whose ``bar_time`` can be read, with ``trade_date`` in its place."""
@@ -46,14 +48,9 @@ def current_bars(feed: DataFrame) -> DataFrame:
 
 def panel_changes(panel: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's bars that the clean panel lacks or has otherwise, with their ``merge_action``."""
-    stored = panel.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("stored"))
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    return (
-        current_bars(feed)
-        .join(stored, list(BAR_KEY), "left")
-        .where(~F.struct(*BAR_VALUES).eqNullSafe(F.col("stored")))
-        .select(*BAR_KEY, *BAR_VALUES, action.alias("merge_action"))
-    )
+    changes = changed_rows(current_bars(feed), panel.select(*BAR_KEY, *BAR_VALUES), BAR_KEY)
+    action = F.when(F.col("is_new"), "inserted").otherwise("updated")
+    return changes.withColumn("merge_action", action).drop("is_new")
 
 
 def restatements(feed: DataFrame) -> DataFrame:
@@ -130,9 +127,6 @@ def fetch_plan(
     )
 
 
-DELIVERY_FAULTS = ("bad_time", "no_close", "zero_volume")
-
-
 def delivery_faults(feed: DataFrame) -> DataFrame:
     """Each delivery once, with its hour of fetch and a flag for each way of being unusable."""
     return feed.select(

@@ -1,7 +1,7 @@
 """The 20 daily indicators. Every function takes clean bars and adds columns to them."""
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekahead.defaults import BENCHMARK, SCREEN_BARS
@@ -11,7 +11,6 @@ from weekahead.functions.indicators import (
     momentum,
     relative_change,
     rolling,
-    rolling_days,
     rolling_from_start,
 )
 from weekahead.functions.numeric import beats, percent_change, ratio
@@ -68,14 +67,41 @@ def distance_columns() -> dict[str, Column]:
     }
 
 
-def calendar_extreme_columns(days: int = 52 * 7) -> dict[str, Column]:
-    """The highest and lowest close of the last 52 calendar weeks, and of all time so far."""
-    return {
-        "high_year": rolling_days(F.max, CLOSE, days),
-        "low_year": rolling_days(F.min, CLOSE, days),
-        "high_ever": expanding(F.max, CLOSE),
-        "low_ever": expanding(F.min, CLOSE),
-    }
+def calendar_extremes(bars: DataFrame, days: int = 52 * 7) -> DataFrame:
+    """Each bar's highest and lowest close of the last 52 calendar weeks, and of all time so far.
+
+    A sliding frame would rescan a year of bars for every row. With time cut into blocks of ``days``
+    instead, a bar's year is the start of its own block plus the end of the block before, and both
+    are running aggregates. For the second, each bar is copied into the following block.
+    """
+    block = Window.partitionBy("symbol", "block")
+    so_far = block.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    still_in_range = block.orderBy(F.desc("place"), "is_copy").rowsBetween(Window.unboundedPreceding, 0)
+    copied_close = F.when(F.col("is_copy"), F.col(CLOSE))
+    day_no = F.unix_date("trade_date")
+    own_block = bars.repartition("symbol").withColumns(
+        {"block": F.floor(day_no / days), "place": F.pmod(day_no, days)}
+    )
+    return (
+        own_block.withColumns(
+            {
+                "high_year": F.max(CLOSE).over(so_far),
+                "low_year": F.min(CLOSE).over(so_far),
+                "high_ever": expanding(F.max, CLOSE),
+                "low_ever": expanding(F.min, CLOSE),
+            }
+        )
+        .withColumn("is_copy", F.explode(F.lit([False, True])))
+        .withColumn("block", F.col("block") + F.col("is_copy").cast("int"))
+        .withColumns(
+            {
+                "high_year": F.greatest("high_year", F.max(copied_close).over(still_in_range)),
+                "low_year": F.least("low_year", F.min(copied_close).over(still_in_range)),
+            }
+        )
+        .where("NOT is_copy")
+        .select("symbol", "trade_date", "high_year", "low_year", "high_ever", "low_ever")
+    )
 
 
 def with_daily_return(bars: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from weekahead.defaults import BENCHMARK
 from weekahead.functions.numeric import is_finite
 from weekahead.functions.tickers import named_symbols, split_tickers
 from weekahead.operators.indicators import with_daily_return
-from weekahead.operators.joins import lookup_join
+from weekahead.operators.joins import salted_join
 from weekahead.operators.rows import latest_rows
 from weekahead.sources.tables import small_table
 
@@ -148,7 +148,7 @@ def survivorship_bias(bars: DataFrame, snapshots: DataFrame, as_of: date) -> Dat
         mean = F.try_divide(F.sum(f"{view}.total"), count)
         figures += [count.alias(f"n_{view}"), mean.alias(f"mean_{view}")]
     return (
-        lookup_join(spells(snapshots), years, ["symbol"])
+        salted_join(spells(snapshots), years, ["symbol"])
         .withColumns({"then": then, "now": now})
         .groupBy("index_id", "trade_year")
         .agg(*figures)

@@ -13,7 +13,7 @@ from weekahead.defaults import BENCHMARK
 from weekahead.functions.dates import friday_on_or_before, utc_day
 from weekahead.functions.numeric import all_finite, is_finite
 from weekahead.operators.benchmark import benchmark_series
-from weekahead.operators.joins import join_by_date, lookup_join
+from weekahead.operators.joins import join_by_date, lookup_join, salted_join
 from weekahead.operators.labels import forward_returns_from
 from weekahead.operators.membership import during_spell, spells
 from weekahead.operators.ordering import sum_before, with_rank
@@ -204,7 +204,7 @@ def index_picks(scored: DataFrame, snapshots: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("trade_date", "predicted")).alias("scores"))
     )
     candidates = (
-        lookup_join(spells(snapshots), histories, ["symbol"])
+        salted_join(spells(snapshots), histories, ["symbol"])
         .select("index_id", "symbol", "start_date", "end_date", F.inline("scores"))
         .where(during_spell(F.col("trade_date")))
     )

@@ -44,8 +44,13 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def changed_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that ``stored`` lacks or holds with other values. Null equals null."""
-    values = [name for name in rows.columns if name not in keys]
-    same = [f"fresh.{name} = stored.{name}" for name in keys]
-    same += [f"fresh.{name} <=> stored.{name}" for name in values]
-    return rows.alias("fresh").join(stored.alias("stored"), F.expr(" AND ".join(same)), "left_anti")
+    """The rows that ``stored`` lacks, flagged ``is_new``, or holds with other values.
+
+    Only the columns of ``stored`` are compared and kept. Null equals null.
+    """
+    values = F.struct(*(name for name in stored.columns if name not in keys))
+    return (
+        rows.join(stored.select(*keys, values.alias("_stored")), list(keys), "left")
+        .where(~values.eqNullSafe(F.col("_stored")))
+        .selectExpr(*stored.columns, "_stored IS NULL AS is_new")
+    )

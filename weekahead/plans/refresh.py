@@ -6,6 +6,7 @@ with.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,18 @@ from weekahead.sources.storage import child, materialize
 from weekahead.sources.tables import read_table, small_table
 
 
+class _Recipe(NamedTuple):
+    """How a table follows from a symbol's ``inputs`` and the benchmark's ``compared`` column."""
+
+    derive: Callable[[DataFrame, str], DataFrame]
+    inputs: tuple[str, ...]
+    compared: str
+
+
+_FEATURES = _Recipe(with_indicators, ("close_price", "volume"), "daily_return")
+_LABELS = _Recipe(friday_labels, ("open_price", "close_price"), "fwd_pct_change")
+
+
 def stored_panel(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The jobs' own panel. ``merge_action`` says what the write that a bar came from did to it."""
     schema = schema_of(*DAILY_BARS.names, merge_action=StringType())
@@ -74,7 +87,7 @@ def refresh_features(
     """Merge the feed and upsert the daily indicators that it changes."""
     panel, features = _open_panel(spark, panel_path, output_dir), stored_features(spark, output_dir)
     _apply_feed(panel, feed_path, output_dir)
-    _catch_up(features, panel, with_indicators, "daily_return", benchmark)
+    _catch_up(features, panel, _FEATURES, benchmark)
     return features.read()
 
 
@@ -92,7 +105,7 @@ def refresh_labels(
     """
     panel, labels = _open_panel(spark, panel_path, output_dir), stored_labels(spark, output_dir)
     _apply_feed(panel, feed_path, output_dir)
-    _catch_up(labels, panel, friday_labels, "fwd_pct_change", benchmark)
+    _catch_up(labels, panel, _LABELS, benchmark)
     at_first = labels.read(version=0).select(*BAR_KEY, F.col("label").alias("previous_label"))
     return labels.read().join(at_first, list(BAR_KEY), "left")
 
@@ -111,36 +124,27 @@ def _apply_feed(panel: KeyedTable, feed_path: str, output_dir: str) -> int:
     return panel.upsert(panel_changes(panel.read(), feed))
 
 
-def _catch_up(
-    derived: KeyedTable,
-    panel: KeyedTable,
-    derive: Callable[[DataFrame, str], DataFrame],
-    compared: str,
-    benchmark: str,
-) -> None:
-    """Bring a table that ``derive`` computes from bars up to the panel's version.
+def _catch_up(derived: KeyedTable, panel: KeyedTable, recipe: _Recipe, benchmark: str) -> None:
+    """Bring a derived table up to the panel's version, building it from the starting panel if new.
 
-    A new table is first built in full from the starting panel.
-
-    A symbol's rows depend on its own bars and on the benchmark's values of the ``compared`` column.
-    So the symbols to redo are those with a changed bar, and those that hold a benchmark value which
-    is no longer right. Only rows that come out differently are written.
+    The symbols to redo are those with a changed bar, and those that hold a benchmark value which is
+    no longer right. Only rows that come out differently are written.
     """
+
+    def derive(bars: DataFrame) -> DataFrame:
+        return recipe.derive(bars.select(*BAR_KEY, *recipe.inputs), benchmark)
+
     if derived.version() is None:
-        derived.upsert(derive(panel.read(version=0).drop("merge_action"), benchmark), version=0)
-    reached, target = derived.version(), panel.version()
-
-    bars = panel.read().drop("merge_action")
-    hurdles = derive(bars.where(F.col("symbol") == benchmark), benchmark)
-    outdated = join_by_date(
-        derived.read(), hurdles.select("trade_date", F.col(compared).alias("hurdle"))
-    ).where(f"NOT bench_{compared} <=> hurdle")
+        derived.upsert(derive(panel.read(version=0)), version=0)
+
+    index_rows = derive(panel.read().where(F.col("symbol") == benchmark))
+    hurdles = index_rows.select("trade_date", F.col(recipe.compared).alias("hurdle"))
+    outdated = join_by_date(derived.read(), hurdles).where(f"NOT bench_{recipe.compared} <=> hurdle")
     symbols = materialize(
         outdated.select("symbol")
-        .union(panel.keys_changed_after(reached).select("symbol"))
+        .union(panel.keys_changed_after(derived.version()).select("symbol"))
         .union(small_table(panel.spark, [(benchmark,)], "symbol string"))
         .distinct()
     )
-    fresh = derive(panel.read(within=symbols).drop("merge_action"), benchmark)
-    stored = derived.read(within=symbols)
-    derived.upsert(changed_rows(fresh.selectExpr(*stored.columns), stored, BAR_KEY), target)
+    fresh = derive(panel.read(within=symbols))
+    derived.upsert(changed_rows(fresh, derived.read(within=symbols), BAR_KEY), panel.version())

@@ -154,7 +154,7 @@ HIGH_LOW_DISTANCE_SQL = _windowed_sql("high_52, low_52, pct_from_high, pct_from_
 
 def yearly_and_running_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest and lowest close of the last 52 calendar weeks, and of all time so far."""
-    return _keyed(_bars(spark, data_dir), indicators.calendar_extreme_columns())
+    return indicators.calendar_extremes(_bars(spark, data_dir))
 
 
 YEARLY_AND_RUNNING_EXTREMES_SQL = f"""

@@ -24,8 +24,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-CONCURRENT_JOBS = 12
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,14 +34,10 @@ def build_session(
 
 
 def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:
-    """Run ``job`` on every item, several at once, and return the results in order.
-
-    Model fits are long chains of short Spark jobs; overlapping them keeps the executors busy
-    between the steps of any one chain.
-    """
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    """Run ``job`` on every item, ``at_once`` at a time, and return the results in order."""
+    pool = ThreadPoolExecutor(at_once)
     try:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegralType, StructField, S
 from weekahead.errors import HeaderMismatchError
 from weekahead.functions.dates import format_date
 from weekahead.schemas import BAR_VALUES
-from weekahead.sources.storage import marked_writer
+from weekahead.sources.storage import write_folder
 
 # The header that each column carries in CSV files.
 HEADERS = {
@@ -66,8 +66,8 @@ _DIALECT = {
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the CSV table in ``folder``. The part files, in name order, keep the rows' order."""
     columns = [_to_text(field).alias(_header(field)) for field in _in_file_order(rows.schema)]
-    writer = marked_writer(rows.select(columns))
-    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, lineSep="\n")
+    options = {**_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE, "lineSep": "\n"}
+    write_folder(rows.select(columns), folder, "csv", **options)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

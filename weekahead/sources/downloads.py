@@ -46,15 +46,14 @@ def parse_downloads(files: DataFrame) -> DataFrame:
         "file_id",
         "symbol",
         "fetched_at",
-        "body",
+        F.transform("body", lambda line: F.split(line, ",")).alias("body"),
         failure.alias("failure"),
         F.array_size("header").alias("n_fields"),
         F.array(*places).alias("places"),
     )
     lines = (
-        laid_out.select("*", F.posexplode_outer("body").alias("offset", "line"))
-        .where(F.col("failure").isNotNull() | F.col("line").isNotNull())
-        .withColumn("fields", F.split("line", ","))
+        laid_out.select("*", F.posexplode_outer("body").alias("offset", "fields"))
+        .where(F.col("failure").isNotNull() | F.col("fields").isNotNull())
         .withColumns({name: _field_text(index) for index, name in enumerate(_FIELDS)})
         .withColumn("trade_date", trading_day(F.col("trade_date")))
         .withColumn("reason", F.coalesce("failure", _line_fault()))
@@ -67,7 +66,7 @@ def parse_downloads(files: DataFrame) -> DataFrame:
         *(_typed(name).alias(name) for name in BAR_VALUES),
         "fetched_at",
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        F.when(F.col("reason").isNotNull(), F.array_join("fields", ",")).alias("line"),
     )
 
 

@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weekahead.operators.rows import changed_rows, latest_rows
-from weekahead.sources.storage import child, is_complete, list_names, marked_writer
+from weekahead.operators.rows import changed_rows
+from weekahead.sources.storage import child, is_complete, list_names, write_folder
 
 VERSION = "row_version"
 _DELETED = "row_deleted"
@@ -68,7 +68,10 @@ class KeyedTable:
         if within is not None:
             rows = _restrict(rows, within)
         if len(folders) > 1:
-            rows = latest_rows(rows, self.keys, [*self.newest_by, VERSION])
+            # A folder holds each key once, so there is nothing to reduce before the shuffle.
+            oldest_first = Window.partitionBy(*self.keys).orderBy(*self.newest_by, VERSION)
+            rows = rows.withColumn("_successor", F.lead(VERSION).over(oldest_first))
+            rows = rows.where("_successor IS NULL").drop("_successor")
         rows = rows.where(~F.col(_DELETED)).drop(_DELETED)
         return rows if stamped else rows.drop(VERSION)
 
@@ -87,7 +90,7 @@ class KeyedTable:
         if self.newest_by:
             raise ValueError("A table that is ordered by its own columns takes only upserts.")
         stored = self.read(within)
-        changed = changed_rows(rows.select(self.schema.names), stored, self.keys)
+        changed = changed_rows(rows, stored, self.keys).drop("is_new")
         gone = stored.join(rows, list(self.keys), "left_anti")
         changes = changed.withColumn(_DELETED, F.lit(False)).unionByName(
             gone.withColumn(_DELETED, F.lit(True))
@@ -107,8 +110,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = self._folder(kind, version)
         if not is_complete(self.spark, folder):
-            stored = rows.to(self._stored_schema()).sortWithinPartitions(*self.keys)
-            marked_writer(stored).parquet(folder)
+            write_folder(rows.to(self._stored_schema()).sortWithinPartitions(*self.keys), folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(*folders)

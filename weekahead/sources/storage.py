@@ -4,12 +4,13 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.errors import SetupError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging)")
 
 
 def child(folder: str, *names: str) -> str:
@@ -44,9 +45,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its folder and marks it complete, even where markers are turned off."""
-    return rows.write.mode("overwrite").option(_MARKER_SETTING, True)
+def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
+    """Write a table and mark it complete, even on clusters that turn such markers off.
+
+    An earlier table in the folder, finished or not, is replaced. Anything else there stops the job,
+    so a mistaken path costs nobody their files.
+    """
+    spark = rows.sparkSession
+    if not is_complete(spark, folder):
+        foreign = [name for name in list_names(spark, folder) if not _SPARK_OUTPUT.match(name)]
+        if foreign:
+            raise SetupError(f"{folder} is not replaced, because it holds {foreign[0]}.")
+    rows.write.options(**options, **{_MARKER_SETTING: True}).save(folder, file_format, "overwrite")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from weekahead import schemas
 from weekahead.sources.csv_files import read_csv, write_csv
-from weekahead.sources.storage import child, marked_writer
+from weekahead.sources.storage import child, write_folder
 
 FileFormat = Literal["csv", "parquet"]
 
@@ -53,7 +53,7 @@ def write_table(rows: DataFrame, path: str) -> None:
     if _is_csv(path):
         write_csv(rows, path)
     else:
-        marked_writer(rows).parquet(path)
+        write_folder(rows, path)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
