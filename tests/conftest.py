@@ -8,21 +8,12 @@ from pyspark.sql import SparkSession
 from tests import awkward_tables
 from tests.support import session_settings
 from weekahead.operators import joins
-from weekahead.session import build_session
+from weekahead.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

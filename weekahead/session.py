@@ -24,6 +24,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine with small tasks, time goes into setting aside memory. These settings keep the
+# buffers small and reuse one young heap.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn700m -XX:MetaspaceSize=400m",
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,6 +46,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int | str = "*") -> SparkSession:
+    """A quiet single-machine session, for tests and for looking at a small data folder."""
+    spark = build_session(f"local[{cores}]", LOCAL_SETTINGS)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:
