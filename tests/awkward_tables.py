@@ -14,12 +14,12 @@ from weekahead.schemas import CANDIDATE_FEATURES, OUTCOMES, PRICES
 from weekahead.sources.tables import TABLE_SCHEMAS
 
 # The last two sort differently by code point and by UTF-16 unit.
-SYMBOLS = ["AAA", "aaa", " AAA ", "B-B", 'C"C\\', "D,D", "E\nE", "#F", "", "null", "～", "\U0001f4c8"]
+SYMBOLS = ["AAA", "aaa", " AAA ", "B-B", 'C"C\\', "D,D", "E\nE", "#F", "", "null", "～", "📈"]
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 LAST_DAY = date(2023, 10, 11)
 FRIDAYS = [date(2023, 10, 6) - timedelta(weeks=back) for back in range(45)]
 NOON = datetime(2023, 10, 2, 12, tzinfo=UTC)
-BAD_TIMES = ["", "NaT", "2023-09-31 00:00", "2023-9-5 00:00:00", " 2023-09-05", "0000-01-01", "2023"]
+BAD_TIMES = ["", "NaT", "2023-09-31 00:00", "2023-9-5 00:00", " 2023-09-05", "0000-01-01", "2023"]
 
 
 def _number(rng: random.Random, odd_share: float = 0.1) -> float | None:

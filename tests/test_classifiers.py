@@ -22,7 +22,7 @@ FEATURES = ["x", "y", "noise", "twin", "constant", "huge"]
 
 
 def planted(rule, n_rows=900, seed=0) -> pd.DataFrame:
-    """Two telling features, among one of noise, a collinear one, a constant and a badly scaled one."""
+    """Two telling features, beside noise, a collinear one, a constant and a badly scaled one."""
     x, y, noise, huge, luck = np.random.default_rng(seed).standard_normal((5, n_rows))
     return pd.DataFrame(
         {
@@ -201,7 +201,8 @@ def test_the_grid_search_equals_fitting_each_fold_alone(sloped):
     folded = sloped.in_folds(3)
     for fold, model in enumerate(loose.candidate.fit_folds(folded, 3)):
         alone = frame(model.score(folded.fold(fold)), "symbol")
-        assert loose.fold_aucs[fold] == approx(pairwise_auc(alone["label"], alone["predicted"]), abs=1e-3)
+        expected = pairwise_auc(alone["label"], alone["predicted"])
+        assert loose.fold_aucs[fold] == approx(expected, abs=1e-3)
 
 
 def test_the_random_search_draws_different_settings_and_refits_the_best(spark, sloped):

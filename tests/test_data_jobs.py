@@ -34,7 +34,7 @@ NOON = datetime(2023, 10, 7, 12, tzinfo=UTC)
 
 def save_feed(path, *bars):
     records = [
-        {"feed_id": i, "symbol": symbol, "bar_time": str(day), "close_price": close, "fetched_at": NOON}
+        dict(feed_id=i, symbol=symbol, bar_time=str(day), close_price=close, fetched_at=NOON)
         for i, (symbol, day, close) in enumerate(bars)
     ]
     return save(path, records, BAR_FEED)
@@ -75,7 +75,8 @@ def test_downloads_are_loaded_once_and_bad_lines_set_aside(spark, tmp_path):
     (inbox / "A.XW.csv").write_text("Date,Close\n2023-10-05,1\n2023-10-06,x\n2023-10\nsoon,2\n")
 
     def load():
-        return by_date(downloads.load_downloads(spark, str(inbox), output, raw_files=True))["symbol"]
+        loaded = downloads.load_downloads(spark, str(inbox), output, raw_files=True)
+        return by_date(loaded)["symbol"]
 
     with stopped_before_writing("loaded_files"):
         load()
@@ -148,7 +149,7 @@ def test_publishing_replaces_one_week_and_never_goes_back(spark, tmp_path, as_if
 
     def publish(name, weeks, hours, **scores):
         records = [
-            {"symbol": s, "trade_date": day, "predicted": p, "scored_at": NOON + timedelta(hours=hours)}
+            dict(symbol=s, trade_date=day, predicted=p, scored_at=NOON + timedelta(hours=hours))
             for day in weeks
             for s, p in scores.items()
         ]

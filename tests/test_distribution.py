@@ -56,7 +56,9 @@ def test_salting_spreads_a_hot_key_over_all_tasks(spark, skewed, as_if_large):
 
 def test_a_rare_label_fills_the_lowest_folds(spark):
     rows = spark.range(16).selectExpr(
-        "format_string('S%02d', id) AS symbol", "DATE '2023-01-06' AS trade_date", "int(id < 3) AS label"
+        "format_string('S%02d', id) AS symbol",
+        "DATE '2023-01-06' AS trade_date",
+        "int(id < 3) AS label",
     )
     folds = with_stratified_folds(rows, 5).orderBy("symbol").toArrow()["fold"].to_numpy()
     assert folds[:3].tolist() == [0, 1, 2]

@@ -69,7 +69,7 @@ def test_only_a_strictly_better_return_outperforms(spark):
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.one_of(st.floats(1, 500), st.floats(1, 500), st.none()), min_size=15, max_size=70))
+@given(st.lists(st.floats(1, 500) | st.floats(50, 60) | st.none(), min_size=15, max_size=70))
 def test_generated_histories_agree_with_pandas(spark, closes):
     found = pd.DataFrame(features_of(bars_of(spark, close_price=closes)))
     close = pd.Series(closes, dtype=float)
@@ -144,6 +144,8 @@ def test_calendar_extremes_equal_a_sliding_frame(spark, days):
     )
     year = f"OVER (PARTITION BY symbol ORDER BY unix_date(trade_date) RANGE {days - 1} PRECEDING)"
     expected = bars.selectExpr(
-        "trade_date", f"max(close_price) {year} AS high_year", f"min(close_price) {year} AS low_year"
+        "trade_date",
+        f"max(close_price) {year} AS high_year",
+        f"min(close_price) {year} AS low_year",
     )
     assert_same_rows(indicators.calendar_extremes(bars, days).select(expected.columns), expected)

@@ -22,7 +22,8 @@ def stored_scores(spark, data_dir):
 
 
 def test_tied_scores_count_half(spark):
-    rows = small_table(spark, zip([0.1, 0.4, 0.4, 0.8], [0, 0, 1, 1]), "predicted double, label int")
+    scored = zip([0.1, 0.4, 0.4, 0.8], [0, 0, 1, 1])
+    rows = small_table(spark, scored, "predicted double, label int")
     assert overall_auc(rows) == 0.875
     assert overall_auc(rows.where("label = 1")) is None
     assert overall_auc(rows.where("label = 2")) is None
@@ -96,7 +97,8 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
         assert rows["estimate"].is_monotonic_increasing and set(rows["n_values"]) == {len(values)}
         for level, estimate in zip(rows["percent_level"] / 100, rows["estimate"]):
             assert estimate in values
-            assert (values < estimate).mean() - 0.002 <= level <= (values <= estimate).mean() + 0.002
+            assert (values < estimate).mean() <= level + 0.002
+            assert (values <= estimate).mean() >= level - 0.002
 
 
 def test_a_feature_without_finite_values_has_no_estimate(spark):

@@ -67,10 +67,12 @@ def test_models_rank_later_weeks_better_than_chance(spark, weekly, query, least_
 def test_feature_selection_favours_the_strongest_single_feature(spark):
     ranking = frame(models.forest_feature_selection(spark, DATA), "rank_no")
     assert sorted(ranking["feature"]) == sorted(CANDIDATE_FEATURES)
-    assert ranking["importance"].is_monotonic_decreasing and ranking["importance"].sum() == approx(1)
+    assert ranking["importance"].is_monotonic_decreasing
+    assert ranking["importance"].sum() == approx(1)
     assert ranking["selected"].tolist() == [True] * 23 + [False] * 4
     rows = frame(preparation.complete_training_rows(spark, DATA), "symbol")
-    strongest = max(CANDIDATE_FEATURES, key=lambda f: abs(pairwise_auc(rows["label"], rows[f]) - 0.5))
+    areas = {name: pairwise_auc(rows["label"], rows[name]) for name in CANDIDATE_FEATURES}
+    strongest = max(areas, key=lambda name: abs(areas[name] - 0.5))
     assert strongest in ranking["feature"][:5].tolist()
 
 
@@ -101,7 +103,8 @@ def test_walking_forward_waits_for_both_classes(weekly):
 
 def test_screening_before_training_equals_a_fit_on_the_passing_rows(spark, weekly):
     found = {row.variant: row for row in models.screen_placement_study(spark, DATA).collect()}
-    train, test = split(model_rows(weekly).where("outperform_5 > 3"), in_test_period(BACKTEST_CUTOFF))
+    passing = model_rows(weekly).where("outperform_5 > 3")
+    train, test = split(passing, in_test_period(BACKTEST_CUTOFF))
     model = presets.BASELINES["logistic"].fit(TrainingSet.of(train, CANDIDATE_FEATURES))
     scored = frame(model.score(test), "symbol")
     scored = scored[np.isfinite(scored[list(FORWARD_RETURNS)]).all(axis=1)]
@@ -136,7 +139,7 @@ def test_scoring_writes_one_friday_best_first_and_leaves_others_alone(spark, tmp
 
 
 def test_scoring_a_week_without_rows_names_the_latest_friday(spark, tmp_path):
-    with pytest.raises(MissingDataError, match="2023-10-13; the latest available Friday is 2023-10-06"):
+    with pytest.raises(MissingDataError, match=f"10-13; the latest available Friday is {FRIDAY}"):
         score_week(spark, WEEKLY, str(tmp_path), run_date=date(2023, 10, 16))
 
 
@@ -158,7 +161,8 @@ def test_the_routine_resumes_at_a_half_written_stage(spark, tmp_path):
 
 def test_the_study_reports_every_stage(spark, tmp_path):
     quick = {"logistic": QUICK, "svm": presets.BASELINES["svm"], "boosting": Boosting(n_trees=2)}
-    plan = study.StudyPlan(quick, {"c_value": (0.01, 1.0)}, {"n_trees": (1, 2), "max_depth": (1,)}, 2)
+    grids = {"c_value": (0.01, 1.0)}, {"n_trees": (1, 2), "max_depth": (1,)}
+    plan = study.StudyPlan(quick, *grids, n_folds=2)
     rows = study.run_study(spark, WEEKLY, str(tmp_path), n_draws=2, use_tuned=True, plan=plan)
     report = frame(rows, "stage").groupby("stage")["chosen"].agg(["size", "sum"])
     assert dict(zip(report.index, map(tuple, report.to_numpy()))) == {

@@ -36,7 +36,10 @@ def test_all_indicators_share_one_shuffle_by_symbol(plan):
     [
         ("price_changes", "symbol:string,trade_date:date,close_price:double"),
         ("missing_session_gaps", "symbol:string,trade_date:date"),
-        ("roc_auc_by_model", "symbol:string,trade_date:date,model:string,predicted:double,label:int"),
+        (
+            "roc_auc_by_model",
+            "symbol:string,trade_date:date,model:string,predicted:double,label:int",
+        ),
     ],
 )
 def test_scans_read_only_the_columns_in_use(plan, name, columns):

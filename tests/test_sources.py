@@ -22,11 +22,13 @@ PANEL_HEADER = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits,Symbol"
 def test_csv_spells_out_infinities_and_leaves_missing_values_empty(spark, tmp_path):
     prices = {"open_price": [math.inf], "high_price": [-math.inf], "low_price": [math.nan]}
     write_csv(bars_of(spark, "A,B", close_price=[0.1 + 0.2], volume=[7], **prices), str(tmp_path))
-    assert csv_lines(tmp_path) == [PANEL_HEADER, '2023-01-02,inf,-inf,,0.30000000000000004,7,,,"A,B"']
+    line = '2023-01-02,inf,-inf,,0.30000000000000004,7,,,"A,B"'
+    assert csv_lines(tmp_path) == [PANEL_HEADER, line]
 
 
 def test_any_symbol_survives_csv(spark, tmp_path):
-    symbols = ["", " ", "\t", "a\rb", "a\r\nb", "\n", '"', '""', '"a', 'a"', "\\", '\\"', "#", "﻿é"]
+    blanks = ["", " ", "\t", "a\rb", "a\r\nb", "\n"]
+    symbols = [*blanks, '"', '""', '"a', 'a"', "\\", '\\"', "#", "\ufeffé"]
     records = [{"symbol": symbol, "trade_date": date(2023, 1, 2)} for symbol in symbols]
     for number, schema in enumerate((DAILY_BARS, WEEKLY_FEATURES)):
         folder = str(tmp_path / str(number))
@@ -36,9 +38,10 @@ def test_any_symbol_survives_csv(spark, tmp_path):
 
 def test_csv_from_other_tools_may_write_whole_numbers_as_decimals(spark, tmp_path):
     path = tmp_path / "picks.csv"
-    header = "﻿Date,Symbol,Predicted,Outperformed_Predicted_Next_Week"
+    header = "\ufeffDate,Symbol,Predicted,Outperformed_Predicted_Next_Week"
     path.write_bytes(f"{header}\r\n2023-06-23,A,6e-06,1.0\r\n".encode())
-    assert tuple(read_csv(spark, str(path), BACKTEST_PICKS).first()) == (date(2023, 6, 23), "A", 6e-6, 1)
+    pick = read_csv(spark, str(path), BACKTEST_PICKS).first()
+    assert tuple(pick) == (date(2023, 6, 23), "A", 6e-6, 1)
 
 
 def test_a_wrong_header_stops_the_read_in_any_file(spark, tmp_path):

@@ -30,7 +30,9 @@ def test_last_friday_includes_the_day_itself(spark):
 def test_the_label_compares_next_weeks_trade_with_the_benchmarks(spark):
     week = days("09-08", "09-11", "09-15")
     own = bars_of(spark, "A", week, open_price=[1.0, 100.0, 1.0], close_price=[1.0, 1.0, 105.0])
-    index = bars_of(spark, BENCHMARK, week, open_price=[1.0, 200.0, 1.0], close_price=[1.0, 1.0, 204.0])
+    index = bars_of(
+        spark, BENCHMARK, week, open_price=[1.0, 200.0, 1.0], close_price=[1.0, 1.0, 204.0]
+    )
     panel = append_benchmark(own, index.drop("dividends"))
     found = by_date(friday_labels(panel))
     assert found["fwd_pct_change"] == [5, None, 2, None]

@@ -51,7 +51,8 @@ def walk_forward(
     if not days:
         return small_table(train.spark, [], _REPLAY_COLUMNS)
 
-    models = fit_together(train, [(settings, earlier[day], range(day, sys.maxsize)) for day in days])
+    fits = [(settings, earlier[day], range(day, sys.maxsize)) for day in days]
+    models = fit_together(train, fits)
     keys = [(first_day + timedelta(days=day), earlier[day].n_rows) for day in days]
     scored = score_by_key(train.rows, zip(keys, models), "trade_date date, n_train bigint")
     return with_best_score(scored).selectExpr(

@@ -52,7 +52,7 @@ HINGE_LOSS = Loss(corner=1.0, widths=(0.5, 0.2, 0.08, 0.03), tolerance=5e-4)
 class Problem:
     """Minimize ``c_value * sum(loss) + sum(l1 * |w|) + sum(l2 * w**2) / 2``, intercept free.
 
-    ``inputs`` turns a matrix of raw features into the model's inputs, and ``l1`` and ``l2`` hold one
+    ``inputs`` turns a matrix of raw features into the model's inputs; ``l1`` and ``l2`` hold one
     value per input. Rows whose fold is in ``held_out`` take no part.
     """
 
@@ -104,7 +104,8 @@ def sum_over_batches(
     totals = rows.mapInArrow(partial(add_up, summarize), "total binary")
     while n_partitions > FAN_IN:
         n_partitions = math.ceil(n_partitions / FAN_IN)
-        totals = totals.repartition(n_partitions).mapInArrow(partial(add_up, unpack), "total binary")
+        fewer = totals.repartition(n_partitions)
+        totals = fewer.mapInArrow(partial(add_up, unpack), "total binary")
     return sum(np.frombuffer(row.total) for row in totals.collect())
 
 

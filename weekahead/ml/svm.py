@@ -1,7 +1,7 @@
 """A support vector classifier with the radial kernel ``exp(-gamma * squared distance)``.
 
 The exact method compares all pairs of rows. Random Fourier features (Rahimi and Recht, "Random
-Features for Large-Scale Kernel Machines", 2007) replace the kernel by a dot product of fixed length,
+Features for Large-Scale Kernel Machines", 2007) replace the kernel by a fixed-length dot product,
 so every row counts and the cost is linear. They are recomputed in each pass and never stored.
 """
 

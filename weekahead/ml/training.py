@@ -21,7 +21,8 @@ from weekahead.sources.storage import materialize
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 
-MAX_CONCURRENT_FITS = 24
+# More fits than this at once gain nothing: they queue up behind Spark's own scheduling and clean-up.
+MAX_CONCURRENT_FITS = 12
 
 
 def feature_array(features: Sequence[str]) -> Column:

@@ -76,7 +76,8 @@ def calendar_extremes(bars: DataFrame, days: int = 52 * 7) -> DataFrame:
     """
     block = Window.partitionBy("symbol", "block")
     so_far = block.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    still_in_range = block.orderBy(F.desc("place"), "is_copy").rowsBetween(Window.unboundedPreceding, 0)
+    backwards = block.orderBy(F.desc("place"), "is_copy")
+    still_in_range = backwards.rowsBetween(Window.unboundedPreceding, 0)
     copied_close = F.when(F.col("is_copy"), F.col(CLOSE))
     day_no = F.unix_date("trade_date")
     own_block = bars.repartition("symbol").withColumns(

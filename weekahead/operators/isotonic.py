@@ -64,7 +64,8 @@ def with_calibrated(
     rows = lookup_join(scored, maps, group, "left").withColumn("_left", F.lit(0))
     for power in reversed(range((most_knots - 1).bit_length())):
         probe = f"_left + {2**power}"
-        rows = rows.withColumn("_left", F.expr(f"if(get(knots, {probe}) <= {score}, {probe}, _left)"))
+        narrowed = F.expr(f"if(get(knots, {probe}) <= {score}, {probe}, _left)")
+        rows = rows.withColumn("_left", narrowed)
     progress = f"greatest({score} - knots[_left], 0) / (get(knots, _left + 1) - knots[_left])"
     rise = "get(rates, _left + 1) - rates[_left]"
     calibrated = f"rates[_left] + coalesce({progress} * ({rise}), 0) AS calibrated"

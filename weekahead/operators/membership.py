@@ -28,7 +28,9 @@ def snapshots_in_force(snapshots: DataFrame, as_of: date) -> DataFrame:
 def snapshot_pieces(snapshots: DataFrame) -> DataFrame:
     """One row per piece of each member list, exactly as written, with its place from 1."""
     pieces = snapshots.select(
-        "index_id", "snapshot_date", F.posexplode(split_tickers("tickers")).alias("piece_no", "symbol")
+        "index_id",
+        "snapshot_date",
+        F.posexplode(split_tickers("tickers")).alias("piece_no", "symbol"),
     )
     return pieces.withColumn("piece_no", F.col("piece_no") + 1)
 
@@ -59,9 +61,8 @@ def membership_changes(snapshots: DataFrame) -> DataFrame:
         named_symbols("tickers").alias("now"),
         named_symbols(F.lead("tickers").over(newest_first)).alias("before"),
     )
-    moves = F.stack(
-        F.lit(2), F.lit(1), F.array_except("now", "before"), F.lit(-1), F.array_except("before", "now")
-    )
+    joined, left = F.array_except("now", "before"), F.array_except("before", "now")
+    moves = F.stack(F.lit(2), F.lit(1), joined, F.lit(-1), left)
     return pairs.select("*", moves.alias("step", "symbols")).select(
         "index_id", F.explode("symbols").alias("symbol"), "snapshot_date", "step", "snapshots_left"
     )

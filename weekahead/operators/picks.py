@@ -119,8 +119,9 @@ def win_rates(scores: DataFrame, sizes: Sequence[int] = (1, 3, 5, 10)) -> DataFr
         F.count("label").alias("n_picks"),
         F.count_if(F.col("label") == 1).alias("n_wins"),
     )
+    level = F.row_number().over(Window.partitionBy(week).orderBy(best_first))
     picked = (
-        levels.withColumn("level", F.row_number().over(Window.partitionBy(week).orderBy(best_first)))
+        levels.withColumn("level", level)
         .where(F.col("level") <= max(sizes))
         .withColumn("n_better", sum_before("n_rows", week, best_first))
         .withColumn("top_k", F.explode(F.lit(list(sizes))))

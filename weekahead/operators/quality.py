@@ -81,7 +81,8 @@ def session_gaps(panel: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 
 def _session_calendar(panel: DataFrame, benchmark: str) -> DataFrame:
     """One row per date of the panel, so the unpartitioned windows see only a calendar."""
-    days = panel.groupBy("trade_date").agg(F.bool_or(F.col("symbol") == benchmark).alias("is_session"))
+    is_session = F.bool_or(F.col("symbol") == benchmark).alias("is_session")
+    days = panel.groupBy("trade_date").agg(is_session)
     session = F.when(F.col("is_session"), F.col("trade_date"))
     earlier = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     through = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekahead.functions.numeric import finite
@@ -103,17 +103,17 @@ def weekly_auc(scores: DataFrame) -> DataFrame:
 def _summarize(rows: DataFrame, group: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     """Per group, a struct for each value: the count ``n`` and ``sketch`` of its non-null rows."""
     lane = F.spark_partition_id() % MERGE_LANES
-    summary = f"struct(count({{0}}) AS n, kll_sketch_agg_double({{0}}, {QUANTILE_SKETCH_SIZE}) AS sketch)"
+    summary = "struct(count({0}) AS n, kll_sketch_agg_double({0}, {1}) AS sketch) AS {0}"
     return (
         rows.withColumns({**values, "lane": lane})
         .groupBy(*group, "lane")
-        .agg(*(F.expr(summary.format(name)).alias(name) for name in values))
+        .agg(*(F.expr(summary.format(name, QUANTILE_SKETCH_SIZE)) for name in values))
         .groupBy(*group)
         .agg(*(_merged(name).alias(name) for name in values))
     )
 
 
-def _merged(summary: str, window=None) -> Column:
+def _merged(summary: str, window: WindowSpec | None = None) -> Column:
     count = F.sum(f"{summary}.n")
     sketch = F.kll_merge_agg_double(f"{summary}.sketch", QUANTILE_SKETCH_SIZE)
     if window is not None:

@@ -68,7 +68,8 @@ def downloaded_panel(
 
     def bars_of(chosen: DataFrame) -> DataFrame:
         day = F.col("trade_date")
-        lines = parse_downloads(chosen).where("reason IS NULL").where((day >= start) & (day < run_date))
+        usable = F.col("reason").isNull() & (day >= start) & (day < run_date)
+        lines = parse_downloads(chosen).where(usable)
         newest = latest_rows(lines, BAR_KEY, ["fetched_at", "file_id", "line_no"])
         return null_non_finite(newest.select(DAILY_BARS.names))
 

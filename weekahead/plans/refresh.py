@@ -139,7 +139,8 @@ def _catch_up(derived: KeyedTable, panel: KeyedTable, recipe: _Recipe, benchmark
 
     index_rows = derive(panel.read().where(F.col("symbol") == benchmark))
     hurdles = index_rows.select("trade_date", F.col(recipe.compared).alias("hurdle"))
-    outdated = join_by_date(derived.read(), hurdles).where(f"NOT bench_{recipe.compared} <=> hurdle")
+    still_right = F.col(f"bench_{recipe.compared}").eqNullSafe(F.col("hurdle"))
+    outdated = join_by_date(derived.read(), hurdles).where(~still_right)
     symbols = materialize(
         outdated.select("symbol")
         .union(panel.keys_changed_after(derived.version()).select("symbol"))

@@ -20,6 +20,7 @@ from weekahead.sources.tables import read_table, table_path, write_table
 log = logging.getLogger(__name__)
 
 RUNS = "runs"
+STAGES = (PANEL, WEEKLY_TABLE, "ranking")
 
 
 def run_week(
@@ -44,7 +45,7 @@ def run_week(
     settings = repr((snapshots_path, feed_path, start, benchmark, threshold, attempt, classifier))
     fingerprint = hashlib.sha256(settings.encode()).hexdigest()[:12]
     run_dir = child(output_dir, RUNS, f"{run_date}-{fingerprint}")
-    panel, weekly, ranking = (table_path(run_dir, name) for name in (PANEL, WEEKLY_TABLE, "ranking"))
+    panel, weekly, ranking = (table_path(run_dir, name) for name in STAGES)
     friday = last_friday(run_date)
 
     if _is_pending(spark, panel, child(run_dir, MISSING_REPORT)):

@@ -20,12 +20,13 @@ def publish_weekly_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISH_WEEKLY_RANKINGS_SQL = f"""
 WITH {sql.LATEST_RUNS}
 SELECT trade_date, symbol, predicted, scored_at,
-    row_number() OVER (PARTITION BY trade_date ORDER BY predicted DESC NULLS LAST, symbol) AS rank_no
+    row_number() OVER (PARTITION BY trade_date ORDER BY predicted DESC NULLS LAST, symbol)
+        AS rank_no
 FROM runs"""
 
 
 def scoring_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scoring run: how many symbols it scored, whether it was late, and if it still counts."""
+    """Every scoring run: how many symbols it scored, how late it was, and if it still counts."""
     return picks.run_audit(load(spark, data_dir, "weekly_forecasts"))
 
 

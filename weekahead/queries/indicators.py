@@ -34,7 +34,8 @@ def _full_window_sql(function: str, bars: int, also_when: str = "false") -> str:
 
 def _smoothed_sql(previous: str, value: str, span: int, gap: str) -> str:
     share, kept = f"(2 / {span + 1})", f"pow(1 - 2 / {span + 1}, {gap} + 1)"
-    return f"coalesce(({kept} * {previous} + {share} * {value}) / ({kept} + {share}), {previous}, {value})"
+    blended = f"({kept} * {previous} + {share} * {value}) / ({kept} + {share})"
+    return f"coalesce({blended}, {previous}, {value})"
 
 
 # Adds every indicator but the exponential averages to a table named "bars".
@@ -161,7 +162,8 @@ YEARLY_AND_RUNNING_EXTREMES_SQL = f"""
 WITH {sql.BARS}
 SELECT symbol, trade_date,
     max(close_price) OVER one_year AS high_year, min(close_price) OVER one_year AS low_year,
-    max(close_price) OVER {sql.HISTORY} AS high_ever, min(close_price) OVER {sql.HISTORY} AS low_ever
+    max(close_price) OVER {sql.HISTORY} AS high_ever,
+    min(close_price) OVER {sql.HISTORY} AS low_ever
 FROM bars
 WINDOW one_year AS (PARTITION BY symbol ORDER BY trade_date RANGE INTERVAL 363 DAYS PRECEDING)"""
 
@@ -211,7 +213,8 @@ def _strength_and_range(history: pd.DataFrame) -> dict[str, np.ndarray]:
     true_range = np.fmax(high, previous) - np.fmin(low, previous)
     true_range[np.isnan(high - low)] = np.nan
     series = pd.DataFrame(np.column_stack([np.maximum(move, 0), abs(move), true_range]))
-    gains, moves, ranges = series.ewm(alpha=1 / 14, adjust=False, min_periods=14).mean().to_numpy().T
+    smoothed = series.ewm(alpha=1 / 14, adjust=False, min_periods=14).mean()
+    gains, moves, ranges = smoothed.to_numpy().T
     return {"rsi_14": 100 * gains / np.where(moves > 0, moves, np.nan), "atr_14": ranges}
 
 

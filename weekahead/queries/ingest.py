@@ -164,7 +164,8 @@ stored AS (
         THEN 'restated' ELSE 'top_up' END AS reason
     FROM stored
 )
-SELECT *, if(reason = 'top_up', last_stored + 1, DATE '{HISTORY_START}') AS fetch_from FROM reasons"""
+SELECT *, if(reason = 'top_up', last_stored + 1, DATE '{HISTORY_START}') AS fetch_from
+FROM reasons"""
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

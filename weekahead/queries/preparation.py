@@ -97,4 +97,5 @@ STANDARDIZE_FEATURES_SQL = f"""
 WITH {sql.WEEKS},
 used AS (SELECT *, {sql.SPLIT_NAME} AS split_name FROM weeks WHERE {sql.FEATURES_ARE_FINITE}),
 train AS MATERIALIZED (SELECT * FROM used WHERE split_name = 'train')
-SELECT symbol, trade_date, split_name, {sql.each(_STANDARDIZED_SQL, CANDIDATE_FEATURES)} FROM used"""
+SELECT symbol, trade_date, split_name, {sql.each(_STANDARDIZED_SQL, CANDIDATE_FEATURES)}
+FROM used"""

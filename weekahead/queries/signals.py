@@ -58,12 +58,15 @@ directed AS (
     SELECT *, unnest(['highest', 'lowest']) AS direction, unnest([amount, -amount]) AS appeal
     FROM feature_values
 ), picked AS (
-    SELECT *, known AND appeal = max(appeal) OVER (PARTITION BY feature, direction, trade_date) AS chosen
+    SELECT *,
+        known AND appeal = max(appeal) OVER (PARTITION BY feature, direction, trade_date) AS chosen
     FROM directed
 )
-SELECT feature, direction, count(share) AS n_weeks, sum(n)::BIGINT AS n_picks, avg(share) AS win_rate
+SELECT feature, direction, count(share) AS n_weeks, sum(n)::BIGINT AS n_picks,
+    avg(share) AS win_rate
 FROM (
-    SELECT feature, direction, trade_date, count(*) FILTER (chosen) AS n, avg(label) FILTER (chosen) AS share
+    SELECT feature, direction, trade_date, count(*) FILTER (chosen) AS n,
+        avg(label) FILTER (chosen) AS share
     FROM picked GROUP BY ALL)
 GROUP BY ALL"""
 

@@ -94,7 +94,8 @@ runs AS (
 def auc_by(group: str, score: str, source: str) -> str:
     """Class counts and ROC AUC per group, by the rank-sum formula. Null scores do not count."""
     return f"""
-SELECT {group}, count(*) FILTER (class = 1) AS n_positive, count(*) FILTER (class = 0) AS n_negative,
+SELECT {group},
+    count(*) FILTER (class = 1) AS n_positive, count(*) FILTER (class = 0) AS n_negative,
     (sum(midrank) FILTER (class = 1) - n_positive * (n_positive + 1) / 2)
         / nullif(n_positive * n_negative, 0) AS roc_auc
 FROM (

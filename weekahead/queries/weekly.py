@@ -16,7 +16,7 @@ from weekahead.sources.tables import load, table_path
 
 
 def weekly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each symbol beat the benchmark from the open after a Friday to the next one's close."""
+    """Whether each symbol beat the benchmark in the week after each of its Fridays."""
     bars = load(spark, data_dir, "daily_bars").select(*BAR_KEY, "open_price", "close_price")
     return friday_labels(clean_bars(bars)).select(WEEKLY_LABELS.names)
 
@@ -31,7 +31,8 @@ WITH trades AS (
 )
 SELECT own.*, bench.fwd_pct_change AS bench_fwd_pct_change,
     CASE WHEN own.fwd_pct_change > bench.fwd_pct_change THEN 1 ELSE 0 END AS label
-FROM trades own LEFT JOIN (SELECT * FROM trades WHERE {sql.IS_BENCHMARK}) bench USING (trade_date)"""
+FROM trades own
+LEFT JOIN (SELECT * FROM trades WHERE {sql.IS_BENCHMARK}) bench USING (trade_date)"""
 
 
 WEEKLY_LABELS_SQL = _labels_sql(sql.STORED_BARS)
@@ -149,10 +150,12 @@ SCREEN_THRESHOLD_SWEEP_SQL = f"""
 WITH {_COUNTED_SQL},
 scoped AS (SELECT *, unnest(['latest', 'each_week']) AS screen_scope FROM counted),
 tried AS (
-    SELECT *, coalesce(if(screen_scope = 'latest', latest_count, own_count) > threshold, true) AS stays
+    SELECT *,
+        coalesce(if(screen_scope = 'latest', latest_count, own_count) > threshold, true) AS stays
     FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS threshold FROM scoped)
 )
 SELECT screen_scope, threshold, count(DISTINCT symbol) FILTER (stays) AS n_symbols,
-    count(*) FILTER (stays) AS n_rows, count(*) FILTER (stays AND {sql.OUTCOME_IS_KNOWN}) AS n_known,
+    count(*) FILTER (stays) AS n_rows,
+    count(*) FILTER (stays AND {sql.OUTCOME_IS_KNOWN}) AS n_known,
     avg(label) FILTER (stays AND {sql.OUTCOME_IS_KNOWN}) AS win_rate
 FROM tried GROUP BY ALL"""

@@ -28,9 +28,8 @@ SETTINGS = {
 # buffers small and reuse one young heap.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn700m -XX:MetaspaceSize=400m",
+    "spark.driver.extraJavaOptions": "-Xms2g -Xmn700m -XX:MetaspaceSize=400m",
     "spark.buffer.pageSize": "2m",
-    "spark.broadcast.blockSize": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.shuffle.partitions": "8",

@@ -55,6 +55,7 @@ HEADERS = {
 # Quoted fields may hold line breaks, so each file is read by one task. This keeps files small.
 ROWS_PER_FILE = 500_000
 
+_LEADING_COLUMNS = ("trade_date", *BAR_VALUES, "symbol")
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -100,7 +101,7 @@ def _header(field: StructField) -> str:
 
 def _in_file_order(schema: StructType) -> list[StructField]:
     """Files start with the date, the bar and its symbol; other columns keep the schema's order."""
-    leading = [schema[name] for name in ("trade_date", *BAR_VALUES, "symbol") if name in schema.names]
+    leading = [schema[name] for name in _LEADING_COLUMNS if name in schema.names]
     return leading + [field for field in schema if field not in leading]
 
 
