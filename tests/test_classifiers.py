@@ -4,18 +4,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression
 from pytest import approx
 
 from tests.support import frame, pairwise_auc
 from weekahead.errors import MissingDataError
-from weekahead.ml import shared_passes, training
+from weekahead.ml import boosting, shared_passes, training
+from weekahead.ml.boosting import Boosting
 from weekahead.ml.ensembles import Calibrated, SoftVote
 from weekahead.ml.logistic import Logistic, LogisticModel
 from weekahead.ml.scaling import standardize
 from weekahead.ml.svm import KernelSvm
 from weekahead.ml.training import TrainingSet, feature_vector
-from weekahead.ml.trees import Boosting, DecisionTree, RandomForest
+from weekahead.ml.trees import DecisionTree, RandomForest
 from weekahead.ml.tuning import search_boosting, search_logistic
 
 FEATURES = ["x", "y", "noise", "twin", "constant", "huge"]
@@ -141,6 +142,71 @@ def test_fourier_features_approximate_the_kernel(sloped):
     assert abs(waves @ waves.T - exact).mean() < 0.06
 
 
+def boosted_by_hand(values, labels, edges, settings):
+    """Textbook boosting: one tree after the other, trying every threshold at every node."""
+
+    def error(residuals):
+        return ((residuals - residuals.mean()) ** 2).sum()
+
+    def leaves(rows, residuals, depth):
+        sides = [
+            (rows[values[rows, column] <= edge], rows[values[rows, column] > edge])
+            for column, thresholds in enumerate(edges)
+            for edge in thresholds
+        ]
+        sides = [pair for pair in sides if min(map(len, pair)) >= settings.min_leaf]
+        if depth == settings.max_depth or len(rows) < settings.min_split or not sides:
+            return [rows]
+        best = min(sides, key=lambda pair: sum(error(residuals[side]) for side in pair))
+        return [leaf for side in best for leaf in leaves(side, residuals, depth + 1)]
+
+    margins = np.zeros(len(labels))
+    for _ in range(settings.n_trees):
+        odds = 1 / (1 + np.exp(-margins))
+        for leaf in leaves(np.arange(len(labels)), labels - odds, 0):
+            step = (labels - odds)[leaf].sum() / (odds * (1 - odds))[leaf].sum()
+            margins[leaf] += settings.learning_rate * step
+    return 1 / (1 + np.exp(-margins))
+
+
+def test_boosting_without_overlap_is_the_textbook_method(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 300)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    rows = planted(lambda x, y, luck: x * y + luck > 0)
+    settings = Boosting(5, 0.5, max_depth=3, min_split=120, min_leaf=40, overlap=False)
+    train = TrainingSet.of(in_spark(spark, rows), FEATURES)
+    model = settings.fit(train)
+    values, labels = rows[FEATURES].to_numpy(), rows["label"].to_numpy()
+    found = frame(model.score(train.rows), "symbol")["predicted"].to_numpy()
+    assert found == approx(boosted_by_hand(values, labels, model.edges, settings))
+
+
+def test_overlapping_trees_are_as_accurate_as_mllibs(spark, sloped):
+    vector = feature_vector(FEATURES).alias("features")
+    theirs = GBTClassifier(maxIter=20, maxDepth=3, seed=1).fit(sloped.rows.select("label", vector))
+    scored = theirs.transform(in_spark(spark, planted(slope, seed=1)).select("label", vector))
+    expected = pairwise_auc(*zip(*((row.label, row.probability[1]) for row in scored.collect())))
+    assert held_out_auc(spark, Boosting(n_trees=20).fit(sloped), slope) >= expected - 0.01
+
+
+def test_each_boosted_tree_draws_its_own_share_of_the_rows(spark):
+    rows = planted(lambda x, y, luck: x > 0)
+    train = TrainingSet.of(in_spark(spark, rows), ["x"])
+    # A tree can split only if it drew at least 450 rows, which about half of them do.
+    model = Boosting(n_trees=16, max_depth=1, min_split=450, subsample=0.5).fit(train)
+    assert 2 <= sum(np.count_nonzero(tree.values) == 2 for tree in model.trees) <= 14
+
+
+def test_boosting_never_sees_its_held_out_fold(spark):
+    noise = in_spark(spark, planted(lambda x, y, luck: luck > 0))
+    folded = TrainingSet.of(noise, FEATURES).in_folds(2)
+    models = Boosting(n_trees=6, learning_rate=1.0, max_depth=10).fit_folds(folded, 2)
+    for fold, model in enumerate(models):
+        scored = frame(model.score(folded.rows), "symbol").groupby("fold")
+        areas = [pairwise_auc(part["label"], part["predicted"]) for _, part in scored]
+        assert areas[fold] < 0.6 and areas[1 - fold] > 0.8
+
+
 def test_a_fit_does_not_depend_on_how_the_rows_are_spread(spark, sloped, as_if_large, monkeypatch):
     expected = Logistic().fit(sloped)
     monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 200)

@@ -1,6 +1,6 @@
 """The queries that train forests and boosted trees, at their real settings.
 
-Together they take about twenty minutes, so they run only with ``-m slow``.
+Together they take about a quarter of an hour, so they run only with ``-m slow``.
 """
 
 from datetime import date

@@ -11,9 +11,9 @@ from tests.support import assert_same_rows, csv_lines, file_times, frame, pairwi
 from weekahead.defaults import BACKTEST_CUTOFF, BENCHMARK
 from weekahead.errors import MissingDataError
 from weekahead.ml import experiments, presets
+from weekahead.ml.boosting import Boosting
 from weekahead.ml.splits import SELECTION_SEED, in_random_holdout, in_test_period, split
 from weekahead.ml.training import TrainingSet
-from weekahead.ml.trees import Boosting
 from weekahead.ml.tuning import combinations
 from weekahead.operators.cleaning import model_rows
 from weekahead.plans import backtest, study

@@ -1,0 +1,247 @@
+"""Gradient-boosted trees under log loss, at one pass over the data per tree.
+
+MLlib's booster makes a pass for every level of every tree of every fold, which comes to 56,000 for
+the random search. It also leaves its first tree unshrunk and has no smallest node to split. Here
+the tasks add up residuals by node, feature and bin for all folds at once, and the splits are chosen
+from those totals, whose size does not depend on the number of rows.
+
+Trees overlap: each pass starts one, deepens those under way and finishes the oldest. A split is
+therefore chosen on residuals that lack up to ``max_depth`` earlier trees, while leaf values always
+account for all of them.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weekahead.ml.shared_passes import sum_over_batches
+from weekahead.ml.splits import in_random_holdout
+from weekahead.ml.training import Classifier, Model, TrainingSet
+from weekahead.schemas import BAR_KEY
+from weekahead.sources.storage import materialize
+
+N_BINS = 32
+
+# The candidate thresholds are quantiles of about this many rows; all rows count in the totals.
+THRESHOLD_ROWS = 20_000
+
+# Each pass applies the trees finished since the rows' margins were last checkpointed.
+TREES_PER_CHECKPOINT = 16
+
+# A leaf whose rows are all nearly certain has almost no curvature, and would take a wild step.
+MAX_LEAF_STEP = 8.0
+
+# Rows are packed into blocks, one per Arrow batch, with a byte per feature.
+_BLOCK_TYPES = {"bins": "u1", "label": "u1", "fold": "i4", "draw": "u8", "margins": "f8"}
+_BLOCK_COLUMNS = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
+
+
+@dataclass(frozen=True)
+class Boosting(Classifier):
+    """Each tree learns from a random ``subsample`` of the rows, starting from even odds.
+
+    Without ``overlap`` a tree starts only when the one before is finished, which takes
+    ``max_depth + 1`` times as many passes.
+    """
+
+    n_trees: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 3
+    min_split: int = 2
+    min_leaf: int = 1
+    subsample: float = 1.0
+    overlap: bool = True
+    seed: int = 1
+
+    def fit(self, train: TrainingSet) -> "BoostedModel":
+        return self._fit_together(train, [range(0)])[0]
+
+    def fit_folds(self, train: TrainingSet, n_folds: int) -> list["BoostedModel"]:
+        return self._fit_together(train, [range(fold, fold + 1) for fold in range(n_folds)])
+
+    def _fit_together(self, train: TrainingSet, held_out: Sequence[range]) -> list["BoostedModel"]:
+        edges = _candidate_thresholds(train)
+        draw = F.xxhash64(*BAR_KEY, F.lit(self.seed)).alias("draw")
+        rows = train.rows.select("label", "fold", draw, *train.features)
+        blocks = materialize(rows.mapInArrow(partial(_pack, edges, len(held_out)), _BLOCK_COLUMNS))
+        fits = [_Fit(folds, len(train.features)) for folds in held_out]
+        n_saved = 0
+        while (n_finished := len(fits[0].finished)) < self.n_trees:
+            if n_finished - n_saved == TREES_PER_CHECKPOINT:
+                catch_up = partial(_save_margins, [fit.since(n_saved) for fit in fits])
+                blocks = materialize(blocks.mapInArrow(catch_up, _BLOCK_COLUMNS))
+                n_saved = n_finished
+            for fit in fits:
+                fit.start_tree(self)
+            measure = partial(_measure, [fit.since(n_saved) for fit in fits])
+            totals = sum_over_batches(blocks, measure, train.n_partitions).reshape(2, -1)
+            for fit in fits:
+                totals = fit.advance(totals, self)
+        return [BoostedModel(train.features, edges, fit.finished) for fit in fits]
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedModel(Model):
+    """Trees over binned features, whose leaf values add up to the log odds of label 1."""
+
+    features: tuple[str, ...]
+    edges: np.ndarray
+    trees: Sequence["_Tree"]
+
+    def score(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
+        edges, trees = self.edges, self.trees
+
+        @F.pandas_udf("double")
+        def probability(*columns: pd.Series) -> pd.Series:
+            bins = _binned(edges, columns)
+            return pd.Series(_sigmoid(sum(tree.values[tree.nodes_of(bins)] for tree in trees)))
+
+        return rows.withColumn(output, probability(*self.features))
+
+
+class _Tree:
+    """Node 1 is the root and node n has children 2n and 2n + 1. An unsplit node sends rows left."""
+
+    def __init__(self, number: int, max_depth: int, subsample: float):
+        self.depth, self.max_depth, self.subsample = 0, max_depth, subsample
+        self.shuffle = np.random.default_rng(number).integers(2**64, dtype="u8") | np.uint64(1)
+        self.features = np.zeros(2**max_depth, "i2")
+        self.cuts = np.full(2**max_depth, N_BINS, "u1")
+        self.open_nodes = np.array([1])
+        self.values = None
+
+    def nodes_of(self, bins: np.ndarray) -> np.ndarray:
+        rows, nodes = np.arange(len(bins)), np.ones(len(bins), int)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + (bins[rows, self.features[nodes]] > self.cuts[nodes])
+        return nodes
+
+    def n_cells(self, n_features: int) -> int:
+        full_grown = self.depth == self.max_depth
+        return 2 * len(self.cuts) if full_grown else len(self.open_nodes) * n_features * N_BINS
+
+    def measure(self, bins: np.ndarray, label: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        """Residuals and row counts by open node, feature and bin; at full depth, by leaf."""
+        nodes, n_features = self.nodes_of(bins), bins.shape[1]
+        size = self.n_cells(n_features)
+        if self.depth == self.max_depth:
+            weights = (label - odds, odds * (1 - odds))
+            return np.array([np.bincount(nodes, weight, size) for weight in weights])
+        places = np.full(len(self.cuts), -1)
+        places[self.open_nodes] = np.arange(len(self.open_nodes))
+        is_open = places[nodes] >= 0
+        columns = places[nodes[is_open], None] * n_features + np.arange(n_features)
+        cells = (columns * N_BINS + bins[is_open]).ravel()
+        weights = (np.repeat((label - odds)[is_open], n_features), None)
+        return np.array([np.bincount(cells, weight, size) for weight in weights], float)
+
+    def deepen(self, totals: np.ndarray, min_split: int, min_leaf: int) -> None:
+        """Split each open node where that most reduces the squared error of its residuals."""
+        self.depth += 1
+        if not len(self.open_nodes):
+            return
+        left = totals.reshape(2, len(self.open_nodes), -1, N_BINS).cumsum(axis=3)
+        (sum_left, n_left), (sum_right, n_right) = left, left[..., -1:] - left
+        n_rows = n_left + n_right
+        allowed = (np.minimum(n_left, n_right) >= min_leaf) & (n_rows >= min_split)
+        contrast = (sum_left * n_right - sum_right * n_left) ** 2
+        gains = allowed * contrast / np.maximum(n_left * n_right * n_rows, 1)
+        gains = gains.reshape(len(self.open_nodes), -1)
+        useful = gains.max(axis=1) > 1e-12
+        nodes, best = self.open_nodes[useful], divmod(gains[useful].argmax(axis=1), N_BINS)
+        self.features[nodes], self.cuts[nodes] = best
+        children = np.concatenate([2 * nodes, 2 * nodes + 1])
+        sizes = np.concatenate([n_left[useful, *best], n_right[useful, *best]])
+        self.open_nodes = children[sizes >= max(min_split, 2 * min_leaf)]
+
+
+@dataclass
+class _Fit:
+    """One model's trees, oldest first, and the folds that it must not see."""
+
+    held_out: range
+    n_features: int
+    finished: list[_Tree] = field(default_factory=list)
+    growing: list[_Tree] = field(default_factory=list)
+
+    def since(self, n_saved: int) -> tuple[range, list[_Tree], list[_Tree]]:
+        """What a task needs, given that the stored margins hold the first ``n_saved`` trees."""
+        return self.held_out, self.finished[n_saved:], self.growing
+
+    def start_tree(self, settings: Boosting) -> None:
+        number = len(self.finished) + len(self.growing)
+        if number < settings.n_trees and (settings.overlap or not self.growing):
+            self.growing.append(_Tree(number, settings.max_depth, settings.subsample))
+
+    def advance(self, totals: np.ndarray, settings: Boosting) -> np.ndarray:
+        """Move every growing tree on by its share of the totals, and return the rest of them."""
+        for tree in list(self.growing):
+            own, totals = np.hsplit(totals, [tree.n_cells(self.n_features)])
+            if tree.depth < settings.max_depth:
+                tree.deepen(own, settings.min_split, settings.min_leaf)
+            else:
+                step = own[0] / np.maximum(own[1], 1e-12)
+                tree.values = settings.learning_rate * step.clip(-MAX_LEAF_STEP, MAX_LEAF_STEP)
+                self.finished.append(self.growing.pop(0))
+        return totals
+
+
+def _candidate_thresholds(train: TrainingSet) -> np.ndarray:
+    """At this accuracy the sample's quantiles are exact, and so the same in every run."""
+    sample = train.rows.where(in_random_holdout(0, THRESHOLD_ROWS / train.n_rows))
+    ranks = ", ".join(f"{step / N_BINS}D" for step in range(1, N_BINS))
+    quantiles = f"percentile_approx(double(`{{}}`), array({ranks}), {10 * THRESHOLD_ROWS})"
+    return np.array(list(sample.selectExpr(*map(quantiles.format, train.features)).first()))
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+def _binned(edges: np.ndarray, columns: Sequence) -> np.ndarray:
+    return np.column_stack([*map(np.searchsorted, edges, columns)]).astype("u1")
+
+
+def _block(*arrays: np.ndarray) -> pa.RecordBatch:
+    typed = zip(_BLOCK_TYPES.items(), arrays)
+    return pa.record_batch({name: [array.astype(kind).tobytes()] for (name, kind), array in typed})
+
+
+def _pack(edges: np.ndarray, n_models: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for batch in filter(len, batches):
+        label, fold, draw, *features = (column.to_numpy() for column in batch.columns)
+        yield _block(_binned(edges, features), label, fold, draw, np.zeros((n_models, len(label))))
+
+
+def _unpack(fits: Sequence[tuple], batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """The batch's blocks, with each model's margins brought up to its last finished tree."""
+    for block in batch.to_pylist():
+        bins, label, fold, draw, margins = map(np.frombuffer, block.values(), _BLOCK_TYPES.values())
+        bins, margins = bins.reshape(len(label), -1), margins.reshape(-1, len(label)).copy()
+        for own, (_, finished, _) in zip(margins, fits):
+            own += sum(tree.values[tree.nodes_of(bins)] for tree in finished)
+        yield bins, label, fold, draw, margins
+
+
+def _save_margins(fits: Sequence[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator:
+    return (_block(*arrays) for batch in batches for arrays in _unpack(fits, batch))
+
+
+def _measure(fits: Sequence[tuple], batch: pa.RecordBatch) -> np.ndarray:
+    """The totals of every model's growing trees, laid end to end."""
+    totals = 0
+    for bins, label, fold, draw, margins in _unpack(fits, batch):
+        parts = []
+        for odds, (held_out, _, growing) in zip(_sigmoid(margins), fits):
+            seen = (fold < held_out.start) | (fold >= held_out.stop)
+            for tree in growing:
+                used = seen & (draw * tree.shuffle / 2.0**64 <= tree.subsample)
+                parts.append(tree.measure(bins[used], label[used], odds[used]))
+        totals = totals + np.hstack(parts)
+    return totals.ravel()

@@ -1,9 +1,10 @@
 """The models of the weekly strategy: untuned ones for comparisons, tuned ones for the live run."""
 
+from weekahead.ml.boosting import Boosting
 from weekahead.ml.ensembles import Calibrated, SoftVote
 from weekahead.ml.logistic import Logistic
 from weekahead.ml.svm import KernelSvm
-from weekahead.ml.trees import Boosting, DecisionTree, RandomForest
+from weekahead.ml.trees import DecisionTree, RandomForest
 
 VOTE_MEMBERS = ("logistic", "svm", "boosting")
 

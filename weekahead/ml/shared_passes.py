@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 
 from weekahead.ml.training import TrainingSet
 
@@ -28,6 +29,8 @@ FAN_IN = 64
 # Batches are worked through in pieces whose intermediate matrices stay in the processor's cache.
 ROWS_PER_PIECE = 1024
 
+_TOTAL = StructType().add("total", BinaryType())
+
 
 @dataclass(frozen=True)
 class Loss:
@@ -96,17 +99,25 @@ def sum_over_batches(
             for start in range(0, len(batch), ROWS_PER_PIECE)
         )
         if isinstance(total, np.ndarray):
-            yield pa.record_batch({"total": [total.tobytes()]})
+            yield pa.record_batch({"total": [_deflate(total)]})
 
     def unpack(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(map(np.frombuffer, batch["total"].to_pylist()))
+        return sum(map(_inflate, batch["total"].to_pylist()))
 
-    totals = rows.mapInArrow(partial(add_up, summarize), "total binary")
+    totals = rows.mapInArrow(partial(add_up, summarize), _TOTAL)
     while n_partitions > FAN_IN:
         n_partitions = math.ceil(n_partitions / FAN_IN)
-        fewer = totals.repartition(n_partitions)
-        totals = fewer.mapInArrow(partial(add_up, unpack), "total binary")
-    return sum(np.frombuffer(row.total) for row in totals.collect())
+        totals = totals.repartition(n_partitions).mapInArrow(partial(add_up, unpack), _TOTAL)
+    return sum(_inflate(row.total) for row in totals.collect())
+
+
+def _deflate(total: np.ndarray) -> bytes:
+    """Histograms are mostly zeros and small counts, and shrink severalfold."""
+    return total.nbytes.to_bytes(8) + pa.compress(total, "zstd", asbytes=True)
+
+
+def _inflate(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"))
 
 
 def _measure(

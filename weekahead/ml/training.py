@@ -21,7 +21,7 @@ from weekahead.sources.storage import materialize
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 
-# More fits than this at once gain nothing: they queue up behind Spark's own scheduling and clean-up.
+# More fits than this at once only queue up behind Spark's own scheduling and clean-up.
 MAX_CONCURRENT_FITS = 12
 
 
@@ -40,11 +40,13 @@ class TrainingSet:
     """Keys, finite ``features``, a 0/1 ``label`` and a ``fold`` number, laid out for many passes.
 
     The rows are checkpointed, so a lost executor costs a re-read instead of the whole preparation.
-    They are placed and sorted by key, so seeded fits ignore the order of the input.
+    They are placed and sorted by key, so seeded fits ignore the order of the input. ``n_rows``
+    counts the rows of all folds.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
+    n_rows: int
     n_partitions: int
 
     @classmethod
@@ -53,20 +55,21 @@ class TrainingSet:
         n_rows = rows.count()
         if n_rows == 0:
             raise MissingDataError("There are no usable rows to train on.")
+        numbered = rows.withColumn("fold", F.lit(0) if fold is None else fold)
+        return cls._laid_out(numbered, tuple(features), n_rows)
+
+    @classmethod
+    def _laid_out(cls, rows: DataFrame, features: tuple[str, ...], n_rows: int) -> Self:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_partitions = max(
             math.ceil(n_rows / MAX_PARTITION_ROWS),
             min(math.ceil(n_rows / MIN_PARTITION_ROWS), cores),
         )
-        numbered = rows.withColumn("fold", F.lit(0) if fold is None else fold)
-        return cls._laid_out(numbered, tuple(features), n_partitions)
-
-    @classmethod
-    def _laid_out(cls, rows: DataFrame, features: tuple[str, ...], n_partitions: int) -> Self:
         placed = rows.selectExpr(*BAR_KEY, "label", "fold", *features).repartition(
             n_partitions, *BAR_KEY
         )
-        return cls(materialize(placed.sortWithinPartitions(*BAR_KEY)), features, n_partitions)
+        in_order = materialize(placed.sortWithinPartitions(*BAR_KEY))
+        return cls(in_order, features, n_rows, n_partitions)
 
     @property
     def spark(self) -> SparkSession:
@@ -79,7 +82,7 @@ class TrainingSet:
     def in_folds(self, n_folds: int) -> Self:
         """The same rows, numbered into class-balanced folds."""
         folded = with_stratified_folds(self.rows, n_folds)
-        return self._laid_out(folded, self.features, self.n_partitions)
+        return self._laid_out(folded, self.features, self.n_rows)
 
     def fold(self, number: int) -> DataFrame:
         """The rows of one fold."""

@@ -1,11 +1,10 @@
-"""Decision tree, random forest and gradient boosting, trained by MLlib on unscaled features."""
+"""Decision tree and random forest, trained by MLlib on unscaled features."""
 
-import math
 from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,6 @@ from weekahead.ml.training import Classifier, Model, TrainingSet, feature_vector
 # Declaring both classes saves MLlib a pass, and gives two probabilities even if only one occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# Every task of a boosting step carries the trees added since the last checkpoint.
-_TREES_PER_CHECKPOINT = 5
-
 
 @dataclass(frozen=True)
 class TreeModel(Model):
@@ -88,32 +84,3 @@ class RandomForest(_TreeClassifier):
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
-
-
-@dataclass(frozen=True)
-class Boosting(_TreeClassifier):
-    """Gradient-boosted trees under log loss.
-
-    MLlib starts from a first tree at full weight, so at a small ``learning_rate`` the probabilities
-    are bolder than the rate suggests; wrap the classifier in ``Calibrated`` where that matters. It
-    has no smallest node to split either, so ``min_split`` is kept by leaves of half that size.
-    """
-
-    n_trees: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 3
-    min_split: int = 2
-    min_leaf: int = 1
-    subsample: float = 1.0
-    seed: int = 1
-
-    def estimator(self) -> Estimator:
-        return GBTClassifier(
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
-            subsamplingRate=self.subsample,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-            seed=self.seed,
-        )
