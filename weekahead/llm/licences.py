@@ -30,10 +30,11 @@ _SOURCE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|json|php|py|rb|rs|sh|ts|xml|ya?
 _CUES = (
     "licen",
     "copyright",
-    "rights reserved",
+    "reserved",
     "permission",
     "redistribut",
     "public domain",
+    "unencumbered",
     "released under",
     "distributed under",
     "creative commons",
