@@ -4,19 +4,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pytest import approx
 
-from tests.support import frame, pairwise_auc
-from weekahead.errors import MissingDataError
-from weekahead.ml import boosting, shared_passes, training
-from weekahead.ml.boosting import Boosting
+from tests.support import assert_same_rows, frame, pairwise_auc
+from weekahead.errors import ConvergenceError, MissingDataError
+from weekahead.ml import shared_passes, training
 from weekahead.ml.ensembles import Calibrated, SoftVote
 from weekahead.ml.logistic import Logistic, LogisticModel
 from weekahead.ml.scaling import standardize
+from weekahead.ml.splits import with_stratified_folds
 from weekahead.ml.svm import KernelSvm
 from weekahead.ml.training import TrainingSet, feature_vector
-from weekahead.ml.trees import DecisionTree, RandomForest
+from weekahead.ml.trees import Boosting, DecisionTree, RandomForest
 from weekahead.ml.tuning import search_boosting, search_logistic
 
 FEATURES = ["x", "y", "noise", "twin", "constant", "huge"]
@@ -142,59 +142,80 @@ def test_fourier_features_approximate_the_kernel(sloped):
     assert abs(waves @ waves.T - exact).mean() < 0.06
 
 
-def boosted_by_hand(values, labels, edges, settings):
-    """Textbook boosting: one tree after the other, trying every threshold at every node."""
+def boosted_by_hand(values, labels, settings):
+    """Gradient boosting: one tree after the other, trying every threshold at every node."""
 
-    def error(residuals):
-        return ((residuals - residuals.mean()) ** 2).sum()
+    def error(targets):
+        return ((targets - targets.mean()) ** 2).sum()
 
-    def leaves(rows, residuals, depth):
+    def leaves(rows, targets, depth):
         sides = [
-            (rows[values[rows, column] <= edge], rows[values[rows, column] > edge])
-            for column, thresholds in enumerate(edges)
-            for edge in thresholds
+            (rows[column[rows] <= edge], rows[column[rows] > edge])
+            for column in values.T
+            for edge in np.unique(column)
         ]
-        sides = [pair for pair in sides if min(map(len, pair)) >= settings.min_leaf]
-        if depth == settings.max_depth or len(rows) < settings.min_split or not sides:
+        sides = [pair for pair in sides if min(map(len, pair)) >= settings.min_split / 2]
+        if depth == settings.max_depth or not sides:
             return [rows]
-        best = min(sides, key=lambda pair: sum(error(residuals[side]) for side in pair))
-        return [leaf for side in best for leaf in leaves(side, residuals, depth + 1)]
+        best = min(sides, key=lambda pair: sum(error(targets[side]) for side in pair))
+        return [leaf for side in best for leaf in leaves(side, targets, depth + 1)]
 
-    margins = np.zeros(len(labels))
+    signs, margins = 2.0 * labels - 1, np.zeros(len(labels))
+    targets, rate = signs, 1.0
     for _ in range(settings.n_trees):
-        odds = 1 / (1 + np.exp(-margins))
-        for leaf in leaves(np.arange(len(labels)), labels - odds, 0):
-            step = (labels - odds)[leaf].sum() / (odds * (1 - odds))[leaf].sum()
-            margins[leaf] += settings.learning_rate * step
-    return 1 / (1 + np.exp(-margins))
+        for leaf in leaves(np.arange(len(labels)), targets, 0):
+            margins[leaf] += rate * targets[leaf].mean()
+        targets, rate = 4 * signs / (1 + np.exp(2 * signs * margins)), settings.learning_rate
+    return 1 / (1 + np.exp(-2 * margins))
 
 
-def test_boosting_without_overlap_is_the_textbook_method(spark, as_if_large, monkeypatch):
+def test_every_boosted_tree_fits_the_gradient_that_all_earlier_ones_leave(spark, monkeypatch):
     monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 300)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    rows = planted(lambda x, y, luck: x * y + luck > 0)
-    settings = Boosting(5, 0.5, max_depth=3, min_split=120, min_leaf=40, overlap=False)
-    train = TrainingSet.of(in_spark(spark, rows), FEATURES)
-    model = settings.fit(train)
-    values, labels = rows[FEATURES].to_numpy(), rows["label"].to_numpy()
-    found = frame(model.score(train.rows), "symbol")["predicted"].to_numpy()
-    assert found == approx(boosted_by_hand(values, labels, model.edges, settings))
+    rows, features = planted(lambda x, y, luck: x * y + luck > 0), FEATURES[:3]
+    # With so few distinct values, every one of them is a candidate threshold.
+    rows[features] = (3 * rows[features]).round() + 20
+    settings = Boosting(5, 0.5, max_depth=3, min_split=80, min_leaf=4)
+    train = TrainingSet.of(in_spark(spark, rows), features)
+    found = frame(settings.fit(train).score(train.rows), "symbol")["predicted"].to_numpy()
+    assert found == approx(boosted_by_hand(rows[features].to_numpy(), rows["label"].to_numpy(), settings))
 
 
-def test_overlapping_trees_are_as_accurate_as_mllibs(spark, sloped):
-    vector = feature_vector(FEATURES).alias("features")
-    theirs = GBTClassifier(maxIter=20, maxDepth=3, seed=1).fit(sloped.rows.select("label", vector))
-    scored = theirs.transform(in_spark(spark, planted(slope, seed=1)).select("label", vector))
-    expected = pairwise_auc(*zip(*((row.label, row.probability[1]) for row in scored.collect())))
-    assert held_out_auc(spark, Boosting(n_trees=20).fit(sloped), slope) >= expected - 0.01
+def test_each_boosted_tree_draws_its_own_share_of_the_rows(spark):
+    rows = planted(lambda x, y, luck: luck > 0)
+    train = TrainingSet.of(in_spark(spark, rows), ["x", "y"])
 
+    def n_different_roots(subsample):
+        trees = Boosting(9, 1e-9, max_depth=1, subsample=subsample).fit(train).fitted.trees
+        return len({tree.toDebugString.splitlines()[1] for tree in trees[1:]})
 
-def test_each_boosted_tree_draws_its_own_share_of_the_rows(spark):
-    rows = planted(lambda x, y, luck: x > 0)
-    train = TrainingSet.of(in_spark(spark, rows), ["x"])
-    # A tree can split only if it drew at least 450 rows, which about half of them do.
-    model = Boosting(n_trees=16, max_depth=1, min_split=450, subsample=0.5).fit(train)
-    assert 2 <= sum(np.count_nonzero(tree.values) == 2 for tree in model.trees) <= 14
+    assert n_different_roots(1.0) == 1 and n_different_roots(0.5) > 2
+
+
+def test_the_single_tree_has_no_smallest_leaf(sloped):
+    estimator = DecisionTree().estimator()
+    assert (estimator.getMinWeightFractionPerNode(), estimator.getMinInstancesPerNode()) == (0, 1)
+    assert DecisionTree().fit(sloped).score(sloped.rows).where("predicted != label").isEmpty()
+
+
+@pytest.mark.parametrize("classifier", [Logistic(max_passes=2), KernelSvm(max_passes=2)], ids=repr)
+def test_a_fit_that_has_not_converged_is_an_error(sloped, classifier):
+    with pytest.raises(ConvergenceError, match="after 2 passes"):
+        classifier.fit(sloped)
+
+
+def test_training_rows_are_prepared_once_however_many_passes_follow(spark):
+    rows, seen = in_spark(spark, planted(slope)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    train = TrainingSet.of(rows.mapInArrow(counted, rows.schema), FEATURES)
+    folded = train.in_folds(7)
+    Logistic().fit(folded)
+    assert seen.value == 900
+    assert_same_rows(folded.rows, with_stratified_folds(train.rows, 7))
 
 
 def test_boosting_never_sees_its_held_out_fold(spark):

@@ -15,3 +15,11 @@ class HeaderMismatchError(WeekaheadError):
 
 class SetupError(WeekaheadError):
     """The session lacks a setting that the job needs, or an output path cannot be used."""
+
+
+class MissingColumnError(WeekaheadError):
+    """A Parquet table lacks a column that the job reads."""
+
+
+class ConvergenceError(WeekaheadError):
+    """A model had not reached its optimum when its passes over the data were used up."""

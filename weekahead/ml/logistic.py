@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weekahead.functions.numeric import double_sql
 from weekahead.ml.scaling import Moments, moments_of
-from weekahead.ml.shared_passes import LOG_LOSS, Problem, solve
+from weekahead.ml.shared_passes import LOG_LOSS, MAX_PASSES, Problem, solve
 from weekahead.ml.training import Classifier, Model, TrainingSet
 from weekahead.sources.tables import small_table, write_table
 
@@ -70,6 +70,7 @@ class Logistic(Classifier):
     penalty: str = "l2"
     c_value: float = 1.0
     scale: bool = True
+    max_passes: int = MAX_PASSES
 
     def __post_init__(self):
         if self.penalty not in PENALTIES:
@@ -119,7 +120,9 @@ def score_by_key(
 def _problem(settings: Logistic, moments: Moments, held_out: range) -> Problem:
     unit = np.ones(len(moments.features)) if settings.scale else 1 / moments.scale
     l1, l2 = (unit, 0 * unit) if settings.penalty == "l1" else (0 * unit, unit**2)
-    return Problem(moments.standardize, LOG_LOSS, settings.c_value, l1, l2, held_out)
+    return Problem(
+        moments.standardize, LOG_LOSS, settings.c_value, l1, l2, held_out, settings.max_passes
+    )
 
 
 def _probability(features: Sequence[str], weights: Sequence[str]) -> Column:

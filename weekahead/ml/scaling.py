@@ -6,7 +6,6 @@ overlapping training sets from one pass, as cross-validation and walk-forward te
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -83,11 +82,6 @@ def moments_of(rows: DataFrame, features: Sequence[str]) -> Moments | None:
     return moments_by(rows, features, F.lit(0)).get(0)
 
 
-def moments_without(parts: dict[int, Moments], left_out: int) -> Moments:
-    """The moments of all parts but one."""
-    return reduce(Moments.merge, (part for number, part in parts.items() if number != left_out))
-
-
 def standardize(rows: DataFrame, train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale the features of ``rows`` by the statistics of ``train``; null if that is empty."""
     moments = moments_of(train, features)

@@ -9,27 +9,26 @@ totals moves each of them, so the whole search ends after a handful of passes.
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructType
+from pyspark import RDD, StorageLevel
 
+from weekahead.errors import ConvergenceError
 from weekahead.ml.training import TrainingSet
 
 log = logging.getLogger(__name__)
 
-MAX_PASSES = 200
+MAX_PASSES = 10_000
 
 # The most partial totals that one task, or the calling process, adds up.
 FAN_IN = 64
 
-# Batches are worked through in pieces whose intermediate matrices stay in the processor's cache.
-ROWS_PER_PIECE = 1024
-
-_TOTAL = StructType().add("total", BinaryType())
+# Rows are cached in blocks whose intermediate matrices stay in the processor's cache.
+ROWS_PER_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -65,74 +64,62 @@ class Problem:
     l1: np.ndarray
     l2: np.ndarray
     held_out: range = range(0)
+    max_passes: int = MAX_PASSES
 
 
 def solve(train: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray]:
-    """The best weights for each problem, with the intercept last."""
-    columns = (f"double(`{name}`)" for name in ("fold", "label", *train.features))
-    rows = train.rows.selectExpr(*columns)
-    searches = [_Search(problem) for problem in problems]
-    for n_passes in range(1, MAX_PASSES + 1):
-        running = [search for search in searches if not search.finished]
-        probes = [(search.problem, search.trial, search.widths[0]) for search in running]
-        totals = sum_over_batches(rows, partial(_measure, probes), train.n_partitions)
-        ends = np.cumsum([search.n_totals for search in running])
-        for search, own in zip(running, np.split(totals, ends[:-1])):
-            search.advance(own)
-        if all(search.finished for search in searches):
-            log.info("Fitted %d linear models in %d passes", len(problems), n_passes)
-            break
-    else:
-        log.warning("Some linear models had not converged after %d passes", MAX_PASSES)
-    return [search.weights for search in searches]
-
-
-def sum_over_batches(
-    rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], n_partitions: int
-) -> np.ndarray:
-    """The sum of ``summarize`` over all Arrow batches, added up in a tree of tasks."""
+    """The best weights for each problem, with the intercept last.
 
-    def add_up(convert, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(
-            convert(batch.slice(start, ROWS_PER_PIECE))
-            for batch in batches
-            for start in range(0, len(batch), ROWS_PER_PIECE)
-        )
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"total": [_deflate(total)]})
-
-    def unpack(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(map(_inflate, batch["total"].to_pylist()))
-
-    totals = rows.mapInArrow(partial(add_up, summarize), _TOTAL)
-    while n_partitions > FAN_IN:
-        n_partitions = math.ceil(n_partitions / FAN_IN)
-        totals = totals.repartition(n_partitions).mapInArrow(partial(add_up, unpack), _TOTAL)
-    return sum(_inflate(row.total) for row in totals.collect())
+    A problem that is not solved within its ``max_passes`` is an error, never a result.
+    """
+    searches, n_passes = [_Search(problem) for problem in problems], 0
+    depth = max(math.ceil(math.log(train.n_partitions, FAN_IN)), 1)
+    with _cached_blocks(train) as blocks:
+        while running := [search for search in searches if not search.finished]:
+            if any(n_passes >= search.problem.max_passes for search in running):
+                raise ConvergenceError(f"A linear model has not converged after {n_passes} passes.")
+            probes = [(search.problem, search.trial, search.widths[0]) for search in running]
+            totals = blocks.map(partial(_measure, probes)).treeReduce(np.add, depth)
+            ends = np.cumsum([search.n_totals for search in running])
+            for search, own in zip(running, np.split(totals, ends[:-1])):
+                search.advance(own)
+            n_passes += 1
+    log.info("Fitted %d linear models in %d passes", len(problems), n_passes)
+    return [search.weights for search in searches]
 
 
-def _deflate(total: np.ndarray) -> bytes:
-    """Histograms are mostly zeros and small counts, and shrink severalfold."""
-    return total.nbytes.to_bytes(8) + pa.compress(total, "zstd", asbytes=True)
+@contextmanager
+def _cached_blocks(train: TrainingSet) -> Iterator[RDD]:
+    """Matrices of fold, label and features, which the executors keep from pass to pass."""
+    names = ("fold", "label", *train.features)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = np.column_stack(batch.columns)
+            for start in range(0, len(matrix), ROWS_PER_BLOCK):
+                yield pa.record_batch({"block": [matrix[start : start + ROWS_PER_BLOCK].tobytes()]})
 
-def _inflate(packed: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"))
+    rows = train.rows.selectExpr(*(f"double(`{name}`)" for name in names))
+    packed = rows.mapInArrow(pack, "block binary").rdd
+    blocks = packed.map(lambda row: np.frombuffer(row.block).reshape(-1, len(names)))
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        blocks.unpersist()
 
 
-def _measure(
-    probes: Sequence[tuple[Problem, np.ndarray, float]], batch: pa.RecordBatch
-) -> np.ndarray:
-    """Each probe's loss, gradient and curvature matrix on one batch, laid end to end."""
-    fold, label, *features = (column.to_numpy() for column in batch.columns)
-    values = np.column_stack(features)
-    totals, prepared_for = [], None
+def _measure(probes: Sequence[tuple[Problem, np.ndarray, float]], block: np.ndarray) -> np.ndarray:
+    """Each probe's loss, gradient and curvature matrix on one block, laid end to end."""
+    fold, label, values = block[:, 0], block[:, 1], block[:, 2:]
+    totals, mapped_by, held_out = [], None, None
     for problem, weights, width in probes:
-        if prepared_for != (problem.inputs, problem.held_out):
-            prepared_for = (problem.inputs, problem.held_out)
-            used = (fold < problem.held_out.start) | (fold >= problem.held_out.stop)
-            sign = 2 * label[used] - 1
-            inputs = np.column_stack([problem.inputs(values[used]), np.ones(len(sign))])
+        if mapped_by != problem.inputs:
+            mapped_by, held_out = problem.inputs, None
+            all_inputs = np.column_stack([problem.inputs(values), np.ones(len(block))])
+        if held_out != problem.held_out:
+            held_out = problem.held_out
+            used = (fold < held_out.start) | (fold >= held_out.stop)
+            sign, inputs = 2 * label[used] - 1, all_inputs[used]
         shortfall = (problem.loss.corner - sign * (inputs @ weights)) / width
         loss = np.logaddexp(0, shortfall)
         slope = np.exp(shortfall - loss)

@@ -49,3 +49,17 @@ def with_stratified_folds(rows: DataFrame, n_folds: int) -> DataFrame:
     )
     ranked = with_rank(rows, ["label"], BAR_KEY, group_size="n_in_class")
     return ranked.withColumn("fold", fold).drop("rank_no", "n_in_class")
+
+
+def stratified_fold(rows: DataFrame, n_folds: int) -> Column:
+    """The same fold number for rows with a 0/1 label, as an expression that moves no row.
+
+    Only the keys are ranked. A row's fold is how many of its label's later folds start at or before it.
+    """
+    key = F.struct(*BAR_KEY)
+    later = with_stratified_folds(rows.select("label", *BAR_KEY), n_folds).where("fold > 0")
+    fold = F.lit(0)
+    for label, _, first in sorted(later.groupBy("label", "fold").agg(F.min(key)).collect()):
+        start = F.struct(*(F.lit(value).alias(name) for name, value in first.asDict().items()))
+        fold += ((F.col("label") == label) & (key >= start)).cast("int")
+    return fold

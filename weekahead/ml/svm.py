@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekahead.ml.scaling import Moments, moments_by, moments_of, moments_without
-from weekahead.ml.shared_passes import HINGE_LOSS, Problem, solve
+from weekahead.ml.scaling import Moments, moments_of
+from weekahead.ml.shared_passes import HINGE_LOSS, MAX_PASSES, Problem, solve
 from weekahead.ml.training import Classifier, Model, TrainingSet
 
 
@@ -63,27 +63,26 @@ class KernelSvm(Classifier):
     gamma: float | None = None
     scale: bool = True
     n_frequencies: int = 128
+    max_passes: int = MAX_PASSES
     seed: int = 1
 
     def fit(self, train: TrainingSet) -> KernelSvmModel:
-        return self._fit_together(train, [(moments_of(train.rows, train.features), range(0))])[0]
+        return self._fit_together(train, [range(0)])[0]
 
     def fit_folds(self, train: TrainingSet, n_folds: int) -> list[KernelSvmModel]:
-        parts = moments_by(train.rows, train.features, F.col("fold"))
-        fits = [(moments_without(parts, fold), range(fold, fold + 1)) for fold in range(n_folds)]
-        return self._fit_together(train, fits)
+        """The folds' models share one scaling, that of all training rows, and so their waves."""
+        return self._fit_together(train, [range(fold, fold + 1) for fold in range(n_folds)])
 
-    def _fit_together(
-        self, train: TrainingSet, fits: Sequence[tuple[Moments, range]]
-    ) -> list[KernelSvmModel]:
+    def _fit_together(self, train: TrainingSet, held_out: Sequence[range]) -> list[KernelSvmModel]:
+        waves = self._waves(moments_of(train.rows, train.features))
         ones = np.ones(2 * self.n_frequencies)
         problems = [
-            Problem(self._waves(moments), HINGE_LOSS, self.c_value, 0 * ones, ones, held_out)
-            for moments, held_out in fits
+            Problem(waves, HINGE_LOSS, self.c_value, 0 * ones, ones, folds, self.max_passes)
+            for folds in held_out
         ]
         return [
-            KernelSvmModel(train.features, problem.inputs, weights[:-1], float(weights[-1]))
-            for problem, weights in zip(problems, solve(train, problems))
+            KernelSvmModel(train.features, waves, weights[:-1], float(weights[-1]))
+            for weights in solve(train, problems)
         ]
 
     def _waves(self, moments: Moments) -> FourierMap:

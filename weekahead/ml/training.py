@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekahead.errors import MissingDataError
-from weekahead.ml.splits import with_stratified_folds
+from weekahead.ml.splits import stratified_fold
 from weekahead.schemas import BAR_KEY
 from weekahead.session import Item, Result, run_concurrently
 from weekahead.sources.storage import materialize
@@ -51,25 +51,22 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], fold: Column | None = None) -> Self:
-        """Prepare rows that hold each symbol and date once."""
-        n_rows = rows.count()
-        if n_rows == 0:
-            raise MissingDataError("There are no usable rows to train on.")
+        """Prepare rows that hold each symbol and date once. They are computed a single time."""
         numbered = rows.withColumn("fold", F.lit(0) if fold is None else fold)
-        return cls._laid_out(numbered, tuple(features), n_rows)
-
-    @classmethod
-    def _laid_out(cls, rows: DataFrame, features: tuple[str, ...], n_rows: int) -> Self:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(
-            math.ceil(n_rows / MAX_PARTITION_ROWS),
-            min(math.ceil(n_rows / MIN_PARTITION_ROWS), cores),
-        )
-        placed = rows.selectExpr(*BAR_KEY, "label", "fold", *features).repartition(
-            n_partitions, *BAR_KEY
-        )
-        in_order = materialize(placed.sortWithinPartitions(*BAR_KEY))
-        return cls(in_order, features, n_rows, n_partitions)
+        prepared = numbered.selectExpr(*BAR_KEY, "label", "fold", *features).persist()
+        try:
+            n_rows = prepared.count()
+            if n_rows == 0:
+                raise MissingDataError("There are no usable rows to train on.")
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            n_partitions = max(
+                math.ceil(n_rows / MAX_PARTITION_ROWS),
+                min(math.ceil(n_rows / MIN_PARTITION_ROWS), cores),
+            )
+            placed = prepared.repartition(n_partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+            return cls(materialize(placed), tuple(features), n_rows, n_partitions)
+        finally:
+            prepared.unpersist()
 
     @property
     def spark(self) -> SparkSession:
@@ -80,9 +77,8 @@ class TrainingSet:
         return replace(self, features=tuple(features))
 
     def in_folds(self, n_folds: int) -> Self:
-        """The same rows, numbered into class-balanced folds."""
-        folded = with_stratified_folds(self.rows, n_folds)
-        return self._laid_out(folded, self.features, self.n_rows)
+        """The same rows, where they lie, numbered into class-balanced folds."""
+        return replace(self, rows=self.rows.withColumn("fold", stratified_fold(self.rows, n_folds)))
 
     def fold(self, number: int) -> DataFrame:
         """The rows of one fold."""

@@ -1,10 +1,11 @@
-"""Decision tree and random forest, trained by MLlib on unscaled features."""
+"""Decision tree, random forest and boosted trees, trained by MLlib on unscaled features."""
 
+import math
 from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,23 +51,13 @@ class _TreeClassifier(Classifier):
 
 @dataclass(frozen=True)
 class DecisionTree(_TreeClassifier):
-    """One unpruned Gini tree, as deep as MLlib allows.
-
-    Such a tree grows with the data. ``max_leaves`` keeps it in one machine's memory by setting a
-    smallest leaf, and changes nothing while there are fewer rows than that.
-    """
+    """One Gini tree, split until its leaves are pure or it is as deep as MLlib allows."""
 
     max_depth: int = 30
-    max_leaves: int = 1_000_000
     seed: int = 1
 
     def estimator(self) -> Estimator:
-        return DecisionTreeClassifier(
-            maxDepth=self.max_depth,
-            minWeightFractionPerNode=1 / self.max_leaves,
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
+        return DecisionTreeClassifier(maxDepth=self.max_depth, cacheNodeIds=True, seed=self.seed)
 
 
 @dataclass(frozen=True)
@@ -84,3 +75,30 @@ class RandomForest(_TreeClassifier):
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
+
+
+@dataclass(frozen=True)
+class Boosting(_TreeClassifier):
+    """Gradient boosting under log loss, each tree on a random ``subsample`` of the rows.
+
+    The first tree is the starting score, and every later one is shrunk by ``learning_rate``. MLlib
+    has no smallest node to split, so ``min_split`` asks for half as many rows in each leaf.
+    """
+
+    n_trees: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 3
+    min_split: int = 2
+    min_leaf: int = 1
+    subsample: float = 1.0
+    seed: int = 1
+
+    def estimator(self) -> Estimator:
+        return GBTClassifier(
+            maxIter=self.n_trees,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
+            subsamplingRate=self.subsample,
+            seed=self.seed,
+        )
