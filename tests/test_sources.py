@@ -1,6 +1,7 @@
 """CSV files, keyed tables and shared storage."""
 
 import math
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,13 +9,14 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import bars_of, by_date, csv_lines, session_settings, table_of
-from weekahead.errors import HeaderMismatchError, SetupError
+from weekahead.errors import HeaderMismatchError, MissingColumnError, SetupError
 from weekahead.operators.membership import wanted_symbols
+from weekahead.plans.weekly_table import build_weekly
 from weekahead.schemas import BACKTEST_PICKS, DAILY_BARS, WEEKLY_FEATURES
 from weekahead.sources.csv_files import read_csv, write_csv
 from weekahead.sources.keyed_table import KeyedTable
 from weekahead.sources.storage import new_work_folder, shared_folder
-from weekahead.sources.tables import read_snapshots, small_table
+from weekahead.sources.tables import read_snapshots, read_table, small_table
 
 PANEL_HEADER = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits,Symbol"
 
@@ -55,6 +57,39 @@ def test_a_wrong_header_stops_the_read_in_any_file(spark, tmp_path):
         read_csv(spark, str(tmp_path), DAILY_BARS).collect()
 
 
+def test_a_panel_csv_is_read_by_name_and_must_have_all_nine_columns(spark, tmp_path):
+    path = tmp_path / "panel.csv"
+    header = ",".join(["", *PANEL_HEADER.split(",")[::-1], '"Gains, net"'])
+    for extra, values in (("", ""), (",,close", ",x,y")):
+        path.write_text(f'{header}{extra}\n7,"A,B",0,0.5,1200.0,4,,inf,1,2023-01-06,0.0{values}\n')
+        (bar,) = read_table(spark, str(path), DAILY_BARS).collect()
+        assert tuple(bar) == ("A,B", date(2023, 1, 6), 1, math.inf, None, 4, 1200, 0.5, 0)
+    assert build_weekly(spark, str(path), str(tmp_path / "out")).first().volume == 1200
+
+    path.write_text(header.replace("Close", "close").replace(",Low", ""))
+    with pytest.raises(HeaderMismatchError, match=re.escape("['Low', 'Close']")):
+        read_table(spark, str(path), DAILY_BARS)
+
+
+def test_one_large_csv_is_split_over_tasks_unless_a_field_spans_lines(spark, tmp_path):
+    def read(symbol):
+        path = tmp_path / f"{len(symbol)}.csv"
+        path.write_text(PANEL_HEADER + f'\n2023-01-02,1,2,3,4,5,0,0,"{symbol}"' * 2000)
+        bars = read_table(spark, str(path), DAILY_BARS)
+        assert by_date(bars)["symbol"] == [symbol.replace('""', '"')] * 2000
+        return bars.rdd.getNumPartitions()
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        assert read('A,""B') > 5 and read("A\nB") == 1
+
+
+def test_a_parquet_table_without_a_declared_column_stops_the_job(spark, tmp_path):
+    path = str(tmp_path / "panel.parquet")
+    bars_of(spark, close_price=[1.0]).withColumnRenamed("close_price", "close").write.parquet(path)
+    with pytest.raises(MissingColumnError, match="close_price"):
+        build_weekly(spark, path, str(tmp_path / "out"))
+
+
 def test_a_write_never_replaces_other_peoples_files(spark, tmp_path):
     notes = tmp_path / "notes.csv"
     notes.write_text("kept")
@@ -134,6 +169,38 @@ def test_snapshots_shorten_reads_and_keep_late_rows_losing(make_table, pairs):
     assert folders == {"snapshot-000000000001", "changes-000000000002"}
 
 
+def shuffled_rows(spark, rows):
+    """How many rows pass through shuffles in order to compute the given ones."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
+def test_a_small_change_does_not_shuffle_the_rest_of_the_table(spark, make_table, pairs):
+    table = make_table(newest_by=["value"])
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    table.upsert(pairs(**{"5": 9, "6": 1, "new": 0}).coalesce(1))
+    assert shuffled_rows(spark, table.read()) == 5
+    assert dict(content(table)) == {**{str(n): n for n in range(20_000)}, "5": 9, "new": 0}
+
+
+def test_a_read_opens_only_the_buckets_of_its_keys(spark, make_table, pairs, tmp_path):
+    table, one_key = make_table(n_buckets=8), pairs(k7=0).select("key")
+    table.upsert(pairs(**{f"k{number}": 1 for number in range(100)}))
+    table.upsert(pairs(k7=9, k8=9))
+    max(tmp_path.glob("changes-*/_SUCCESS")).unlink()
+    table.replace(pairs(k7=2), within=pairs(k7=0, k9=0).select("key"))
+    assert len({Path(name).parent.name for name in table.read(one_key).inputFiles()}) == 1
+    assert len(content(table)) == 99
+    for n_buckets in (8, 3, 0):
+        assert content(make_table(n_buckets=n_buckets), within=one_key) == [("k7", 2)]
+
+
 def cluster_session(folder):
     """A stand-in for a session on a cluster, which a test cannot start."""
     chosen = []

@@ -34,11 +34,16 @@ def lookup_join(
     The lookup is computed at once, in order to measure it.
     """
     lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows, and say whether they are few enough to send to every executor."""
+    return _size_in_bytes(rows) <= BROADCAST_BYTES
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """CSV hand-offs that lose nothing: nulls, infinities, all digits and any symbol text survive."""
 
-from collections.abc import Sequence
+import csv
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ HEADERS = {
     "tickers": "tickers",
 }
 
-# Quoted fields may hold line breaks, so each file is read by one task. This keeps files small.
+# A file with line breaks inside quoted fields is read by one task. This keeps such files small.
 ROWS_PER_FILE = 500_000
 
 _LEADING_COLUMNS = ("trade_date", *BAR_VALUES, "symbol")
@@ -71,23 +71,35 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     write_folder(rows.select(columns), folder, "csv", **options)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, by_name: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of them, into the schema's names, types and column order.
 
-    One header is checked at once, and each file's own when that file is read. A field that cannot
-    be read as its type fails the job instead of turning into null.
+    The header must be exactly the schema's or, ``by_name``, hold each of its columns once, in any
+    order and among any others. One header is checked at once, and each file is held to it when that
+    file is read. A field that cannot be read as its type fails the job instead of turning into null.
     """
-    fields = _in_file_order(schema)
-    _check_header(spark, path, [_header(field) for field in fields])
+    lines = spark.read.text(path)
+    fields = {_header(field): field for field in _in_file_order(schema)}
+    header = _first_header(lines) or list(fields)
+    if not by_name and header != list(fields):
+        raise HeaderMismatchError(f"{path} has the columns {header}; expected {list(fields)}.")
+    if lacking := [name for name in fields if header.count(name) != 1]:
+        raise HeaderMismatchError(f"{path} lacks, or repeats, the columns {lacking}.")
+
+    # Spark cannot hold two columns of one name, nor compare headers once they are renamed.
+    names_clash = len({name.lower() for name in header}) < len(header)
     as_written = StructType()
-    for field in fields:
-        whole = isinstance(field.dataType, IntegralType)
-        as_written.add(_header(field), "string" if whole else field.dataType)
+    for place, name in enumerate(header):
+        is_typed = name in fields and not isinstance(fields[name].dataType, IntegralType)
+        alias = f"_unused_{place}" if names_clash and name not in fields else name
+        as_written.add(alias, fields[name].dataType if is_typed else "string")
     rows = spark.read.options(**_DIALECT).csv(
         path,
         as_written,
-        multiLine=True,
-        enforceSchema=False,
+        multiLine=not _is_worth_splitting(lines),
+        enforceSchema=names_clash,
         mode="FAILFAST",
         positiveInf="inf",
         negativeInf="-inf",
@@ -105,13 +117,20 @@ def _in_file_order(schema: StructType) -> list[StructField]:
     return leading + [field for field in schema if field not in leading]
 
 
-def _check_header(spark: SparkSession, path: str, expected: Sequence[str]) -> None:
-    first_line = spark.read.text(path).first()
-    if first_line is None:
-        return
-    found = [name.strip('"') for name in first_line.value.split(",")]
-    if found != list(expected):
-        raise HeaderMismatchError(f"{path} has the columns {found}; expected {list(expected)}.")
+def _first_header(lines: DataFrame) -> list[str]:
+    first = lines.first()
+    return next(csv.reader([first.value])) if first else []
+
+
+def _is_worth_splitting(lines: DataFrame) -> bool:
+    """Whether the files are large enough for several tasks each, and every line is a whole record.
+
+    The second takes a parallel look at the raw lines: a field that runs on leaves a quote open.
+    """
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    quoted = lines.where(F.col("value").contains('"'))
+    return quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() == 0
 
 
 def _to_text(field: StructField) -> Column:

@@ -3,10 +3,10 @@
 Each write adds one numbered folder of changed rows, so its cost follows the size of the change and
 not of the table. A folder counts only once Spark has marked it complete, and writing a number that
 is already complete does nothing, which makes a replayed stream batch harmless. Reading keeps the
-newest row per key. Every few writes the current rows are saved as a snapshot, after which the older
-folders are needed only to read older versions.
+newest row per key, and after small changes only their keys are shuffled for that.
 
-A table has one writer at a time.
+Every few writes the current rows are saved as a snapshot, after which the older folders are needed
+only to read older versions. A table has one writer at a time.
 """
 
 import re
@@ -14,18 +14,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weekahead.operators.joins import fits_broadcast
 from weekahead.operators.rows import changed_rows
-from weekahead.sources.storage import child, is_complete, list_names, write_folder
+from weekahead.sources.storage import child, is_complete, list_names, stored_bytes, write_folder
 
 VERSION = "row_version"
 _DELETED = "row_deleted"
+_BUCKET = "bucket_of_"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
+# Up to this share of the table, changes are worth resolving apart from it.
+_SMALL_CHANGE = 0.25
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -33,6 +38,9 @@ class KeyedTable:
 
     Normally a later write replaces an earlier one. With ``newest_by``, the row that is greatest in
     those columns wins whenever it was written, so late data needs no look-up before it is stored.
+
+    With ``n_buckets``, every folder is partitioned by a hash of the first key, and a read ``within``
+    a few of its values opens only their buckets.
     """
 
     spark: SparkSession
@@ -41,6 +49,7 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     snapshot_every: int = 16
+    n_buckets: int = 0
 
     @classmethod
     def declare(cls, spark: SparkSession, path: str, keys: str, values: str) -> Self:
@@ -63,18 +72,29 @@ class KeyedTable:
         snapshot = self._newest(_SNAPSHOT, version)
         folders = self._change_folders(snapshot, version)
         if snapshot is not None:
-            folders.append(self._folder(_SNAPSHOT, snapshot))
-        rows = self._scan(folders)
-        if within is not None:
-            rows = _restrict(rows, within)
+            folders.insert(0, self._folder(_SNAPSHOT, snapshot))
+        buckets = self._buckets_of(within)
+        rows = _restrict(self._scan(folders[:1], buckets), within)
         if len(folders) > 1:
-            # A folder holds each key once, so there is nothing to reduce before the shuffle.
-            oldest_first = Window.partitionBy(*self.keys).orderBy(*self.newest_by, VERSION)
-            rows = rows.withColumn("_successor", F.lead(VERSION).over(oldest_first))
-            rows = rows.where("_successor IS NULL").drop("_successor")
+            changes = _restrict(self._scan(folders[1:], buckets), within)
+            keys = changes.select(*self.keys)
+            oldest_bytes, *later_bytes = (stored_bytes(self.spark, folder) for folder in folders)
+            if sum(later_bytes) <= _SMALL_CHANGE * oldest_bytes and fits_broadcast(keys):
+                untouched, contested = (
+                    rows.join(F.broadcast(keys), keys.columns, how)
+                    for how in ("left_anti", "left_semi")
+                )
+                rows = self._winners(changes.unionByName(contested)).unionByName(untouched)
+            else:
+                rows = self._winners(rows.union(changes))
         rows = rows.where(~F.col(_DELETED)).drop(_DELETED)
         return rows if stamped else rows.drop(VERSION)
 
+    def written_after(self, version: int) -> DataFrame:
+        """The rows upserted after ``version``, once per write, whether or not they are current."""
+        rows = self._scan(self._change_folders(version))
+        return rows.where(~F.col(_DELETED)).select(*self.schema.names)
+
     def keys_changed_after(self, version: int) -> DataFrame:
         """The keys written or deleted after ``version``, once per write."""
         return self._scan(self._change_folders(version)).select(*self.keys)
@@ -109,11 +129,45 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = self._folder(kind, version)
-        if not is_complete(self.spark, folder):
-            write_folder(rows.to(self._stored_schema()).sortWithinPartitions(*self.keys), folder)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(*folders)
+        if is_complete(self.spark, folder):
+            return
+        rows, partitions = rows.to(self._stored_schema()), []
+        if self.n_buckets:
+            partitions = [self._bucket_column]
+            rows = rows.withColumn(*partitions, self._bucket()).hint("rebalance", *partitions)
+        write_folder(rows.sortWithinPartitions(*partitions, *self.keys), folder, "parquet", partitions)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """A folder holds each key once, so there is nothing to reduce before the shuffle."""
+        oldest_first = Window.partitionBy(*self.keys).orderBy(*self.newest_by, VERSION)
+        rows = rows.withColumn("_successor", F.lead(VERSION).over(oldest_first))
+        return rows.where("_successor IS NULL").drop("_successor")
+
+    @property
+    def _bucket_column(self) -> str:
+        return f"{_BUCKET}{self.n_buckets}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.n_buckets))
+
+    def _buckets_of(self, within: DataFrame | None) -> set[str] | None:
+        """The names of the subfolders that can hold the values, or None if any can."""
+        if not self.n_buckets or within is None or self.keys[0] not in within.columns:
+            return None
+        numbers = within.select(self._bucket()).distinct().collect()
+        return {f"{self._bucket_column}={number}" for (number,) in numbers}
+
+    def _scan(self, folders: Sequence[str], buckets: set[str] | None = None) -> DataFrame:
+        """A folder that was written with another number of buckets, or none, is read whole."""
+        paths = []
+        for folder in folders:
+            names = [name for name in list_names(self.spark, folder) if name.startswith(_BUCKET)]
+            if not names:
+                paths.append(folder)
+            elif buckets is not None and names[0].startswith(f"{self._bucket_column}="):
+                names = [name for name in names if name in buckets]
+            paths += [child(folder, name) for name in names]
+        return self.spark.read.schema(self._stored_schema()).parquet(*paths)
 
     def _stored_schema(self) -> StructType:
         return StructType(list(self.schema)).add(VERSION, "long").add(_DELETED, "boolean")
@@ -138,8 +192,10 @@ class KeyedTable:
         return [folder for folder in folders if is_complete(self.spark, folder)]
 
 
-def _restrict(rows: DataFrame, within: DataFrame) -> DataFrame:
+def _restrict(rows: DataFrame, within: DataFrame | None) -> DataFrame:
     """Files are sorted by key, so the lower bound lets the scan skip old days or hours unread."""
+    if within is None:
+        return rows
     leading = within.columns[0]
     recent = rows.where(F.col(leading) >= within.select(F.min(leading)).scalar())
     return recent.join(within, within.columns, "left_semi").select(rows.columns)

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
+def write_folder(
+    rows: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+    partitions: Sequence[str] = (),
+    **options,
+) -> None:
     """Write a table and mark it complete, even on clusters that turn such markers off.
 
     An earlier table in the folder, finished or not, is replaced. Anything else there stops the job,
@@ -53,10 +60,12 @@ def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet", **o
     """
     spark = rows.sparkSession
     if not is_complete(spark, folder):
-        foreign = [name for name in list_names(spark, folder) if not _SPARK_OUTPUT.match(name)]
+        names = (name for name in list_names(spark, folder) if not _SPARK_OUTPUT.match(name))
+        foreign = [name for name in names if not name.startswith(tuple(f"{p}=" for p in partitions))]
         if foreign:
             raise SetupError(f"{folder} is not replaced, because it holds {foreign[0]}.")
-    rows.write.options(**options, **{_MARKER_SETTING: True}).save(folder, file_format, "overwrite")
+    writer = rows.write.options(**options, **{_MARKER_SETTING: True})
+    writer.save(folder, file_format, "overwrite", list(partitions) or None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -87,3 +96,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()

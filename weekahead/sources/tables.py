@@ -4,12 +4,14 @@ from collections.abc import Iterable, Sequence
 from typing import Literal
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weekahead import schemas
+from weekahead.errors import MissingColumnError
 from weekahead.sources.csv_files import read_csv, write_csv
 from weekahead.sources.storage import child, write_folder
 
@@ -42,12 +44,32 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The file or folder at ``path``, with exactly the declared columns."""
+    """The file or folder at ``path``, with exactly the declared columns.
+
+    A daily panel may come from any tool, so its CSV columns are found by name. Other CSV tables are
+    hand-offs between jobs, whose header must be exactly the declared one.
+    """
     if _is_csv(path):
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, by_name=schema == schemas.DAILY_BARS)
+    require_columns(spark, path, schema)
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Stop if the Parquet table lacks a declared column, which Spark would read as all null.
+
+    One file's footer stands for the folder. A folder without files passes.
+    """
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if missing := [name for name in schema.names if name.lower() not in stored]:
+        raise MissingColumnError(f"{path} lacks the columns {missing}.")
+
+
 def write_table(rows: DataFrame, path: str) -> None:
     """Store the rows at ``path``, replacing the table that an earlier run wrote there."""
     if _is_csv(path):
