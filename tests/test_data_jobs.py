@@ -144,6 +144,46 @@ def test_a_refresh_writes_only_the_rows_that_a_correction_reaches(spark, tmp_pat
     assert rows_written_for(index_bar) == {(symbol, days[9]) for symbol in ("A", "B", BENCHMARK)}
 
 
+def test_feeds_merged_in_either_order_give_the_tables_of_one_merge(spark, awkward_data, tmp_path):
+    deliveries = pq.read_table(table_path(awkward_data, "bar_feed")).sort_by("fetched_at")
+    halves = [str(tmp_path / f"{name}.parquet") for name in ("earlier", "later")]
+    pq.write_table(deliveries[: len(deliveries) // 2], halves[0])
+    pq.write_table(deliveries[len(deliveries) // 2 :], halves[1])
+    start = table_path(awkward_data, "daily_bars")
+    queries = ("merge_feed_into_panel", "refresh_daily_features", "refresh_weekly_labels")
+    panel, features, labels = (run_sql(plain_sql(name), awkward_data) for name in queries)
+
+    for name, feeds in {"in_order": halves, "reversed": halves[::-1]}.items():
+        output = str(tmp_path / name)
+        refresh.refresh_features(spark, start, feeds[0], output)
+        assert_same_rows(refresh.refresh_features(spark, start, feeds[1], output), features)
+        assert_same_rows(refresh.refresh_labels(spark, start, feeds[0], output), labels)
+        stored = refresh.stored_panel(spark, output).read().select(DAILY_BARS.names)
+        assert_same_rows(stored, panel.drop("merge_action"))
+
+
+def test_a_late_delivery_loses_to_a_newer_one_that_changed_nothing(spark, tmp_path):
+    bar = {"symbol": "A", "trade_date": date(2023, 10, 6), "close_price": 1.0}
+    panel = save(tmp_path / "panel.parquet", [bar], DAILY_BARS)
+
+    def merge(hours, close):
+        fetched = {"feed_id": hours, "fetched_at": NOON + timedelta(hours=hours)}
+        delivery = {"symbol": "A", "bar_time": "2023-10-06", "close_price": close, **fetched}
+        feed = save(tmp_path / f"{hours}.parquet", [delivery], BAR_FEED)
+        (row,) = refresh.merge_feed(spark, panel, feed, str(tmp_path / "out")).collect()
+        return row.close_price, row.merge_action
+
+    assert [merge(3, 1.0), merge(2, 5.0)] == [(1.0, "unchanged")] * 2
+    assert merge(4, 5.0) == (5.0, "updated")
+
+
+def test_adjusting_twice_applies_no_split_twice(spark, awkward_data, tmp_path):
+    paths = [table_path(awkward_data, name) for name in ("daily_bars", "bar_feed")]
+    first = refresh.adjust_history(spark, *paths, str(tmp_path)).toArrow()
+    assert max(first["price_factor"].to_pylist()) > 1
+    assert_same_rows(refresh.adjust_history(spark, *paths, str(tmp_path)), first)
+
+
 def test_publishing_replaces_one_week_and_never_goes_back(spark, tmp_path, as_if_large):
     fridays, output = [date(2023, 9, 29), date(2023, 10, 6)], tmp_path / "out"
 

@@ -14,8 +14,8 @@ from weekahead.functions.dates import trading_day, utc_hour
 from weekahead.functions.numeric import finite, is_finite
 from weekahead.operators.joins import lookup_join
 from weekahead.operators.ordering import SLICE, range_slices
-from weekahead.operators.rows import changed_rows, latest_rows, null_non_finite
-from weekahead.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER
+from weekahead.operators.rows import clean_bars, latest_rows, null_non_finite
+from weekahead.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER, PRICES
 
 DELIVERY_FAULTS = ("bad_time", "no_close", "zero_volume")
 
@@ -47,10 +47,45 @@ def current_bars(feed: DataFrame) -> DataFrame:
 
 
 def panel_changes(panel: DataFrame, feed: DataFrame) -> DataFrame:
-    """The feed's bars that the clean panel lacks or has otherwise, with their ``merge_action``."""
-    changes = changed_rows(current_bars(feed), panel.select(*BAR_KEY, *BAR_VALUES), BAR_KEY)
-    action = F.when(F.col("is_new"), "inserted").otherwise("updated")
-    return changes.withColumn("merge_action", action).drop("is_new")
+    """The feed's bars that are newer than the clean panel's, with their ``merge_action``.
+
+    A stored bar without ``fetched_at`` is older than any delivery. A newer delivery of the same values
+    is ``unchanged``; it must still be stored, or one that was fetched in between could later win.
+    """
+    values, delivery = F.struct(*BAR_VALUES), F.struct(*DELIVERY_ORDER)
+    stored = panel.select(*BAR_KEY, values.alias("_values"), delivery.alias("_delivery"))
+    is_new, differs = F.col("_values").isNull(), ~values.eqNullSafe(F.col("_values"))
+    action = F.when(is_new, "inserted").when(differs, "updated").otherwise("unchanged")
+    return (
+        current_bars(feed)
+        .join(stored, list(BAR_KEY), "left")
+        .where(is_new | (delivery > F.col("_delivery")))
+        .withColumn("merge_action", action)
+        .drop("_values", "_delivery")
+    )
+
+
+def adjusted_bars(panel: DataFrame, feed: DataFrame) -> DataFrame:
+    """The panel's bars, rescaled for the splits and dividends that the feed has after them.
+
+    ``split_factor`` is the product of a symbol's new splits, and multiplies its volume.
+    ``price_factor`` also reinvests each new dividend at that day's close, and divides its prices.
+    """
+    stored_until = panel.groupBy("symbol").agg(F.max("trade_date").alias("last_stored"))
+    dividends, close, splits = map(F.col, ("dividends", "close_price", "stock_splits"))
+    split = F.when(splits > 0, splits).otherwise(1.0)
+    payout = F.when((dividends > 0) & (close > 0), 1 + dividends / close).otherwise(1.0)
+    factors = (
+        current_bars(feed)
+        .where((splits > 0) | (dividends > 0))
+        .join(stored_until, "symbol")
+        .where("trade_date > last_stored")
+        .groupBy("symbol")
+        .agg(F.product(split).alias("split_factor"), F.product(split * payout).alias("price_factor"))
+    )
+    bars = clean_bars(panel).join(factors, "symbol", "left").fillna(1.0, factors.columns[1:])
+    prices = {name: F.try_divide(name, "price_factor") for name in PRICES}
+    return bars.withColumns({**prices, "volume": F.col("volume") * F.col("split_factor")})
 
 
 def restatements(feed: DataFrame) -> DataFrame:

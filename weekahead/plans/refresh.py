@@ -1,11 +1,12 @@
 """Keeping the panel, its indicators and its labels current without rebuilding them.
 
-The three jobs share one stored panel in the output folder. A derived table carries the number of
-the panel version that it reflects, so after any interruption it knows what it has yet to catch up
-with.
+The merge and both refreshes share one stored panel in the output folder. A derived table carries the
+number of the panel version that it reflects, so after any interruption it knows what it has yet to
+catch up with.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from weekahead.defaults import BENCHMARK
-from weekahead.operators.feed import panel_changes, undated_deliveries
+from weekahead.operators.feed import adjusted_bars, panel_changes, undated_deliveries
 from weekahead.operators.indicators import with_indicators
-from weekahead.operators.joins import join_by_date
 from weekahead.operators.labels import friday_labels
 from weekahead.operators.rows import changed_rows, clean_bars
 from weekahead.schemas import (
@@ -23,12 +23,13 @@ from weekahead.schemas import (
     BAR_KEY,
     DAILY_BARS,
     DAILY_FEATURES,
+    DELIVERY_ORDER,
     WEEKLY_LABELS,
     schema_of,
 )
 from weekahead.sources.keyed_table import VERSION, KeyedTable
 from weekahead.sources.storage import child, materialize
-from weekahead.sources.tables import read_table, small_table
+from weekahead.sources.tables import read_table, small_table, table_path, write_table
 
 
 class _Recipe(NamedTuple):
@@ -44,8 +45,8 @@ _LABELS = _Recipe(friday_labels, ("open_price", "close_price"), "fwd_pct_change"
 
 
 def stored_panel(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The jobs' own panel. ``merge_action`` says what the write that a bar came from did to it."""
-    schema = schema_of(*DAILY_BARS.names, merge_action=StringType())
+    """The jobs' own panel, with the delivery that each bar came from and what its write did."""
+    schema = schema_of(*DAILY_BARS.names, *DELIVERY_ORDER, merge_action=StringType())
     return KeyedTable(spark, child(output_dir, "panel"), schema, BAR_KEY)
 
 
@@ -67,13 +68,27 @@ def quarantined_deliveries(spark: SparkSession, output_dir: str) -> KeyedTable:
 def merge_feed(spark: SparkSession, panel_path: str, feed_path: str, output_dir: str) -> DataFrame:
     """Upsert the feed's new and corrected bars into the stored panel.
 
-    The first run starts that panel from ``panel_path``. The result is the whole panel, with
-    ``merge_action`` saying whether this run inserted a bar, updated it or left it unchanged.
+    The first run starts that panel from ``panel_path``. Only a newer delivery replaces a bar, so
+    feeds may be merged in any order. The result is the whole panel, with ``merge_action`` saying
+    whether this run inserted a bar, updated it or left it unchanged.
     """
     panel = _open_panel(spark, panel_path, output_dir)
     version = _apply_feed(panel, feed_path, output_dir)
     action = F.when(F.col(VERSION) == version, F.col("merge_action")).otherwise("unchanged")
-    return panel.read(stamped=True).withColumn("merge_action", action).drop(VERSION)
+    return panel.read(stamped=True).select(*DAILY_BARS.names, action.alias("merge_action"))
+
+
+def adjust_history(
+    spark: SparkSession, panel_path: str, feed_path: str, output_dir: str
+) -> DataFrame:
+    """Store a copy of the panel whose prices fit the feed's, after its splits and dividends.
+
+    The copy is always derived from the unadjusted panel, so no rerun can apply an event twice.
+    """
+    panel, feed = read_table(spark, panel_path, DAILY_BARS), read_table(spark, feed_path, BAR_FEED)
+    adjusted, path = adjusted_bars(panel, feed), table_path(output_dir, "adjusted_bars")
+    write_table(adjusted, path)
+    return read_table(spark, path, adjusted.schema)
 
 
 def refresh_features(
@@ -114,7 +129,8 @@ def _open_panel(spark: SparkSession, panel_path: str, output_dir: str) -> KeyedT
     panel = stored_panel(spark, output_dir)
     if panel.version() is None:
         bars = clean_bars(read_table(spark, panel_path, DAILY_BARS))
-        panel.upsert(bars.withColumn("merge_action", F.lit("inserted")))
+        undelivered = dict.fromkeys(DELIVERY_ORDER, F.lit(None))
+        panel.upsert(bars.withColumns({**undelivered, "merge_action": F.lit("inserted")}))
     return panel
 
 
@@ -127,8 +143,9 @@ def _apply_feed(panel: KeyedTable, feed_path: str, output_dir: str) -> int:
 def _catch_up(derived: KeyedTable, panel: KeyedTable, recipe: _Recipe, benchmark: str) -> None:
     """Bring a derived table up to the panel's version, building it from the starting panel if new.
 
-    The symbols to redo are those with a changed bar, and those that hold a benchmark value which is
-    no longer right. Only rows that come out differently are written.
+    The symbols to redo are those with a changed bar, and those with a row on a date for which the
+    benchmark's value has changed. The benchmark's own rows tell those dates, so the derived table is
+    searched only if there are any. Only rows that come out differently are written.
     """
 
     def derive(bars: DataFrame) -> DataFrame:
@@ -137,15 +154,19 @@ def _catch_up(derived: KeyedTable, panel: KeyedTable, recipe: _Recipe, benchmark
     if derived.version() is None:
         derived.upsert(derive(panel.read(version=0)), version=0)
 
-    index_rows = derive(panel.read().where(F.col("symbol") == benchmark))
-    hurdles = index_rows.select("trade_date", F.col(recipe.compared).alias("hurdle"))
-    still_right = F.col(f"bench_{recipe.compared}").eqNullSafe(F.col("hurdle"))
-    outdated = join_by_date(derived.read(), hurdles).where(~still_right)
-    symbols = materialize(
-        outdated.select("symbol")
-        .union(panel.keys_changed_after(derived.version()).select("symbol"))
-        .union(small_table(panel.spark, [(benchmark,)], "symbol string"))
-        .distinct()
-    )
+    is_benchmark, hurdles = F.col("symbol") == benchmark, ("trade_date", recipe.compared)
+    now = dict(derive(panel.read().where(is_benchmark)).select(*hurdles).collect())
+    before = dict(derived.read().where(is_benchmark).select(*hurdles).collect())
+    changed = panel.written_after(derived.version()).where("merge_action != 'unchanged'")
+    symbols = changed.select("symbol").union(small_table(panel.spark, [(benchmark,)], "symbol string"))
+    if moved := [day for day, hurdle in now.items() if hurdle != before.get(day)]:
+        symbols = symbols.union(derived.read().where(_on_days(moved)).select("symbol"))
+    symbols = materialize(symbols.distinct())
     fresh = derive(panel.read(within=symbols))
     derived.upsert(changed_rows(fresh, derived.read(within=symbols), BAR_KEY), panel.version())
+
+
+def _on_days(days: Iterable[date]) -> str:
+    """A filter that reaches the Parquet scan. The calendar bounds its length."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return f"trade_date IN ({listed})"

@@ -10,7 +10,7 @@ from weekahead.operators.membership import wanted_symbols
 from weekahead.operators.sketches import feed_coverage
 from weekahead.plans.downloads import downloaded_panel, load_downloads
 from weekahead.plans.panel import build_panel
-from weekahead.plans.refresh import merge_feed
+from weekahead.plans.refresh import adjust_history, merge_feed
 from weekahead.queries import RUN_DATE
 from weekahead.queries import sql_parts as sql
 from weekahead.schemas import BAR_VALUES, PRICES
@@ -123,6 +123,27 @@ FROM ({sql.MERGED_BARS}) merged
 LEFT JOIN bars ON bars.symbol = merged.symbol AND bars.trade_date = merged.trade_date"""
 
 
+def adjust_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel rescaled for later splits and dividends, so that it need not be refetched."""
+    panel, quotes = table_path(data_dir, "daily_bars"), table_path(data_dir, "bar_feed")
+    return adjust_history(spark, panel, quotes, new_work_folder(spark, "adjusted"))
+
+
+ADJUST_STORED_HISTORY_SQL = f"""
+WITH {sql.BARS},
+factors AS (
+    SELECT stored.symbol, product(if(stock_splits > 0, stock_splits, 1)) AS split_factor,
+        split_factor * product(if(dividends > 0 AND close_price > 0, 1 + dividends / close_price, 1))
+            AS price_factor
+    FROM (SELECT symbol, max(trade_date) AS last_stored FROM bars GROUP BY symbol) stored
+    LEFT JOIN ({sql.FEED_BARS}) fed ON fed.symbol = stored.symbol AND trade_date > last_stored
+    GROUP BY stored.symbol
+)
+SELECT symbol, trade_date, {sql.each("{0} / price_factor AS {0}", PRICES)},
+    volume * split_factor AS volume, dividends, stock_splits, split_factor, price_factor
+FROM bars JOIN factors USING (symbol)"""
+
+
 def feed_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars whose close changed between downloads, which makes their indicators stale."""
     return feed.restatements(load(spark, data_dir, "bar_feed"))
