@@ -128,17 +128,39 @@ def with_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
     aggregate computes. A null close repeats the average, and the old weight decays across it.
     """
 
-    def smooth(values: pd.Series, span: int) -> pd.Series:
-        return values.ewm(span=span, adjust=False).mean()
-
     def lines(symbol_bars: pd.DataFrame) -> dict[str, pd.Series]:
-        quick, steady = (smooth(symbol_bars[CLOSE], span) for span in (fast, slow))
+        quick, steady = (_smooth(symbol_bars[CLOSE], span) for span in (fast, slow))
         gap = quick - steady
-        return dict(zip(MACD_COLUMNS, (quick, steady, gap, smooth(gap, signal))))
+        return dict(zip(MACD_COLUMNS, (quick, steady, gap, _smooth(gap, signal))))
 
     return apply_per_symbol(bars, [CLOSE], lines, MACD_COLUMNS)
 
 
+def continue_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+    """Fill in the columns of :func:`with_macd`, which are null except perhaps on a symbol's first bar.
+
+    If that bar has them, and a close, it stands in for the whole history up to it.
+    """
+    known = {name: f"_known_{name}" for name in ("ema_12", "ema_26", "macd_signal")}
+
+    def lines(symbol_bars: pd.DataFrame) -> dict[str, pd.Series]:
+        def carried_on(name: str, values: pd.Series, span: int) -> pd.Series:
+            return _smooth(symbol_bars[known[name]].fillna(values), span)
+
+        quick = carried_on("ema_12", symbol_bars[CLOSE], fast)
+        steady = carried_on("ema_26", symbol_bars[CLOSE], slow)
+        gap = quick - steady
+        return dict(zip(MACD_COLUMNS, (quick, steady, gap, carried_on("macd_signal", gap, signal))))
+
+    seeded = bars.drop("macd").withColumnsRenamed(known)
+    continued = apply_per_symbol(seeded, [CLOSE, *known.values()], lines, MACD_COLUMNS)
+    return continued.drop(*known.values())
+
+
+def _smooth(values: pd.Series, span: int) -> pd.Series:
+    return values.ewm(span=span, adjust=False).mean()
+
+
 def with_indicators(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Add all 20 indicators, with one shuffle by symbol and one sort."""
     windowed = price_change_columns() | average_columns() | volume_columns() | extreme_columns()

@@ -15,11 +15,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Let Spark release checkpoints that no DataFrame uses any more; streams make some per batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stream state grows with the number of symbols, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

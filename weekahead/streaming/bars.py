@@ -1,12 +1,12 @@
 """Streams over the quote feed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from weekahead.defaults import BENCHMARK, SCREEN_BARS, SCREEN_THRESHOLD
 from weekahead.functions.dates import week_start
+from weekahead.functions.indicators import history
 from weekahead.functions.numeric import beats, percent_change
 from weekahead.operators.benchmark import benchmark_series
 from weekahead.operators.feed import (
@@ -16,16 +16,17 @@ from weekahead.operators.feed import (
     hourly_health,
     undated_deliveries,
 )
-from weekahead.operators.indicators import MACD_COLUMNS, with_daily_return, with_macd
+from weekahead.operators.indicators import MACD_COLUMNS, continue_macd, with_daily_return
 from weekahead.operators.joins import join_by_date
 from weekahead.operators.labels import days_in_week
-from weekahead.operators.quality import newest_bars
 from weekahead.operators.rows import null_non_finite
 from weekahead.plans.refresh import quarantined_deliveries
 from weekahead.schemas import BAR_FEED, BAR_KEY, BAR_VALUES, DELIVERY_ORDER, schema_of
 from weekahead.sources.keyed_table import KeyedTable
 from weekahead.sources.storage import child, materialize
+from weekahead.sources.tables import small_table
 from weekahead.streaming.runner import Pace, read_stream, run_stream
+from weekahead.streaming.tails import N_BUCKETS, SymbolTails
 
 
 def follow_bars(
@@ -36,7 +37,8 @@ def follow_bars(
     The table itself prefers the newer delivery, so a batch needs neither state nor a look-up.
     """
     job_dir = child(output_dir, "current_bars")
-    bars = _bar_table(spark, job_dir, *BAR_VALUES)
+    schema = schema_of(*BAR_KEY, *BAR_VALUES, "feed_id", "fetched_at")
+    bars = KeyedTable(spark, child(job_dir, "bars"), schema, BAR_KEY, newest_by=DELIVERY_ORDER)
     quarantine = quarantined_deliveries(spark, job_dir)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
@@ -111,12 +113,17 @@ def follow_week_returns(
 
 
 def follow_macd(
-    spark: SparkSession, feed_path: str, output_dir: str, *, pace: Pace = Pace()
+    spark: SparkSession,
+    feed_path: str,
+    output_dir: str,
+    *,
+    n_buckets: int = N_BUCKETS,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep every symbol's newest MACD and signal line.
 
-    A corrected old bar changes all later averages, so the symbols of a batch are computed again
-    from their stored closes.
+    The averages go on from their stored values. A corrected old bar changes all later ones, so its
+    symbol is computed again from its closes, which are stored in ``n_buckets`` parts.
     """
     job_dir = child(output_dir, "latest_macd")
     lines = ", ".join(f"{name} double" for name in MACD_COLUMNS)
@@ -124,16 +131,18 @@ def follow_macd(
         spark, child(job_dir, "symbols"), "symbol string", f"last_date date, n_bars bigint, {lines}"
     )
 
-    def update(closes: KeyedTable, touched: DataFrame, number: int) -> None:
-        histories = with_macd(closes.read(within=touched).drop(*DELIVERY_ORDER))
-        newest = histories.groupBy("symbol").agg(
-            F.max("trade_date").alias("last_date"),
-            F.count("*").alias("n_bars"),
-            *(F.max_by(name, "trade_date").alias(name) for name in MACD_COLUMNS),
-        )
-        latest.upsert(newest, number)
+    def derive(bars: DataFrame) -> DataFrame:
+        n_bars = F.sum(F.coalesce("n_bars", F.lit(1))).over(history())
+        return continue_macd(bars.withColumn("n_bars", n_bars))
+
+    derived = {name: latest.schema[name].dataType for name in ("n_bars", *MACD_COLUMNS)}
+    store = SymbolTails(spark, job_dir, derived, derive, n_buckets)
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        newest = store.advance(batch, number).where("bars_back = 0")
+        latest.upsert(newest.withColumnRenamed("trade_date", "last_date"), number)
 
-    _follow_closes(spark, feed_path, job_dir, pace, update)
+    run_stream(read_stream(spark, feed_path, BAR_FEED, pace), apply_batch, job_dir, pace)
     return latest.read()
 
 
@@ -144,35 +153,37 @@ def follow_watchlist(
     *,
     benchmark: str = BENCHMARK,
     threshold: int = SCREEN_THRESHOLD,
+    n_buckets: int = N_BUCKETS,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep a list of the symbols that pass the screen on their last five bars.
 
     A benchmark bar can move any symbol on or off the list, and nearly every batch has one. Each
-    symbol's last five returns are therefore stored, and only those are compared again.
+    symbol's last returns are therefore stored, in ``n_buckets`` parts, and only those are compared.
     """
     job_dir = child(output_dir, "watchlist")
-    tails = KeyedTable.declare(
-        spark,
-        child(job_dir, "last_returns"),
-        "symbol string, bars_back int",
-        "trade_date date, daily_return double",
-    )
     watchlist = KeyedTable.declare(
         spark, child(job_dir, "symbols"), "symbol string", "last_date date, outperform_5 double"
     )
-    is_benchmark = F.col("symbol") == benchmark
 
-    def update(closes: KeyedTable, touched: DataFrame, number: int) -> None:
-        returns = with_daily_return(closes.read(within=touched))
-        tails.upsert(newest_bars(returns, SCREEN_BARS), number)
+    def derive(bars: DataFrame) -> DataFrame:
+        returns = with_daily_return(bars.withColumnRenamed("daily_return", "known"))
+        return returns.withColumn("daily_return", F.coalesce("known", "daily_return")).drop("known")
+
+    store = SymbolTails(spark, job_dir, {"daily_return": DoubleType()}, derive, n_buckets)
+    is_benchmark = F.col("symbol") == benchmark
+    index = small_table(spark, [(benchmark,)], "symbol string")
 
-        affected = touched if touched.where(is_benchmark).isEmpty() else None
-        index_returns = with_daily_return(closes.read().where(is_benchmark))
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        tails = store.advance(batch, number)
+        affected = tails.where("bars_back = 0").select("symbol")
+        if not affected.where(is_benchmark).isEmpty():
+            tails, affected = store.tails.read(), None
+        index_returns = with_daily_return(store.closes.read(within=index))
         hurdles = benchmark_series(index_returns, "daily_return", benchmark)
         won = beats(F.col("daily_return"), F.col("bench_daily_return"))
         passing = (
-            join_by_date(tails.read(within=affected), hurdles)
+            join_by_date(tails.where(F.col("bars_back") < SCREEN_BARS), hurdles)
             .groupBy("symbol")
             .agg(
                 F.count("*").alias("n_bars"),
@@ -183,28 +194,5 @@ def follow_watchlist(
         )
         watchlist.replace(materialize(passing), affected, number)
 
-    _follow_closes(spark, feed_path, job_dir, pace, update)
-    return watchlist.read()
-
-
-def _follow_closes(
-    spark: SparkSession,
-    feed_path: str,
-    job_dir: str,
-    pace: Pace,
-    update: Callable[[KeyedTable, DataFrame, int], None],
-) -> None:
-    """Store each batch's closes, then call ``update`` with that table and the batch's symbols."""
-    closes = _bar_table(spark, job_dir, "close_price")
-
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        closes.upsert(current_bars(batch), number)
-        touched = closes.keys_changed_after(number - 1).select("symbol").distinct()
-        update(closes, materialize(touched), number)
-
     run_stream(read_stream(spark, feed_path, BAR_FEED, pace), apply_batch, job_dir, pace)
-
-
-def _bar_table(spark: SparkSession, job_dir: str, *values: str) -> KeyedTable:
-    schema = schema_of(*BAR_KEY, *values, "feed_id", "fetched_at")
-    return KeyedTable(spark, child(job_dir, "bars"), schema, BAR_KEY, newest_by=DELIVERY_ORDER)
+    return watchlist.read()

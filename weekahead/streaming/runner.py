@@ -1,15 +1,25 @@
 """Reading Parquet files as a stream and handing its batches to a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weekahead.sources.storage import child, is_file
+from weekahead.sources.tables import require_columns
 
 PROGRESS = "progress"
 
+# Stream state grows with the number of symbols, so it is kept off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -21,6 +31,7 @@ class Pace:
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """The Parquet files that are in, or arrive in, a folder. A single file is accepted too."""
+    require_columns(spark, path, schema)
     reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -43,14 +54,28 @@ def run_stream(
     left to write, because that is what saves the aggregate's state.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", child(job_dir, PROGRESS))
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_off_heap(updates.sparkSession):
+        query = (
+            updates.writeStream.outputMode("update")
+            .foreachBatch(apply_batch)
+            .option("checkpointLocation", child(job_dir, PROGRESS))
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
