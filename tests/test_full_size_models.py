@@ -1,6 +1,7 @@
-"""The queries that train forests and boosted trees, at their real settings.
+"""The queries that train forests and boosted trees, with the models that they really use.
 
-Together they take about a quarter of an hour, so they run only with ``-m slow``.
+Only the boosting search is ever made smaller: its 100 fits take many minutes at their real sizes, so
+the three queries that run it do so with ``-m slow``, and otherwise on a grid of tiny trees.
 """
 
 from datetime import date
@@ -10,19 +11,27 @@ import pytest
 from pytest import approx
 
 from tests.support import frame, pairwise_auc, sample_data
-from weekahead.ml.presets import BASELINES, BOOSTING_GRID
-from weekahead.operators.cleaning import scorable_rows
+from weekahead.defaults import BACKTEST_CUTOFF, BENCHMARK
+from weekahead.ml.logistic import Logistic
+from weekahead.ml.presets import BASELINES, BOOSTING_GRID, LOGISTIC_GRID
+from weekahead.ml.training import TrainingSet
+from weekahead.operators.cleaning import model_rows, scorable_rows
 from weekahead.plans.weekly_table import weekly_features
 from weekahead.queries import ingest, models, preparation
-from weekahead.schemas import BAR_KEY
+from weekahead.schemas import BAR_KEY, CANDIDATE_FEATURES
 from weekahead.sources.tables import load
 
-pytestmark = pytest.mark.slow
-
 DATA = sample_data("sf0.01")
 LAST_WEEK = "trade_date = '2023-10-06'"
 
 
+@pytest.fixture(params=["tiny_trees", pytest.param("real_trees", marks=pytest.mark.slow)])
+def boosting_grid(request, monkeypatch):
+    if request.param == "tiny_trees":
+        monkeypatch.setitem(BOOSTING_GRID, "n_trees", (1, 2))
+        monkeypatch.setitem(BOOSTING_GRID, "max_depth", (1, 2))
+
+
 @pytest.mark.parametrize("query", [models.random_forest_scores, models.gradient_boosting_scores])
 def test_tree_ensembles_rank_later_weeks_well(spark, query):
     found = frame(query(spark, DATA), *BAR_KEY)
@@ -46,15 +55,8 @@ def test_the_comparison_uses_one_split_of_all_complete_rows(spark):
     assert found["model"][0] == "tree" and (found["roc_auc"][1:] >= 0.6).all()
 
 
-@pytest.mark.parametrize(
-    ("query", "settings", "n_trials"),
-    [
-        (models.tune_logistic_grid, ["penalty", "c_value"], 14),
-        (models.tune_boosting_random, list(BOOSTING_GRID), 20),
-    ],
-)
-def test_a_search_marks_its_one_best_trial(spark, query, settings, n_trials):
-    found = frame(query(spark, DATA), "mean_auc")
+def assert_one_best_trial(trials, settings, n_trials):
+    found = frame(trials, "mean_auc")
     assert len(found) == len(found.drop_duplicates(settings)) == n_trials
     areas = np.stack(found["fold_aucs"])
     assert areas.shape[1] == 5 and found["mean_auc"].to_numpy() == approx(areas.mean(axis=1))
@@ -62,6 +64,14 @@ def test_a_search_marks_its_one_best_trial(spark, query, settings, n_trials):
     assert best == found["mean_auc"].max() >= 0.6
 
 
+def test_the_grid_search_marks_its_one_best_trial(spark):
+    assert_one_best_trial(models.tune_logistic_grid(spark, DATA), list(LOGISTIC_GRID), 14)
+
+
+def test_the_random_search_marks_its_one_best_trial(spark, boosting_grid):
+    assert_one_best_trial(models.tune_boosting_random(spark, DATA), list(BOOSTING_GRID), 20)
+
+
 def test_most_settled_backtest_picks_won(spark):
     outcomes = load(spark, DATA, "weekly_features").where("NOT isnan(fwd_pct_change)")
     settled = models.backtest_weekly_picks(spark, DATA).join(
@@ -89,7 +99,39 @@ def test_the_routine_ranks_every_member_that_passes_the_screen(spark):
     assert ranking["rank_no"].tolist() == list(range(1, len(ranking) + 1))
 
 
-def test_the_studys_choices_hold_up_out_of_time(spark):
+def test_the_studys_choices_hold_up_out_of_time(spark, boosting_grid):
     report = frame(models.model_study(spark, DATA), "stage")
     chosen = report[report["chosen"] & report["metric"].str.endswith("auc")]
     assert chosen["stage"].nunique() == 4 and (chosen["value"] >= 0.6).all()
+    assert report["stage"].value_counts()[["logistic_tuning", "boosting_tuning"]].tolist() == [14, 20]
+
+
+def test_the_backtest_from_bars_scores_what_each_screen_leaves(spark):
+    found = frame(models.backtest_from_bars(spark, DATA), *BAR_KEY)
+    weeks = frame(weekly_features(load(spark, DATA, "daily_bars")), *BAR_KEY)
+    lags = weeks["outperform_5"] <= 3
+    laggards = weeks["symbol"][lags & (weeks["trade_date"] == weeks["trade_date"].max())]
+    for scope, goes in {"latest": weeks["symbol"].isin(laggards), "each_week": lags}.items():
+        staying = weeks[~goes & (weeks["symbol"] != BENCHMARK)].set_index(list(BAR_KEY), drop=False)
+        is_whole = np.isfinite(staying[list(CANDIDATE_FEATURES)]).all(axis=1)
+        is_late = staying["trade_date"] >= BACKTEST_CUTOFF
+        scored = found[found["screen_scope"] == scope].set_index(list(BAR_KEY))
+        assert {*staying.index[is_late & is_whole]} <= {*scored.index} <= {*staying.index[is_late]}
+        assert scored["n_train"].between((~is_late & is_whole).sum(), (~is_late).sum()).all()
+        assert scored["label"].equals(staying["label"][scored.index])
+        best = scored.groupby("trade_date")["predicted"].transform("max")
+        assert scored["is_pick"].equals(scored["predicted"] == best)
+
+
+def test_the_tuned_vote_is_trained_on_the_settings_that_it_shows(spark, boosting_grid):
+    found = frame(models.deploy_tuned_settings(spark, DATA), "symbol")
+    shown, features = found.iloc[0], list(found["features"][0])
+    assert all(shown[name] in values for name, values in (LOGISTIC_GRID | BOOSTING_GRID).items())
+    assert len(features) == 23 and min(shown["logistic_auc"], shown["boosting_auc"]) >= 0.6
+    rows = model_rows(load(spark, DATA, "weekly_features"), features)
+    train = TrainingSet.of(rows.where(f"NOT {LAST_WEEK}"), features)
+    alone = Logistic(shown["penalty"], shown["c_value"]).fit(train).score(rows.where(LAST_WEEK))
+    assert found["p_logistic"].tolist() == approx(frame(alone, "symbol")["predicted"].tolist())
+    mean = found[["p_logistic", "p_svm", "p_boosting"]].mean(axis=1)
+    assert found["predicted"].tolist() == approx(mean.tolist())
+    assert found["rank_no"].tolist() == found["predicted"].rank(ascending=False).tolist()

@@ -1,4 +1,4 @@
-"""The model queries and jobs on sample data. Jobs get quick classifiers through their arguments."""
+"""The linear model queries, and what the model jobs store. A quick classifier stands in for the vote."""
 
 from datetime import date
 
@@ -11,9 +11,10 @@ from tests.support import assert_same_rows, csv_lines, file_times, frame, pairwi
 from weekahead.defaults import BACKTEST_CUTOFF, BENCHMARK
 from weekahead.errors import MissingDataError
 from weekahead.ml import experiments, presets
-from weekahead.ml.boosting import Boosting
+from weekahead.ml.settings import TunedSettings
 from weekahead.ml.splits import SELECTION_SEED, in_random_holdout, in_test_period, split
 from weekahead.ml.training import TrainingSet
+from weekahead.ml.trees import Boosting
 from weekahead.ml.tuning import combinations
 from weekahead.operators.cleaning import model_rows
 from weekahead.plans import backtest, study
@@ -175,3 +176,14 @@ def test_the_study_reports_every_stage(spark, tmp_path):
     assert rows.where("metric LIKE '%auc' AND NOT value > 0.6").isEmpty()
     assert len(csv_lines(tmp_path / backtest.PICKS)) > 16
     assert len(csv_lines(tmp_path / study.REPORT)) == 1 + rows.count()
+    stored = TunedSettings.load(spark, str(tmp_path))
+    winners = {row.item: row.value for row in rows.where("chosen AND metric = 'mean_auc'").collect()}
+    assert winners == {
+        f"c_value={stored.c_value}": stored.logistic_auc,
+        f"n_trees={stored.n_trees} max_depth=1": stored.boosting_auc,
+    }
+
+
+def test_scoring_with_settings_that_were_never_stored_says_so(spark, tmp_path):
+    with pytest.raises(MissingDataError, match="holds no tuned settings"):
+        score_week(spark, WEEKLY, str(tmp_path), run_date=RUN_DATE, settings_dir=str(tmp_path))

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from weekahead.errors import WeekaheadError
 from weekahead.ml.presets import NAMED_CLASSIFIERS
 from weekahead.ml.training import Classifier
-from weekahead.plans.backtest import run_backtest
+from weekahead.plans.backtest import backtest_panel, run_backtest
 from weekahead.plans.downloads import load_downloads
 from weekahead.plans.panel import build_panel
 from weekahead.plans.publish import publish_rankings
-from weekahead.plans.refresh import merge_feed, refresh_features, refresh_labels
+from weekahead.plans.refresh import adjust_history, merge_feed, refresh_features, refresh_labels
 from weekahead.plans.routine import run_week
 from weekahead.plans.scoring import score_week
-from weekahead.plans.study import StudyPlan, run_study
+from weekahead.plans.study import StudyPlan, run_study, tune_settings
 from weekahead.plans.weekly_table import build_weekly
 from weekahead.queries.catalog import QUERIES
 from weekahead.session import build_session
@@ -46,9 +46,12 @@ COMMANDS = {
     "weekly-table": build_weekly,
     "score": score_week,
     "backtest": run_backtest,
+    "backtest-panel": backtest_panel,
     "study": run_study,
+    "tune": tune_settings,
     "load-files": load_downloads,
     "merge-feed": merge_feed,
+    "adjust-history": adjust_history,
     "refresh-features": refresh_features,
     "refresh-labels": refresh_labels,
     "publish": publish_rankings,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekahead.defaults import BENCHMARK, HISTORY_START, SCREEN_THRESHOLD
 from weekahead.functions.dates import last_friday
 from weekahead.ml.presets import DEPLOYED_VOTE
+from weekahead.ml.settings import TunedSettings
 from weekahead.ml.training import Classifier
 from weekahead.plans.panel import MISSING_REPORT, PANEL, build_panel
 from weekahead.plans.scoring import rank_week, write_ranking
@@ -35,13 +36,19 @@ def run_week(
     threshold: int = SCREEN_THRESHOLD,
     attempt: int = 1,
     classifier: Classifier = DEPLOYED_VOTE,
+    settings_dir: str = "",
 ) -> DataFrame:
     """Go from index lists and raw quotes to the ranked candidates for the coming week.
 
     The stages are stored in a folder named after the run date and the settings. Calling again with
     the same arguments skips the stages that were finished and redoes a half-written one. Raise
     ``attempt`` to start afresh because the inputs themselves have changed.
+
+    With ``settings_dir``, the output folder of a tuning run or study, the classifier is the vote at
+    the settings stored there. Features are still chosen afresh, as the weekly table is new.
     """
+    if settings_dir:
+        classifier = TunedSettings.load(spark, settings_dir).vote()
     settings = repr((snapshots_path, feed_path, start, benchmark, threshold, attempt, classifier))
     fingerprint = hashlib.sha256(settings.encode()).hexdigest()[:12]
     run_dir = child(output_dir, RUNS, f"{run_date}-{fingerprint}")

@@ -11,12 +11,14 @@ from weekahead.ml.splits import in_test_period, split
 from weekahead.ml.svm import KernelSvm
 from weekahead.ml.training import Classifier, Model, TrainingSet
 from weekahead.operators.cleaning import model_rows
-from weekahead.plans.backtest import run_backtest
+from weekahead.operators.screen import SCOPES
+from weekahead.plans.backtest import backtest_panel, run_backtest
 from weekahead.plans.routine import run_week
 from weekahead.plans.scoring import score_week
-from weekahead.plans.study import run_study
+from weekahead.plans.study import run_study, tune_settings
 from weekahead.queries import RUN_DATE
 from weekahead.schemas import BAR_KEY, CANDIDATE_FEATURES
+from weekahead.session import run_concurrently
 from weekahead.sources.storage import new_work_folder
 from weekahead.sources.tables import load, table_path
 
@@ -136,14 +138,34 @@ def score_latest_week(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return score_week(spark, weekly, new_work_folder(spark, "scoring"), run_date=run_date)
 
 
-def model_study(spark: SparkSession, data_dir: str, n_draws: int = 3) -> DataFrame:
-    """The study's report: importances, model comparison, both searches and the backtest.
+def backtest_from_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest from daily bars on, with the screen judged in hindsight and week by week."""
+    panel, folder = table_path(data_dir, "daily_bars"), new_work_folder(spark, "backtest")
+    hindsight, week_by_week = run_concurrently(
+        spark, lambda scope: backtest_panel(spark, panel, folder, scope=scope), SCOPES, len(SCOPES)
+    )
+    return hindsight.union(week_by_week)
 
-    As an overview it tries only the first few boosting settings. The job's own default, like
-    :func:`tune_boosting_random`, tries all 20.
-    """
+
+def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's report: importances, model comparison, both searches and the backtest."""
     weekly = table_path(data_dir, "weekly_features")
-    return run_study(spark, weekly, new_work_folder(spark, "study"), n_draws=n_draws)
+    return run_study(spark, weekly, new_work_folder(spark, "study"))
+
+
+def deploy_tuned_settings(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Tune, store the best settings, and rank the latest Friday with a vote that reads them back."""
+    weekly, folder = table_path(data_dir, "weekly_features"), new_work_folder(spark, "tuned")
+    settings = tune_settings(spark, weekly, folder)
+    ranking = score_week(spark, weekly, folder, run_date=run_date, settings_dir=folder)
+    shown = zip(settings.first(), settings.schema)
+    return ranking.select(
+        *BAR_KEY,
+        *(F.lit(value).cast(field.dataType).alias(field.name) for value, field in shown),
+        *("p_logistic", "p_svm", "p_boosting", "predicted", "rank_no"),
+    )
 
 
 def weekly_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
