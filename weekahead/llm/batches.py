@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Texts are worked through in slices whose intermediate arrays stay near the processor's cache.
 SLICE_BYTES = 1 << 18
 _BYTES_PER_ROW = 256
@@ -21,6 +24,16 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session names a size itself.
+
+    A batch is held several times over, outside the heap, by both the executor and its worker. At
+    Spark's default of 64 MB that is hundreds of megabytes for each task that reads long texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
     values = values ^ (values >> 30)
@@ -58,6 +71,12 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``data``, cut into binary values at the bounds and not copied."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def slice_bounds(values: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``n_bytes`` each. No value is ever split."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW

@@ -6,6 +6,7 @@ The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<n
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekahead.llm.batches import use_small_batches
 from weekahead.llm.bpe import encode_documents, with_decoded_text
 from weekahead.llm.embedding_duplicates import embedding_components
 from weekahead.llm.packing import pack, token_pieces
@@ -23,7 +24,8 @@ END_OF_DOCUMENT = 2
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a corpus folder."""
+    """The named table of a corpus folder, in a session that is ready for its long rows."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekahead.llm.batches import bounds_of, list_array, map_texts, once_per_worker, or_empty, sliced
+from weekahead.llm.batches import (
+    binary_array,
+    bounds_of,
+    list_array,
+    map_texts,
+    once_per_worker,
+    or_empty,
+    raw_bytes,
+    sliced,
+)
 from weekahead.llm.fuzzy_trie import MAX_EDITS, FuzzyTrie
 from weekahead.llm.lexicon import MASKING_SIGNS, WORD_SEPARATOR, Lexicon, learn_lexicon
 from weekahead.llm.linear import fit_logistic, sigmoid
@@ -196,7 +205,7 @@ class Scanner:
     def hits(self, texts: pa.Array) -> tuple[Hits, np.ndarray]:
         """The hits, and the number of words of each text."""
         described, words, bounds = self._memo.split(pc.ascii_trim_whitespace(texts))
-        terms, edits, cues = (field.to_numpy() for field in described.flatten())
+        terms, edits, cues = raw_bytes(described)[0].view(np.int32).reshape(-1, 3).T
         at = np.flatnonzero((terms >= 0)[words])
         text = np.searchsorted(bounds, at, "right") - 1
 
@@ -241,9 +250,5 @@ class Scanner:
         cues = np.bitwise_or.reduceat(cues[uses], starts)
         for cue, pattern in ((_OPENS, _OPENS_QUOTE), (_CLOSES, _CLOSES_QUOTE)):
             cues += cue * np.asarray(pc.match_substring_regex(pieces, pattern))
-        fields = {
-            "term": np.append(-1, term[order])[best].astype(np.int32),
-            "edits": np.append(0, edits[order])[best].astype(np.uint8),
-            "cues": cues.astype(np.uint8),
-        }
-        return pa.StructArray.from_arrays(fields.values(), fields.keys())
+        rows = np.column_stack([np.append(-1, term[order])[best], np.append(0, edits[order])[best], cues])
+        return binary_array(rows.astype(np.int32), 12 * np.arange(len(rows) + 1))

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from weekahead.errors import SetupError
-from weekahead.llm.batches import bounds_of, list_array, once_per_worker, raw_bytes
+from weekahead.llm.batches import binary_array, bounds_of, list_array, once_per_worker, raw_bytes
 from weekahead.llm.words import WordMemo
 
 ID_TYPE = np.dtype("<u4")
@@ -64,7 +64,7 @@ class Vocabulary:
             return pa.array([self.encode(text).tobytes() for text in texts.to_pylist()], pa.binary())
         encoded, words, text_bounds = self._memo.split(texts)
         data, word_bounds = raw_bytes(encoded.take(words))
-        return _binary_array(data, word_bounds[text_bounds])
+        return binary_array(data, word_bounds[text_bounds])
 
     def decode_all(self, token_ids: pa.Array) -> pa.Array:
         """The texts of many id strings. Special tokens are kept and unknown ids are skipped."""
@@ -92,9 +92,4 @@ class Vocabulary:
             ids.append(np.array(encoding.ids, ID_TYPE))
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         bounds = ID_TYPE.itemsize * bounds_of(np.concatenate(counts))
-        return _binary_array(np.concatenate(ids), bounds)
-
-
-def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        return binary_array(np.concatenate(ids), bounds)

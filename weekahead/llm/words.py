@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weekahead.llm.batches import GOLDEN, bounds_of, expand, mix, raw_bytes
+from weekahead.llm.batches import GOLDEN, binary_array, bounds_of, expand, mix, raw_bytes
 
 # A shingle's hash takes the low bits of a key, and the number of its text the others.
 SHINGLE_BITS = 48
 SHINGLE_MASK = np.uint64((1 << SHINGLE_BITS) - 1)
 
 MEMO_BYTES = 64 << 20
+_BYTES_PER_SLOT = 16
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -75,7 +76,8 @@ def shingle_keys(words: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray
 class WordMemo:
     """Splits texts at ASCII white space and remembers a costly function of each distinct piece.
 
-    The memo starts afresh whenever it has outgrown ``max_bytes``, which changes no result.
+    ``compute`` maps strings to binary values. Pieces and values are appended to flat buffers and found
+    through a hash table. The memo starts afresh whenever it is full, which changes no result.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = MEMO_BYTES):
@@ -90,30 +92,52 @@ class WordMemo:
         return self._values_of(coded.dictionary), coded.indices.to_numpy(), bounds
 
     def _forget(self) -> None:
-        self._words = pa.array([""])
-        self._values = self._compute(self._words)
-        self._hashes, self._rows = _string_hashes(self._words), np.zeros(1, np.int32)
+        self._words, self._values = _Shelf(self._max_bytes), _Shelf(self._max_bytes)
+        self._table = np.full(self._max_bytes // _BYTES_PER_SLOT, -1, np.int32)
 
     def _values_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._values.nbytes > self._max_bytes:
+        is_crowded = 2 * self._words.count > len(self._table)
+        if is_crowded or self._words.n_bytes + self._values.n_bytes > self._max_bytes:
             self._forget()
-        hashes = _string_hashes(words)
-        order = np.argsort(hashes)
-        words, hashes = words.take(order), hashes[order]
-        places = np.searchsorted(self._hashes, hashes)
-        rows = self._rows[np.minimum(places, len(self._rows) - 1)]
-        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        data, bounds = raw_bytes(words)
+        slots = span_hashes(data, bounds[:-1], np.diff(bounds)).view(np.int64) % len(self._table)
+        rows, known, wanted = self._table[slots], self._words.view(), words.cast(pa.binary())
+        probing = np.flatnonzero(rows >= 0)
+        while len(probing):
+            probing = probing[np.asarray(pc.not_equal(known.take(rows[probing]), wanted.take(probing)))]
+            slots[probing] += 1
+            probing = probing[slots[probing] < len(self._table)]
+            rows[probing] = self._table[slots[probing]]
+            probing = probing[rows[probing] >= 0]
+        new = np.flatnonzero((rows < 0) | (slots == len(self._table)))
         if len(new):
-            rows[new] = len(self._words) + np.arange(len(new))
-            self._values = pa.concat_arrays([self._values, self._compute(words.take(new))])
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._hashes = np.insert(self._hashes, places[new], hashes[new])
-            self._rows = np.insert(self._rows, places[new], rows[new])
-        as_given = np.empty_like(rows)
-        as_given[order] = rows
-        return self._values.take(as_given)
-
-
-def _string_hashes(strings: pa.Array) -> np.ndarray:
-    data, bounds = raw_bytes(strings)
-    return span_hashes(data, bounds[:-1], np.diff(bounds))
+            rows[new] = self._words.count + np.arange(len(new))
+            self._values.add(self._compute(words.take(new)))
+            self._words.add(words.take(new))
+            # Of new words that want the same slot one gets it, and the others are computed again.
+            self._table[slots[new] % len(self._table)] = rows[new]
+        return self._values.view().take(rows)
+
+
+class _Shelf:
+    """A binary array that grows in place. Reserved memory costs nothing until it is written."""
+
+    def __init__(self, n_bytes: int):
+        self._data, self._bounds = np.empty(n_bytes, np.uint8), np.zeros(n_bytes // 8, np.int32)
+        self.count = self.n_bytes = 0
+
+    def add(self, values: pa.Array) -> None:
+        data, bounds = raw_bytes(values)
+        self._data = _written(self._data, self.n_bytes, data)
+        self._bounds = _written(self._bounds, self.count, self.n_bytes + bounds)
+        self.count, self.n_bytes = self.count + len(values), self.n_bytes + len(data)
+
+    def view(self) -> pa.Array:
+        return binary_array(self._data, self._bounds[: self.count + 1])
+
+
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    if start + len(values) > len(buffer):
+        return np.concatenate([buffer[:start], values], dtype=buffer.dtype)
+    buffer[start : start + len(values)] = values
+    return buffer
