@@ -27,7 +27,7 @@ _INNOCENT_PRECISION = 0.4
 _INNOCENT_TEXTS = 3
 
 # A term must occur in two toxic texts, and in this share of them.
-_MIN_SUPPORT = 0.001
+_MIN_SUPPORT = 0.002
 
 # Until texts say otherwise, each edit keeps this much of a term's precision.
 _TRUST_PER_EDIT = 0.85
@@ -87,10 +87,11 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     for term, edits, n_toxic, n_texts in shells.collect():
         counts[terms[term]][:, edits] = n_toxic, n_texts
     weights = {term: term_weights(*counts[term], base_rate, n_tested) for term in sorted(counts)}
-    innocent = spellings.where(is_innocent).select("word").distinct().collect()
+    accepted = [number for number, term in enumerate(terms) if any(weights[term])]
+    lookalikes = spellings.where(is_innocent & F.col("term").isin(accepted)).select("word")
     return Lexicon(
         {term: found for term, found in weights.items() if any(found)},
-        frozenset(row.word for row in innocent),
+        frozenset(row.word for row in lookalikes.distinct().collect()),
     )
 
 
