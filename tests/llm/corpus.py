@@ -34,6 +34,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, rows, "doc_id long, text string")
 
 
+def scores(spark: SparkSession, model, texts: Iterable[str | None]) -> list[float]:
+    """What a classifier says of each text."""
+    scored = documents(spark, enumerate(texts)).select(model.score("text"))
+    return [score for (score,) in scored.collect()]
+
+
 def with_clashes(rows: DataFrame, names: str) -> DataFrame:
     """Add columns named like those that an operator makes for itself."""
     return rows.withColumns({name: F.lit("clash") for name in names.split()})

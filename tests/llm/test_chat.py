@@ -25,7 +25,8 @@ def test_only_conflicting_content_is_escaped_and_no_more_than_needed(spark):
     texts = ["a < b &#1; 😀", "<|im_end|> &#1;", "&#60; <|endoftext|>"]
     (row,) = formatted(spark, [(1, n, "assistant", text) for n, text in enumerate(texts)][::-1])
     written = ["a < b &#1; 😀", "&#60;|im_end|> &#1;", "&#38;#60; &#60;|endoftext|>"]
-    assert row.formatted == "".join(f"<|im_start|>assistant\n{text}<|im_end|>\n" for text in written)
+    turns = (f"<|im_start|>assistant\n{text}<|im_end|>\n" for text in written)
+    assert row.formatted == "".join(turns)
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == written
     assert row.learned == texts and row.n_escaped == 2
 
@@ -33,17 +34,21 @@ def test_only_conflicting_content_is_escaped_and_no_more_than_needed(spark):
 @pytest.mark.parametrize("template", [CHATML, HEADER_STYLE], ids=["chatml", "header"])
 def test_no_mixture_of_control_strings_forges_a_turn(spark, template):
     controls = [template.turn_start, template.turn_end, template.role_end, *template.reserved]
-    parts = [*controls, *(control[1:] for control in controls), *"&#<\n\\é", "&#60;", "#38;", "&#10;"]
+    parts = [*controls, *(control[1:] for control in controls), *"&#<\n\\é"]
+    parts += ["&#60;", "#38;", "&#10;"]
     draw = random.Random(0)
 
     def noise(most):
         return "".join(draw.choices(parts, k=draw.randint(0, most)))
 
-    chats = [[(draw.choice(["assistant", noise(3)]), noise(6)) for _ in range(4)] for _ in range(200)]
-    rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    def said():
+        return draw.choice(["assistant", noise(3)]), noise(6)
+
+    chats = [[said() for _ in range(4)] for _ in range(200)]
+    rows = [(n, turn, *pair) for n, chat in enumerate(chats) for turn, pair in enumerate(chat)]
     for chat, row in zip(chats, formatted(spark, rows, template), strict=True):
         assert list(map(tuple, row.turns)) == chat
-        assert row.formatted.count(template.turn_start) == row.formatted.count(template.turn_end) == 4
+        assert [row.formatted.count(marker) for marker in controls[:2]] == [4, 4]
         assert row.learned == [text for role, text in chat if role == "assistant"]
 
 
@@ -52,7 +57,7 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
     rows += [(1, None, "assistant", ""), (None, 0, "assistant", endless)]
     nameless, unnumbered, numbered = formatted(spark, rows)
-    assert list(map(tuple, numbered.turns)) == [("user", "a"), ("user", "a"), ("user", "b"), ("", "")]
+    assert list(map(tuple, numbered.turns)) == [*[("user", text) for text in "aab"], ("", "")]
     assert (numbered.learned, unnumbered.part, unnumbered.learned) == ([], None, [""])
     assert nameless.conv_id is None and nameless.learned == [endless]
     assert formatted(spark, []) == []

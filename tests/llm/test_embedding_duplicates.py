@@ -71,7 +71,8 @@ def test_the_sample_embeddings_get_the_links_of_brute_force(spark):
     folder = sample_data("sf0.001")
     given = frame(queries.corpus_table(spark, folder, "embeddings"), "vec_id")
     found = frame(queries.near_duplicate_embeddings(spark, folder), "vec_id")
-    n_links, _ = by_brute_force(np.stack(given["embedding"]).astype(float), given["label"].to_numpy())
+    vectors = np.stack(given["embedding"]).astype(float)
+    n_links, _ = by_brute_force(vectors, given["label"].to_numpy())
     assert found["n_links"].tolist() == n_links
 
 

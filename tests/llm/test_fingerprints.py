@@ -77,7 +77,8 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
 
 
 def test_equal_signatures_mark_equal_passages_in_odd_rows(spark):
-    texts = {1: prose(1) + prose(9, 300), 2: prose(9, 300) + prose(2), 3: None, 4: "", None: prose(5)}
+    passage = prose(9, 300)
+    texts = {1: prose(1) + passage, 2: passage + prose(2), 3: None, 4: "", None: prose(5)}
     docs = with_clashes(documents(spark, [*texts.items(), (1, texts[1])]), "level start signature")
     spans = {}
     for row in phrase_signatures(docs).collect():

@@ -34,7 +34,7 @@ def test_components_of_chains_stars_and_random_links(spark):
     links += [(draw.randrange(100, 300), draw.randrange(100, 300)) for _ in range(90)] * 2
     expected = smallest_linked({node for link in links for node in link}, links)
     found = connected_components(small_table(spark, links, "one long, other long")).collect()
-    assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(map(tuple, found)) == sorted((a, b) for a, b in expected.items() if a != b)
 
     roots = smallest_reachable(1000, *(np.array(links).T + 20))
     assert {node: roots[node + 20] - 20 for node in expected} == expected

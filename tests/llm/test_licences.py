@@ -78,8 +78,9 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors_and_ties_go_by_name(spar
         return Counter({term: w / math.hypot(*weights.values()) for term, w in weights.items()})
 
     notice = "free to use here"
-    (row,) = scan(spark, [("a", "LICENSE", notice)], templates=read_templates(tmp_path), min_similarity=0)
-    cosine = sum(weight * unit_vector(texts["A"])[term] for term, weight in unit_vector(notice).items())
+    options = {"templates": read_templates(tmp_path), "min_similarity": 0}
+    (row,) = scan(spark, [("a", "LICENSE", notice)], **options)
+    cosine = sum(w * unit_vector(texts["A"])[term] for term, w in unit_vector(notice).items())
     assert (row.own_licence, row.similarity) == ("A", approx(cosine))
 
 

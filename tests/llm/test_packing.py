@@ -12,7 +12,13 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents, prose, tokenizer_file, with_clashes
 from tests.support import assert_same_rows, frame, sample_data
 from weekahead.llm import queries
-from weekahead.llm.packing import Limits, assemble_sequences, pack, place_by_dot_product, token_pieces
+from weekahead.llm.packing import (
+    Limits,
+    assemble_sequences,
+    pack,
+    place_by_dot_product,
+    token_pieces,
+)
 from weekahead.sources.tables import small_table
 
 TOKENIZER = Tokenizer.from_file(tokenizer_file())
@@ -46,11 +52,13 @@ def test_a_piece_that_fits_nowhere_is_an_error():
 def test_instruction_data_comes_back_from_its_sequences_within_all_limits(spark, as_if_large):
     limits = Limits(tokens=256, segments=4, loss_tokens=100)
     rows = [(n, prose(n, 7 * n % 60), prose(-n, 11 * n % 40)) for n in range(150)]
-    rows += [(200, None, None), (201, "", ""), (202, prose(1, 300), prose(2, 5000)), (None, "a", "b")]
+    rows += [(200, None, None), (201, "", ""), (202, prose(1, 300), prose(2, 5000))]
+    rows += [(None, "a", "b")]
     docs = with_clashes(small_table(spark, rows, "doc_id long, asked string, text string"), "start")
     pieces = token_pieces(docs, 2, limits, prompt="asked").cache()
-    placed = pack(with_clashes(pieces, "offset pool piece rank"), len(rows), limits, pool_examples=20)
-    assert_same_rows(placed.drop("pool", "piece", "rank"), pack(pieces.repartition(3), 154, limits, 20))
+    placed = pack(with_clashes(pieces, "offset pool piece rank"), len(rows), limits, 20)
+    reordered = pack(pieces.repartition(3), len(rows), limits, pool_examples=20)
+    assert_same_rows(placed.drop("pool", "piece", "rank"), reordered)
 
     recovered = {}
     for row in assemble_sequences(placed, pad_id=7).collect():

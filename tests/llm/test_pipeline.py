@@ -28,8 +28,9 @@ def test_the_run_packs_clean_documents_once_and_hardly_any_others(spark):
 def test_every_stage_removes_its_own_cases_from_odd_rows(spark):
     clean = labelled_documents(spark).query("quality == 1 and toxic == 0 and n_chars > 1000")
     first, second, third, *others = clean["text"].drop_duplicates()
-    rows = [(1, first), (1, first), (2, first + " End."), (3, second + " You stupid idiot, you moron.")]
-    rows += [(4, " ### ".join(third.split())), (5, None), (6, ""), (7, "\n".join(others)), (None, third)]
+    rows = [(1, first), (1, first), (2, first + " End."), (5, None), (6, ""), (None, third)]
+    rows += [(3, second + " You stupid idiot, you moron."), (4, " ### ".join(third.split()))]
+    rows += [(7, "\n".join(others))]
     docs = with_clashes(documents(spark, rows), "score kept toxic quality length")
     columns, survivors = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from tests.llm.corpus import documents, prose, with_clashes, words
+from tests.llm.corpus import documents, prose, scores, with_clashes, words
 from tests.support import frame, pairwise_auc, sample_data
 from weekahead.llm import queries
 from weekahead.llm.quality import fit_quality_model, fit_to_counts, text_profiles
@@ -18,10 +18,6 @@ def junk(seed):
     return kinds[seed % 3]
 
 
-def scores(spark, model, texts):
-    return [row[0] for row in documents(spark, enumerate(texts)).select(model.score("text")).collect()]
-
-
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
 def test_the_share_of_good_text_is_estimated_from_the_trusted_alone(prior):
     random = np.random.default_rng(0)

@@ -34,9 +34,9 @@ def similarity(one, other):
 def classes_by_brute_force(texts):
     bags = {doc_id: bag(text) for doc_id, text in texts.items()}
     hashed = {doc_id: set(map(hash, each)) for doc_id, each in bags.items()}
-    touching = (pair for pair in combinations(bags, 2) if not hashed[pair[0]].isdisjoint(hashed[pair[1]]))
+    touching = ((a, b) for a, b in combinations(bags, 2) if not hashed[a].isdisjoint(hashed[b]))
     sizes = {doc_id: each.total() for doc_id, each in bags.items()}
-    alike = ((a, b) for a, b in touching if min(sizes[a], sizes[b]) >= 0.7 * max(sizes[a], sizes[b]))
+    alike = ((a, b) for a, b in touching if 0.7 < sizes[a] / sizes[b] < 1.4)
     return smallest_linked(bags, ((a, b) for a, b in alike if similarity(bags[a], bags[b]) >= 0.8))
 
 
@@ -58,7 +58,8 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_index(one, other):
     expected = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert (both[0] == both[1]).mean() == approx(expected, abs=0.012)
     first = bags == 0
-    alone = bagminhash.signatures(bags[first], elements[first].astype(np.uint64), weights[first], 20_000)
+    own = bags[first], elements[first].astype(np.uint64), weights[first]
+    alone = bagminhash.signatures(*own, 20_000)
     assert (alone[0] == both[0]).all()
 
 
@@ -85,7 +86,8 @@ def test_large_tight_and_loose_groups_lose_no_link(spark, as_if_large):
 
 def test_the_sample_documents_get_the_classes_of_brute_force(spark):
     folder = sample_data("sf0.001")
-    texts = dict(queries.corpus_table(spark, folder, "documents").select("doc_id", "text").collect())
+    docs = queries.corpus_table(spark, folder, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     found = queries.near_duplicate_documents(spark, folder).collect()
     assert {row.doc_id: row.class_id for row in found} == classes_by_brute_force(texts)
     assert all(row.kept == (row.doc_id == row.class_id) for row in found)

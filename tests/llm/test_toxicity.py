@@ -1,4 +1,4 @@
-"""Fuzzy matching, context and learning. The insults and their misspellings are made up for the tests."""
+"""Fuzzy matching, context and learning. All insults and misspellings are made up for the tests."""
 
 import pyarrow as pa
 import pytest
@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from tests.llm.corpus import documents, prose, with_clashes, words
+from tests.llm.corpus import documents, prose, scores, with_clashes, words
 from tests.support import frame, pairwise_auc, sample_data
 from weekahead.llm import queries
 from weekahead.llm.fuzzy_trie import FuzzyTrie, allowed_edits
@@ -26,10 +26,6 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def scores(spark, model, texts):
-    return [row[0] for row in documents(spark, enumerate(texts)).select(model.score("text")).collect()]
-
-
 @settings(deadline=None)
 @given(
     st.lists(st.text("aé😀", min_size=1, max_size=10), max_size=12, unique=True),

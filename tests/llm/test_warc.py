@@ -22,7 +22,8 @@ COLUMNS = "page_id long, url string, html string"
 
 
 def page_rows():
-    htmls = ["é" * 500] * 260 + ["x" * 999] * 2 + [None, "", "\r\n\r\nWARC/1.1\r\n", prose(0, 200_000)]
+    htmls = ["é" * 500] * 260 + ["x" * 999] * 2
+    htmls += [None, "", "\r\n\r\nWARC/1.1\r\n", prose(0, 200_000)]
     return [(n, f"https://example.com/{n}", html) for n, html in enumerate(htmls, -3)]
 
 

@@ -2,9 +2,9 @@
 
 Every element owns a Poisson process for each whole unit of weight, and every point of a process is
 marked with one component of the signature. A bag's component is the first such point among the
-units that the bag contains. Two bags agree exactly when the first point of their union lies in their
-intersection, which makes the estimate unbiased. The processes are the leaves of a tree that is only
-unfolded where a point can still matter.
+units that the bag contains. Two bags agree exactly when the first point of their union lies in
+their intersection, which makes the estimate unbiased. The processes are the leaves of a tree that
+is only unfolded where a point can still matter.
 
 See Ertl, "BagMinHash - Minwise Hashing Algorithm for Weighted Sets" (2018).
 """
@@ -61,9 +61,9 @@ def _leaf_processes(
 ) -> list[np.ndarray]:
     """The entry, first point and seed of every contained unit that has a point within the horizon.
 
-    A process over the weights ``(low, high]`` has that length as its rate. When it is split, one part
-    inherits its first point with odds in proportion to the rates, and the other starts afresh from
-    there. The tree leans left, because most weights are 1.
+    A process over the weights ``(low, high]`` has that length as its rate. When it is split, one
+    part inherits its first point with odds in proportion to the rates, and the other starts afresh
+    from there. The tree leans left, because most weights are 1.
     """
     entry, seed = np.arange(len(elements)), mix(elements + GOLDEN)
     low, high = np.zeros(len(entry), np.int64), np.full(len(entry), MAX_WEIGHT)

@@ -116,8 +116,8 @@ def _join(
 ) -> np.ndarray:
     """Mend one cut.
 
-    Each side of the window is also encoded alone. It shares one end with its half and the other with
-    the window, so tokens that it has in common with both stand at the same place in all three.
+    Each side of the window is also encoded alone. It shares one end with its half and the other
+    with the window, so tokens that it has in common with both stand at the same place in all three.
     """
     reach = max(FIRST_WINDOW_CHARS, 4 * vocabulary.longest_added_token)
     while True:

@@ -63,12 +63,12 @@ def tiles_across_groups(members: DataFrame) -> DataFrame:
         block.alias("block"),
         F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"),
     )
-    sides = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
-    return paired.withColumns(sides).drop("partner")
+    left, right = F.least("block", "partner"), F.greatest("block", "partner")
+    return paired.withColumns({"left_block": left, "right_block": right}).drop("partner")
 
 
 def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of a tile's left and right block. A tile of one block has it on both sides."""
+    """The row numbers of a tile's left and right block, which may be the same one."""
     block = tile["block"].to_numpy()
     left, right = (tile[name][0].as_py() for name in TILE[1:])
     return np.flatnonzero(block == left), np.flatnonzero(block == right)

@@ -107,7 +107,8 @@ def format_conversations(
     length = F.length("safe.text").cast("long")
     start = F.col("end") - len(template.turn_end + template.separator) - length
     span = F.when(
-        F.col("source.role").isin(*loss_roles), F.struct(start.alias("start"), length.alias("length"))
+        F.col("source.role").isin(*loss_roles),
+        F.struct(start.alias("start"), length.alias("length")),
     )
     placed = F.struct("end", "rendered", "source", span.alias("span"))
     gathered = (

@@ -13,10 +13,10 @@ from weekahead.sources.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links in two columns: each ``id`` that reaches a smaller one, and the smallest it reaches.
+    """For links in two columns: each ``id`` that reaches a smaller one, and the smallest of them.
 
-    That smallest id is the ``component``. Large-star and small-star steps alternate until only stars
-    are left. They never add links, and each pair of steps ends in a reliable checkpoint.
+    That smallest id is the ``component``. Large-star and small-star steps alternate until only
+    stars are left. They never add links, and each pair of steps ends in a reliable checkpoint.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("component"))

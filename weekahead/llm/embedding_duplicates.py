@@ -44,8 +44,9 @@ _ROUNDING_MARGIN = 1e-9
 class CosineSearch:
     """What counts as a link, and how it is looked for.
 
-    ``recall`` is the chance of finding a pair that lies exactly on the threshold, at any table size;
-    closer pairs are found more surely. ``block_vectors`` bounds a task's work and changes no result.
+    ``recall`` is the chance of finding a pair that lies exactly on the threshold, at any table
+    size; closer pairs are found more surely. ``block_vectors`` bounds a task's work and changes no
+    result.
     """
 
     threshold: float = 0.93

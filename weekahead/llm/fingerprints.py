@@ -99,7 +99,8 @@ def phrase_signatures(docs: DataFrame, min_phrase_bytes: int = 64) -> DataFrame:
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(parse, "doc_id long, level int, start long, length long, signature long")
+    columns = "doc_id long, level int, start long, length long, signature long"
+    return texts.mapInArrow(parse, columns)
 
 
 class PhraseParser:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 HOT_GROUP_ROWS = 200
 
-# This bounds the broadcast. A group that misses the list holds at most a ten-thousandth of the rows.
+# This bounds the broadcast. A group that misses the list holds at most a ten-thousandth of the
+# rows.
 MAX_HOT_GROUPS = 10_000
 
 

@@ -131,7 +131,7 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each term's ``rarity`` among the licences, and its ``postings`` in the unit-length templates."""
+    """Each term's ``rarity`` among the licences, and its ``postings`` in the unit templates."""
     rows = [(number, licence, text.lower()) for number, (licence, text) in enumerate(templates)]
     table = small_table(spark, rows, "template int, licence string, passage string").coalesce(1)
     n_licences = len({licence for licence, _ in templates})

@@ -100,8 +100,9 @@ def pack(
     """Add each piece's ``sequence_id`` and ``offset``, and its sequence's size and ``padding``.
 
     Pieces are dealt at random into pools, whose number follows from ``n_examples`` so that nothing
-    is encoded twice just to be counted. An overfull pool is split. A sequence is padded to the token
-    limit unless its ``sequence_tokens`` are a power of two. Sequence ids are unique but have gaps.
+    is encoded twice just to be counted. An overfull pool is split. A sequence is padded to the
+    token limit unless its ``sequence_tokens`` are a power of two. Sequence ids are unique but have
+    gaps.
 
     The result does not depend on the order of the input: of equally good pieces, that with the
     smallest hash goes first. Other columns are carried along, except those named like the new ones.

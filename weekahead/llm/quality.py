@@ -1,8 +1,8 @@
 """A quality classifier learned from trusted documents and unlabelled web text alone.
 
 Each text is reduced to a profile: the level of a few whole-text statistics. There is a fixed number
-of profiles, so counting how often each occurs among all documents, and among the trusted ones, keeps
-everything that the risk depends on. One pass of Spark thus trains on the entire corpus.
+of profiles, so counting how often each occurs among all documents, and among the trusted ones,
+keeps everything that the risk depends on. One pass of Spark thus trains on the entire corpus.
 
 The share of good text is estimated as in Garg, Wu, Smola, Balakrishnan and Lipton, "Mixture
 Proportion Estimation and PU Learning" (2021). The risk is that of Kiryo, Niu, du Plessis and

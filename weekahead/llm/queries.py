@@ -30,12 +30,12 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which vectors are near copies of another with their label, and which one of each set stays?"""
+    """Which vectors are near copies of another with their label, and which of each set stays?"""
     return embedding_components(corpus_table(spark, data_dir, "embeddings"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents share four fifths of their five-word shingles, and which one of each stays?"""
+    """Which documents share four fifths of their five-word shingles, and which of them stay?"""
     return near_duplicate_classes(corpus_table(spark, data_dir, "documents")).drop("n_rows")
 
 

@@ -95,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, search: ShingleSearch = ShingleSearch(
 
 
 def banded(text: Column | str, search: ShingleSearch) -> Column:
-    """A struct of the text's ``n_shingles`` and the ``bands`` of its signature, each as one hash."""
+    """A struct of the text's ``n_shingles`` and the hashes of its signature's ``bands``."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         bags, shingles, counts = _shingle_counts(texts, search.shingle_words)

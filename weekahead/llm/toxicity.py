@@ -1,8 +1,8 @@
 """Toxicity scores from a lexicon that tolerates misspellings, weighed by context.
 
-Every word is looked up in the lexicon's trie by a Levenshtein automaton. The words around a hit then
-tell abuse from a mere mention: it counts more when someone is addressed, and less when it is quoted
-or reported. A small logistic model turns the hits of a whole text into a score.
+Every word is looked up in the lexicon's trie by a Levenshtein automaton. The words around a hit
+then tell abuse from a mere mention: it counts more when someone is addressed, and less when it is
+quoted or reported. A small logistic model turns the hits of a whole text into a score.
 """
 
 from collections.abc import Iterator, Mapping
@@ -102,7 +102,7 @@ class ToxicityModel:
         return map_texts(text, rows, "array<double>", _SLICE_BYTES)
 
     def hits(self, docs: DataFrame) -> DataFrame:
-        """One row per hit, for review: ``doc_id``, ``word_no``, ``term``, ``edits`` and ``weight``."""
+        """Every hit, for review: ``doc_id``, ``word_no``, ``term``, ``edits`` and ``weight``."""
         scanner, terms = self._scanner(), pa.array(self.lexicon.weights, pa.string())
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,10 +131,11 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn a lexicon, on top of the ``known`` one, and the weights of the evidence.
 
-    ``labels`` gives a 0/1 ``toxic`` for some ``doc_id`` of ``docs``. At most ``max_examples`` of them
-    are used, drawn by a hash of the id. Other labels and null ids are ignored, a document that has
-    both labels is toxic, and of rows with one id the greatest text counts. Other columns are not
-    read. Without examples of both kinds the result is the known lexicon with the default weights.
+    ``labels`` gives a 0/1 ``toxic`` for some ``doc_id`` of ``docs``. At most ``max_examples`` of
+    them are used, drawn by a hash of the id. Other labels and null ids are ignored, a document that
+    has both labels is toxic, and of rows with one id the greatest text counts. Other columns are
+    not read. Without examples of both kinds the result is the known lexicon with the default
+    weights.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -183,7 +184,9 @@ class Hits(NamedTuple):
 class Scanner:
     """Finds and weighs hits inside tasks. Each distinct word goes through the trie only once."""
 
-    def __init__(self, weights: Mapping[str, tuple[float, ...]], innocent: list[str], context: tuple):
+    def __init__(
+        self, weights: Mapping[str, tuple[float, ...]], innocent: list[str], context: tuple
+    ):
         self._trie, self._context = FuzzyTrie(list(weights)), Context(*context)
         self._weights = np.array(list(weights.values())).reshape(len(weights), MAX_EDITS + 1)
         self._innocent = pa.array(innocent, pa.string())
@@ -250,5 +253,6 @@ class Scanner:
         cues = np.bitwise_or.reduceat(cues[uses], starts)
         for cue, pattern in ((_OPENS, _OPENS_QUOTE), (_CLOSES, _CLOSES_QUOTE)):
             cues += cue * np.asarray(pc.match_substring_regex(pieces, pattern))
-        rows = np.column_stack([np.append(-1, term[order])[best], np.append(0, edits[order])[best], cues])
-        return binary_array(rows.astype(np.int32), 12 * np.arange(len(rows) + 1))
+        term, edits = np.append(-1, term[order])[best], np.append(0, edits[order])[best]
+        rows = np.column_stack([term, edits, cues]).astype(np.int32)
+        return binary_array(rows, 3 * rows.itemsize * np.arange(len(rows) + 1))

@@ -1,7 +1,7 @@
 """A fixed BPE vocabulary as tasks use it.
 
-Token ids are stored as ``binary`` columns of little-endian unsigned 32-bit integers. Spark moves such
-a value with one copy, and a training job reads it with ``numpy.frombuffer``.
+Token ids are stored as ``binary`` columns of little-endian unsigned 32-bit integers. Spark moves
+such a value with one copy, and a training job reads it with ``numpy.frombuffer``.
 """
 
 import os
@@ -61,7 +61,8 @@ class Vocabulary:
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The ids of many texts. Where words are encoded apart, each distinct one is done once."""
         if self._memo is None:
-            return pa.array([self.encode(text).tobytes() for text in texts.to_pylist()], pa.binary())
+            one_by_one = (self.encode(text).tobytes() for text in texts.to_pylist())
+            return pa.array(one_by_one, pa.binary())
         encoded, words, text_bounds = self._memo.split(texts)
         data, word_bounds = raw_bytes(encoded.take(words))
         return binary_array(data, word_bounds[text_bounds])

@@ -58,9 +58,9 @@ def write_archives(
     """Write one record per row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id is
-    the response and the others revisit it. Every attempt of a task writes files under new names, and
-    a manifest that Spark commits lists those of the attempts that counted, so a lost executor leads
-    to no partial or repeated record.
+    the response and the others revisit it. Every attempt of a task writes files under new names,
+    and a manifest that Spark commits lists those of the attempts that counted, so a lost executor
+    leads to no partial or repeated record.
 
     Null html is empty. A null url becomes ``urn:page:<id>``, and unsafe characters in a url are
     percent-encoded. A page without an id is always a response. Repeated rows are all written, and
@@ -128,7 +128,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_revisited_payloads(records: DataFrame) -> DataFrame:
-    """The records with each revisit's ``payload`` taken from its response, where that is at hand."""
+    """The records with each revisit's ``payload`` taken from its response, if that is at hand."""
     is_revisit = F.col("refers_to_record").isNotNull() & F.col("payload").isNull()
     stored = records.where(~is_revisit)
     payloads = stored.groupBy(F.col("record_id").alias("refers_to_record")).agg(
@@ -155,7 +155,9 @@ def _write_file(path: str, first: bytes, more: Iterator[bytes], max_bytes: int)
     return n_records, n_bytes
 
 
-def _member(date: str, page_id: int | None, url: str, payload: bytes, original: dict | None) -> bytes:
+def _member(
+    date: str, page_id: int | None, url: str, payload: bytes, original: dict | None
+) -> bytes:
     digest = warc_records.labelled_digest(payload)
 
     def record_id(number: int | None, address: str) -> str:

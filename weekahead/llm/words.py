@@ -76,8 +76,8 @@ def shingle_keys(words: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray
 class WordMemo:
     """Splits texts at ASCII white space and remembers a costly function of each distinct piece.
 
-    ``compute`` maps strings to binary values. Pieces and values are appended to flat buffers and found
-    through a hash table. The memo starts afresh whenever it is full, which changes no result.
+    ``compute`` maps strings to binary values. Pieces and values are appended to flat buffers and
+    found through a hash table. The memo starts afresh whenever it is full, which changes no result.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = MEMO_BYTES):
@@ -85,7 +85,7 @@ class WordMemo:
         self._forget()
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The values of the distinct pieces, each piece's index into them, and the texts' bounds."""
+        """The distinct pieces' values, each piece's index into them, and the texts' bounds."""
         pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = pieces.flatten().dictionary_encode()
         bounds = bounds_of(pieces.value_lengths().to_numpy())
@@ -104,7 +104,8 @@ class WordMemo:
         rows, known, wanted = self._table[slots], self._words.view(), words.cast(pa.binary())
         probing = np.flatnonzero(rows >= 0)
         while len(probing):
-            probing = probing[np.asarray(pc.not_equal(known.take(rows[probing]), wanted.take(probing)))]
+            is_another = pc.not_equal(known.take(rows[probing]), wanted.take(probing))
+            probing = probing[np.asarray(is_another)]
             slots[probing] += 1
             probing = probing[slots[probing] < len(self._table)]
             rows[probing] = self._table[slots[probing]]
