@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences: quality, toxicity, near duplicates, packing.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. The two classifiers learn
-from the ``documents`` and ``labels`` of the corpus folder ``sf_dir``. All stages but the last return
-some of their input rows unchanged, with whatever columns they have, and no rows for an empty input.
-This module is part of ``weekahead.llm``.
+from the ``documents`` and ``labels`` of the corpus folder ``sf_dir``. All stages but the last
+return some of their input rows unchanged, with whatever columns they have, and no rows for an empty
+input. This module is part of ``weekahead.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
