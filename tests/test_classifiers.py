@@ -177,7 +177,8 @@ def test_every_boosted_tree_fits_the_gradient_that_all_earlier_ones_leave(spark,
     settings = Boosting(5, 0.5, max_depth=3, min_split=80, min_leaf=4)
     train = TrainingSet.of(in_spark(spark, rows), features)
     found = frame(settings.fit(train).score(train.rows), "symbol")["predicted"].to_numpy()
-    assert found == approx(boosted_by_hand(rows[features].to_numpy(), rows["label"].to_numpy(), settings))
+    values, labels = rows[features].to_numpy(), rows["label"].to_numpy()
+    assert found == approx(boosted_by_hand(values, labels, settings))
 
 
 def test_each_boosted_tree_draws_its_own_share_of_the_rows(spark):

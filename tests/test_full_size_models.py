@@ -1,7 +1,7 @@
 """The queries that train forests and boosted trees, with the models that they really use.
 
-Only the boosting search is ever made smaller: its 100 fits take many minutes at their real sizes, so
-the three queries that run it do so with ``-m slow``, and otherwise on a grid of tiny trees.
+Only the boosting search is ever made smaller: its 100 fits take many minutes at their real sizes,
+so the three queries that run it do so with ``-m slow``, and otherwise on a grid of tiny trees.
 """
 
 from datetime import date
@@ -103,7 +103,8 @@ def test_the_studys_choices_hold_up_out_of_time(spark, boosting_grid):
     report = frame(models.model_study(spark, DATA), "stage")
     chosen = report[report["chosen"] & report["metric"].str.endswith("auc")]
     assert chosen["stage"].nunique() == 4 and (chosen["value"] >= 0.6).all()
-    assert report["stage"].value_counts()[["logistic_tuning", "boosting_tuning"]].tolist() == [14, 20]
+    sizes = report["stage"].value_counts()
+    assert (sizes["logistic_tuning"], sizes["boosting_tuning"]) == (14, 20)
 
 
 def test_the_backtest_from_bars_scores_what_each_screen_leaves(spark):

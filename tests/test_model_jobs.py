@@ -1,4 +1,4 @@
-"""The linear model queries, and what the model jobs store. A quick classifier stands in for the vote."""
+"""The linear model queries, and what the model jobs store when given a quick classifier."""
 
 from datetime import date
 
@@ -177,7 +177,7 @@ def test_the_study_reports_every_stage(spark, tmp_path):
     assert len(csv_lines(tmp_path / backtest.PICKS)) > 16
     assert len(csv_lines(tmp_path / study.REPORT)) == 1 + rows.count()
     stored = TunedSettings.load(spark, str(tmp_path))
-    winners = {row.item: row.value for row in rows.where("chosen AND metric = 'mean_auc'").collect()}
+    winners = dict(rows.where("chosen AND metric = 'mean_auc'").select("item", "value").collect())
     assert winners == {
         f"c_value={stored.c_value}": stored.logistic_auc,
         f"n_trees={stored.n_trees} max_depth=1": stored.boosting_auc,

@@ -146,7 +146,7 @@ EXAMPLES = {
         "symbol bars_back trade_date",
         [
             (symbol, back, sep(day))
-            for symbol, days in {"A": (8, 7, 1), "B": (15, 8, 5, 1), INDEX: (15, 8, 7, 6, 5, 1)}.items()
+            for symbol, *days in [("A", 8, 7, 1), ("B", 15, 8, 5, 1), (INDEX, 15, 8, 7, 6, 5, 1)]
             for back, day in enumerate(days)
         ],
     ),
@@ -173,7 +173,12 @@ EXAMPLES = {
     ),
     "ingest_status_report": (
         "symbol status file_id n_rows",
-        [("A", "ok", 2, 2), ("B", "error", 4, 0), ("NEW", "empty", None, 0), (INDEX, "empty", 5, 0)],
+        [
+            ("A", "ok", 2, 2),
+            ("B", "error", 4, 0),
+            ("NEW", "empty", None, 0),
+            (INDEX, "empty", 5, 0),
+        ],
     ),
     "load_price_files": (
         "file_id line_no close_price",
@@ -257,7 +262,10 @@ EXAMPLES = {
     ),
     "publish_weekly_rankings": (
         "trade_date rank_no symbol",
-        [(sep(1), 1, "A"), (sep(1), 2, "B"), (sep(8), 1, "A"), (sep(8), 2, "B"), (sep(8), 3, "NEW")],
+        [
+            *[(sep(1), 1, "A"), (sep(1), 2, "B")],
+            *[(sep(8), 1, "A"), (sep(8), 2, "B"), (sep(8), 3, "NEW")],
+        ],
     ),
     "scoring_run_audit": (
         "scored_at n_symbols n_scored lead_over_mean weeks_late is_current",
@@ -311,7 +319,7 @@ def answer(spark, tmp_path):
 
 
 def about(rows: list[tuple]) -> list[tuple]:
-    return [tuple(approx(each) if isinstance(each, float) else each for each in row) for row in rows]
+    return [tuple(approx(x) if isinstance(x, float) else x for x in row) for row in rows]
 
 
 @pytest.mark.parametrize("query", EXAMPLES)
@@ -344,7 +352,7 @@ def test_a_zigzag_crosses_the_signal_line_at_every_turn(answer):
 
 def test_the_momentum_pick_is_the_greatest_ten_bar_gain(answer):
     bars = [
-        {"symbol": symbol, "trade_date": day, "open_price": 20.0, "close_price": 10.0 + step * number}
+        dict(symbol=symbol, trade_date=day, open_price=20.0, close_price=10.0 + step * number)
         for symbol, step in (("A", 1), ("B", 2), (INDEX, 3))
         for number, day in enumerate(weekdays("2023-09-01", 16))
     ]

@@ -54,7 +54,8 @@ def with_stratified_folds(rows: DataFrame, n_folds: int) -> DataFrame:
 def stratified_fold(rows: DataFrame, n_folds: int) -> Column:
     """The same fold number for rows with a 0/1 label, as an expression that moves no row.
 
-    Only the keys are ranked. A row's fold is how many of its label's later folds start at or before it.
+    Only the keys are ranked. A row's fold is how many of its label's later folds start at or before
+    it.
     """
     key = F.struct(*BAR_KEY)
     later = with_stratified_folds(rows.select("label", *BAR_KEY), n_folds).where("fold > 0")

@@ -15,6 +15,9 @@ from weekahead.ml.training import Classifier, Model, TrainingSet, feature_vector
 # Declaring both classes saves MLlib a pass, and gives two probabilities even if only one occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# Every task of a boosting pass carries the trees that were added since the last checkpoint.
+_TREES_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class TreeModel(Model):
@@ -100,5 +103,6 @@ class Boosting(_TreeClassifier):
             maxDepth=self.max_depth,
             minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
             subsamplingRate=self.subsample,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )

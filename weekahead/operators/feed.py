@@ -49,8 +49,9 @@ def current_bars(feed: DataFrame) -> DataFrame:
 def panel_changes(panel: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's bars that are newer than the clean panel's, with their ``merge_action``.
 
-    A stored bar without ``fetched_at`` is older than any delivery. A newer delivery of the same values
-    is ``unchanged``; it must still be stored, or one that was fetched in between could later win.
+    A stored bar without ``fetched_at`` is older than any delivery. A newer delivery of the same
+    values is ``unchanged``; it must still be stored, or one that was fetched in between could later
+    win.
     """
     values, delivery = F.struct(*BAR_VALUES), F.struct(*DELIVERY_ORDER)
     stored = panel.select(*BAR_KEY, values.alias("_values"), delivery.alias("_delivery"))
@@ -81,7 +82,9 @@ def adjusted_bars(panel: DataFrame, feed: DataFrame) -> DataFrame:
         .join(stored_until, "symbol")
         .where("trade_date > last_stored")
         .groupBy("symbol")
-        .agg(F.product(split).alias("split_factor"), F.product(split * payout).alias("price_factor"))
+        .agg(
+            F.product(split).alias("split_factor"), F.product(split * payout).alias("price_factor")
+        )
     )
     bars = clean_bars(panel).join(factors, "symbol", "left").fillna(1.0, factors.columns[1:])
     prices = {name: F.try_divide(name, "price_factor") for name in PRICES}

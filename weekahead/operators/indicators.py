@@ -137,7 +137,7 @@ def with_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
 
 
 def continue_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """Fill in the columns of :func:`with_macd`, which are null except perhaps on a symbol's first bar.
+    """Fill in the columns of :func:`with_macd`, which only a symbol's first bar may have already.
 
     If that bar has them, and a close, it stands in for the whole history up to it.
     """

@@ -1,8 +1,8 @@
 """Keeping the panel, its indicators and its labels current without rebuilding them.
 
-The merge and both refreshes share one stored panel in the output folder. A derived table carries the
-number of the panel version that it reflects, so after any interruption it knows what it has yet to
-catch up with.
+The merge and both refreshes share one stored panel in the output folder. A derived table carries
+the number of the panel version that it reflects, so after any interruption it knows what it has yet
+to catch up with.
 """
 
 from collections.abc import Callable, Iterable
@@ -144,8 +144,8 @@ def _catch_up(derived: KeyedTable, panel: KeyedTable, recipe: _Recipe, benchmark
     """Bring a derived table up to the panel's version, building it from the starting panel if new.
 
     The symbols to redo are those with a changed bar, and those with a row on a date for which the
-    benchmark's value has changed. The benchmark's own rows tell those dates, so the derived table is
-    searched only if there are any. Only rows that come out differently are written.
+    benchmark's value has changed. The benchmark's own rows tell those dates, so the derived table
+    is searched only if there are any. Only rows that come out differently are written.
     """
 
     def derive(bars: DataFrame) -> DataFrame:
@@ -158,7 +158,8 @@ def _catch_up(derived: KeyedTable, panel: KeyedTable, recipe: _Recipe, benchmark
     now = dict(derive(panel.read().where(is_benchmark)).select(*hurdles).collect())
     before = dict(derived.read().where(is_benchmark).select(*hurdles).collect())
     changed = panel.written_after(derived.version()).where("merge_action != 'unchanged'")
-    symbols = changed.select("symbol").union(small_table(panel.spark, [(benchmark,)], "symbol string"))
+    index = small_table(panel.spark, [(benchmark,)], "symbol string")
+    symbols = changed.select("symbol").union(index)
     if moved := [day for day, hurdle in now.items() if hurdle != before.get(day)]:
         symbols = symbols.union(derived.read().where(_on_days(moved)).select("symbol"))
     symbols = materialize(symbols.distinct())

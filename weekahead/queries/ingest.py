@@ -124,7 +124,7 @@ LEFT JOIN bars ON bars.symbol = merged.symbol AND bars.trade_date = merged.trade
 
 
 def adjust_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored panel rescaled for later splits and dividends, so that it need not be refetched."""
+    """The stored panel rescaled for later splits and dividends, which saves fetching it again."""
     panel, quotes = table_path(data_dir, "daily_bars"), table_path(data_dir, "bar_feed")
     return adjust_history(spark, panel, quotes, new_work_folder(spark, "adjusted"))
 
@@ -133,7 +133,8 @@ ADJUST_STORED_HISTORY_SQL = f"""
 WITH {sql.BARS},
 factors AS (
     SELECT stored.symbol, product(if(stock_splits > 0, stock_splits, 1)) AS split_factor,
-        split_factor * product(if(dividends > 0 AND close_price > 0, 1 + dividends / close_price, 1))
+        split_factor
+            * product(if(dividends > 0 AND close_price > 0, 1 + dividends / close_price, 1))
             AS price_factor
     FROM (SELECT symbol, max(trade_date) AS last_stored FROM bars GROUP BY symbol) stored
     LEFT JOIN ({sql.FEED_BARS}) fed ON fed.symbol = stored.symbol AND trade_date > last_stored

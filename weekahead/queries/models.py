@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekahead.defaults import BACKTEST_CUTOFF
 from weekahead.functions.dates import last_friday
@@ -156,7 +157,7 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def deploy_tuned_settings(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Tune, store the best settings, and rank the latest Friday with a vote that reads them back."""
+    """Tune, store the best settings, and rank the latest Friday with a vote that reads them."""
     weekly, folder = table_path(data_dir, "weekly_features"), new_work_folder(spark, "tuned")
     settings = tune_settings(spark, weekly, folder)
     ranking = score_week(spark, weekly, folder, run_date=run_date, settings_dir=folder)

@@ -25,6 +25,7 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-Xms2g -Xmn700m -XX:MetaspaceSize=400m",
     "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.shuffle.partitions": "8",

@@ -78,7 +78,8 @@ def read_csv(
 
     The header must be exactly the schema's or, ``by_name``, hold each of its columns once, in any
     order and among any others. One header is checked at once, and each file is held to it when that
-    file is read. A field that cannot be read as its type fails the job instead of turning into null.
+    file is read. A field that cannot be read as its type fails the job instead of turning into
+    null.
     """
     lines = spark.read.text(path)
     fields = {_header(field): field for field in _in_file_order(schema)}

@@ -39,8 +39,8 @@ class KeyedTable:
     Normally a later write replaces an earlier one. With ``newest_by``, the row that is greatest in
     those columns wins whenever it was written, so late data needs no look-up before it is stored.
 
-    With ``n_buckets``, every folder is partitioned by a hash of the first key, and a read ``within``
-    a few of its values opens only their buckets.
+    With ``n_buckets``, every folder is partitioned by a hash of the first key, and a read
+    ``within`` a few of its values opens only their buckets.
     """
 
     spark: SparkSession
@@ -135,7 +135,8 @@ class KeyedTable:
         if self.n_buckets:
             partitions = [self._bucket_column]
             rows = rows.withColumn(*partitions, self._bucket()).hint("rebalance", *partitions)
-        write_folder(rows.sortWithinPartitions(*partitions, *self.keys), folder, "parquet", partitions)
+        in_order = rows.sortWithinPartitions(*partitions, *self.keys)
+        write_folder(in_order, folder, partitions=partitions)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """A folder holds each key once, so there is nothing to reduce before the shuffle."""

@@ -61,7 +61,7 @@ def write_folder(
     spark = rows.sparkSession
     if not is_complete(spark, folder):
         names = (name for name in list_names(spark, folder) if not _SPARK_OUTPUT.match(name))
-        foreign = [name for name in names if not name.startswith(tuple(f"{p}=" for p in partitions))]
+        foreign = [name for name in names if name.rpartition("=")[0] not in partitions]
         if foreign:
             raise SetupError(f"{folder} is not replaced, because it holds {foreign[0]}.")
     writer = rows.write.options(**options, **{_MARKER_SETTING: True})

@@ -1,8 +1,8 @@
 """Keeping values that depend on a symbol's whole history current, without rereading that history.
 
-Every close is stored, but so are each symbol's newest bars together with the values derived for them.
-New bars and recent corrections are continued from that tail. Only a correction that reaches further
-back replays the symbol's history, and then only its bucket of the store is opened.
+Every close is stored, but so are each symbol's newest bars together with the values derived for
+them. New bars and recent corrections are continued from that tail. Only a correction that reaches
+further back replays the symbol's history, and then only its bucket of the store is opened.
 """
 
 from collections.abc import Callable
@@ -43,15 +43,13 @@ class SymbolTails:
     @property
     def closes(self) -> KeyedTable:
         """The newest delivery of every bar."""
-        path, schema = child(self.job_dir, "bars"), schema_of(*_CLOSES)
-        return KeyedTable(self.spark, path, schema, BAR_KEY, DELIVERY_ORDER, n_buckets=self.n_buckets)
+        return self._table("bars", schema_of(*_CLOSES), BAR_KEY, DELIVERY_ORDER)
 
     @property
     def tails(self) -> KeyedTable:
         """Each symbol's newest bars, numbered by ``bars_back``, with the derived columns."""
-        path = child(self.job_dir, "tails")
         schema = schema_of(*_CLOSES, bars_back=IntegerType(), **self.derived)
-        return KeyedTable(self.spark, path, schema, ["symbol", "bars_back"], n_buckets=self.n_buckets)
+        return self._table("tails", schema, ["symbol", "bars_back"])
 
     def advance(self, batch: DataFrame, number: int) -> DataFrame:
         """Store a batch of the feed, and return the new tails of the symbols that it has."""
@@ -72,6 +70,9 @@ class SymbolTails:
         self.tails.upsert(newest_bars(earlier.unionByName(fresh), TAIL_BARS), number)
         return self.tails.written_after(number - 1)
 
+    def _table(self, name: str, *layout) -> KeyedTable:
+        return KeyedTable(self.spark, child(self.job_dir, name), *layout, n_buckets=self.n_buckets)
+
     def _anchored_tails(self, touched: DataFrame, version: int) -> DataFrame:
         """The tails that have an ``anchor``: the date of their last close before the new bars."""
         tails = self.tails.read(touched.select("symbol"), version).join(touched, "symbol")
