@@ -34,7 +34,7 @@ from weekahead.sources.storage import materialize
 
 MAX_EXAMPLES = 20_000
 
-# The weights of a text's total, its worst passage, its density and a constant, before any learning.
+# The weights of a text's worst page, worst passage, density and a constant, before any learning.
 # One addressed insult, or two bare ones close together, make a short text toxic.
 DEFAULT_WEIGHTS = (1.5, 3.0, 4.0, -4.5)
 
@@ -59,11 +59,12 @@ class Context:
 
     A hit is quoted if quotation marks open before it and close after it, both within the window.
     Quoted or reported words are not the writer's own, so addressing someone in them adds nothing.
-    ``passage`` is the number of words over which hits add up to a text's worst stretch.
+    ``passage`` and ``page`` are the numbers of words over which hits add up.
     """
 
     window: int = 8
     passage: int = 100
+    page: int = 500
     quoted: float = 0.25
     reported: float = 0.5
     addressed: float = 2.0
@@ -193,16 +194,24 @@ class Scanner:
         self._memo = WordMemo(self._describe)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text: its total weight, that of its worst passage, its density, and 1."""
+        """For each text: the weight of its worst page and worst passage, its density, and 1.
+
+        The plain total is no evidence, since stray hits add up in any text that is long enough.
+        """
         hits, n_words = self.hits(texts)
-        totals, worst = np.bincount(hits.text, hits.weight, len(texts)), np.zeros(len(texts))
         places = (hits.text << 32) + hits.word_no
         passed = np.concatenate([[0], np.cumsum(hits.weight)])
-        ahead = passed[np.searchsorted(places, places + self._context.passage)] - passed[:-1]
-        np.maximum.at(worst, hits.text, ahead.round(6))
-        density = np.minimum(totals / np.maximum(n_words, 1), _MAX_DENSITY)
+
+        def worst(stretch: int) -> np.ndarray:
+            ahead = passed[np.searchsorted(places, places + stretch)] - passed[:-1]
+            most = np.zeros(len(texts))
+            np.maximum.at(most, hits.text, ahead.round(6))
+            return np.log1p(most)
+
+        density = np.bincount(hits.text, hits.weight, len(texts)) / np.maximum(n_words, 1)
+        page, passage = worst(self._context.page), worst(self._context.passage)
         return np.column_stack(
-            [np.log1p(totals), np.log1p(worst), np.sqrt(density), np.ones(len(texts))]
+            [page, passage, np.sqrt(np.minimum(density, _MAX_DENSITY)), np.ones(len(texts))]
         )
 
     def hits(self, texts: pa.Array) -> tuple[Hits, np.ndarray]:
