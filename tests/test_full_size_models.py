@@ -1,16 +1,17 @@
 """The queries that train forests and boosted trees, with the models that they really use.
 
 Only the boosting search is ever made smaller: its 100 fits take many minutes at their real sizes,
-so the three queries that run it do so with ``-m slow``, and otherwise on a grid of tiny trees.
+so they run that way with ``-m slow``, and otherwise on a grid of tiny trees. The deployed booster
+meets a planted table by default, and with ``-m slow`` the sample data too.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pytest import approx
 
-from tests.support import frame, pairwise_auc, sample_data
+from tests.support import frame, pairwise_auc, sample_data, save
 from weekahead.defaults import BACKTEST_CUTOFF, BENCHMARK
 from weekahead.ml.logistic import Logistic
 from weekahead.ml.presets import BASELINES, BOOSTING_GRID, LOGISTIC_GRID
@@ -18,7 +19,7 @@ from weekahead.ml.training import TrainingSet
 from weekahead.operators.cleaning import model_rows, scorable_rows
 from weekahead.plans.weekly_table import weekly_features
 from weekahead.queries import ingest, models, preparation
-from weekahead.schemas import BAR_KEY, CANDIDATE_FEATURES
+from weekahead.schemas import BAR_KEY, CANDIDATE_FEATURES, WEEKLY_FEATURES
 from weekahead.sources.tables import load
 
 DATA = sample_data("sf0.01")
@@ -32,7 +33,40 @@ def boosting_grid(request, monkeypatch):
         monkeypatch.setitem(BOOSTING_GRID, "max_depth", (1, 2))
 
 
-@pytest.mark.parametrize("query", [models.random_forest_scores, models.gradient_boosting_scores])
+@pytest.fixture(scope="module")
+def planted_data(tmp_path_factory) -> str:
+    """A made-up weekly table in which the symbols with a positive rate of change win."""
+    random, folder = np.random.default_rng(0), tmp_path_factory.mktemp("planted")
+    records = [
+        {
+            **{name: int(random.integers(1, 4)) for name in WEEKLY_FEATURES.names},
+            "symbol": f"S{number:02d}",
+            "trade_date": date(2023, 10, 6) - timedelta(weeks=back),
+            "roc_10": (number + back) % 2 - 0.5,
+            "label": (number + back) % 2,
+        }
+        for number in range(10)
+        for back in range(40)
+    ]
+    save(folder / "weekly_features.parquet", records, WEEKLY_FEATURES)
+    return str(folder)
+
+
+def test_the_deployed_booster_and_vote_find_a_planted_rule(spark, planted_data):
+    boosted = frame(models.gradient_boosting_scores(spark, planted_data), *BAR_KEY)
+    assert boosted["predicted"].between(0, 1, inclusive="neither").all()
+    assert len(boosted) == 160 and (boosted["predicted"].round() == boosted["label"]).all()
+    ranking = frame(models.score_latest_week(spark, planted_data), "rank_no")
+    assert ranking["label"].tolist() == ranking["predicted"].round().tolist() == [1] * 5 + [0] * 5
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.random_forest_scores,
+        pytest.param(models.gradient_boosting_scores, marks=pytest.mark.slow),
+    ],
+)
 def test_tree_ensembles_rank_later_weeks_well(spark, query):
     found = frame(query(spark, DATA), *BAR_KEY)
     assert found["predicted"].between(0, 1, inclusive="neither").all()
@@ -81,6 +115,7 @@ def test_most_settled_backtest_picks_won(spark):
     assert len(labels) >= 14 and labels.mean() > 0.5
 
 
+@pytest.mark.slow
 def test_the_live_ranking_covers_the_week_and_agrees_with_the_logistic_model(spark):
     ranking = frame(models.score_latest_week(spark, DATA), "rank_no")
     logistic = frame(models.walk_forward_backtest(spark, DATA).where(LAST_WEEK), "symbol")
