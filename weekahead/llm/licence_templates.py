@@ -12,6 +12,7 @@ NAMES = {
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
     "MPL-2.0": ("Mozilla Public License Version 2.0",),
     "EPL-2.0": ("Eclipse Public License v2.0",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
@@ -91,10 +92,14 @@ STANDARD_TEXTS = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
         "copy of the MPL was not distributed with this file, You can obtain one at",
     ),
+    ("GPL-1.0", _GNU.format("General", "1")),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
     ("GPL-2.0", _GNU.format("General", "2")),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", _GNU.format("General", "3")),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.0", _GNU.format("Library General", "2")),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("LGPL-2.1", _GNU.format("Lesser General", "2.1")),
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0", _GNU.format("Lesser General", "3")),
