@@ -22,10 +22,17 @@ def plan(spark, capsys):
     return explain
 
 
-def test_all_indicators_share_one_shuffle_by_symbol(plan):
+def exchanges(text):
+    """The keys of every shuffle in a plan."""
+    found = re.findall(r"\(\d+\) Exchange\n.*\nArguments: (.*)", text)
+    return sorted(" ".join(re.findall(r"(\w+)#\d+", arguments)) for arguments in found)
+
+
+def test_indicators_take_one_shuffle_to_drop_copies_and_share_one_by_symbol(plan):
+    both = ["symbol", "symbol trade_date"]
+    assert exchanges(plan("price_changes")) == both
     text = plan("daily_indicators")
-    by_symbol = re.findall(r"hashpartitioning\(symbol#\d+, \d+\)", text)
-    assert len(by_symbol) == 2, "one for the panel and one for the benchmark's own bars"
+    assert exchanges(text) == sorted(2 * both), "for the panel and for the benchmark's own bars"
     assert "EqualTo(symbol,^GSPC)" in text
     assert len(re.findall(r"\(\d+\) MapInArrow", text)) == 1
     assert "SortMergeJoin" not in text

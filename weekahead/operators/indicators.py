@@ -162,7 +162,11 @@ def _smooth(values: pd.Series, span: int) -> pd.Series:
 
 
 def with_indicators(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
-    """Add all 20 indicators, with one shuffle by symbol and one sort."""
+    """Add all 20 indicators, which share one shuffle by symbol and one sort.
+
+    Cleaning the bars takes another shuffle, by symbol and date. Gathering each symbol's bars into a
+    set would save it, but measures slower.
+    """
     windowed = price_change_columns() | average_columns() | volume_columns() | extreme_columns()
     own = bars.withColumns(windowed).withColumns(distance_columns())
     return with_macd(with_outperformance(own, benchmark))
