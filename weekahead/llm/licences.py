@@ -38,7 +38,12 @@ _CUES = (
     "released under",
     "distributed under",
     "creative commons",
+    "cc0",
 )
+
+# In standard notices, no line is further than this many from one with a cue.
+_CUE_REACH = 3
+
 _BLANK_LINE = r"\n[ \t\r#*/;%!-]*\n"
 _HOLDER = r"(?m)copyright\s*(\(c\)|©|\d{4}).{0,200}?(?=all rights|licen|released|permission|$)"
 _VERSION_DRESSING = r"\bv(?=\d)|(?<=\d)\.0\b"
@@ -94,6 +99,22 @@ def _cued(text: Column | str, separator: str) -> Column:
     return F.filter(F.split(text, separator), _has_cue)
 
 
+def _around_cues(text: str) -> Column:
+    """The lines near any cue of the text, with a blank line wherever others are left out."""
+    lines = F.split(text, r"\n")
+
+    def near(cued: Column) -> Column:
+        def line_or_blank(line: Column, number: Column) -> Column:
+            around = (F.get(cued, number + step) for step in range(-_CUE_REACH, _CUE_REACH + 1))
+            return F.when(F.greatest(*around), line).otherwise("")
+
+        return F.array_join(F.transform(lines, line_or_blank), "\n")
+
+    # Passing the flags through a lambda has them computed once, and not again for every line.
+    kept = F.transform(F.array(F.transform(lines, _has_cue)), near)[0]
+    return F.regexp_replace(kept, r"\n{3,}", "\n\n")
+
+
 def _with_notices(files: DataFrame) -> DataFrame:
     """Each file's ``notice``, and its ``place``: the repo and then the directories, or nothing."""
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
@@ -110,7 +131,7 @@ def _with_notices(files: DataFrame) -> DataFrame:
     )
     notice = (
         F.when(F.col("is_licence_file"), F.col("text"))
-        .when(_has_cue(F.col("text")), F.array_join(_cued("text", _BLANK_LINE), "\n\n"))
+        .when(_has_cue(F.col("text")), _around_cues("text"))
         .otherwise("")
     )
     noticed = placed.withColumn("notice", notice).drop("text")
