@@ -65,7 +65,7 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     rows = [(1, turn, "user", f"turn {turn}") for turn in range(25)]
-    parts, (whole,) = formatted(spark, rows, turns_per_part=10), formatted(spark, rows)
+    parts, (whole,) = (formatted(spark, rows, turns_per_part=size) for size in (10, None))
     assert len(parts) == 3 and "".join(part.formatted for part in parts) == whole.formatted
 
 
@@ -74,7 +74,9 @@ def test_an_ambiguous_template_fails_instead_of_corrupting_a_chat(spark):
         formatted(spark, [(1, 0, "user", "a;b")], ChatTemplate("[", ":", ";"))
 
 
-def test_formatting_stays_out_of_python_and_shuffles_once(spark, capsys):
-    format_conversations(small_table(spark, [(1, 0, "user", "hi")], COLUMNS)).explain()
+@pytest.mark.parametrize("turns_per_part", [10, None])
+def test_formatting_stays_out_of_python_and_shuffles_once(spark, capsys, turns_per_part):
+    turns = small_table(spark, [(1, 0, "user", "hi")], COLUMNS)
+    format_conversations(turns, turns_per_part=turns_per_part).explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Arrow" not in plan and plan.count("Exchange") == 1

@@ -78,14 +78,15 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = CHATML,
     loss_roles: tuple[str, ...] = ("assistant",),
-    turns_per_part: int = 10_000,
+    turns_per_part: int | None = 10_000,
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
     The result has ``conv_id``, ``part``, the ``formatted`` text, ``n_escaped`` turns, and
     ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of each text that a role
     in ``loss_roles`` spoke. So that no task gathers an endless conversation, part ``n`` holds the
-    turn numbers from ``n * turns_per_part``; the parts in order add up to the whole.
+    turn numbers from ``n * turns_per_part``; the parts in order add up to the whole. With None,
+    every conversation is a single part 0.
 
     Null roles and texts are empty. Turns without a number come last, in a null part, and equal
     numbers are ordered by role and text. Repeated rows are all kept, and rows without a ``conv_id``
@@ -93,9 +94,10 @@ def format_conversations(
     that a finished text does not parse back to its source.
     """
     keys = ["conv_id", "part"]
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     parts = turns.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        part.alias("part"),
         "turn",
         _turn(or_empty("role"), or_empty("text")).alias("source"),
     ).repartition(*keys)
