@@ -69,6 +69,13 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     assert len(parts) == 3 and "".join(part.formatted for part in parts) == whole.formatted
 
 
+def test_the_loss_mask_of_an_endless_conversation_is_read_back(spark):
+    texts = [f"\ufeff{turn} é😀 " + "and so on " * 10 for turn in range(40_000)]
+    rows = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]
+    (whole,) = formatted(spark, rows, turns_per_part=None)
+    assert whole.learned == texts
+
+
 def test_an_ambiguous_template_fails_instead_of_corrupting_a_chat(spark):
     with pytest.raises(Exception, match="Conversation 1 does not survive"):
         formatted(spark, [(1, 0, "user", "a;b")], ChatTemplate("[", ":", ";"))

@@ -5,6 +5,7 @@ structure is escaped, more strongly at each attempt, until the turn comes back i
 content is therefore left exactly as it was, and no text can forge a turn.
 """
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -135,11 +136,19 @@ def format_conversations(
 def loss_texts(
     formatted: Column | str, loss_spans: Column | str, template: ChatTemplate = CHATML
 ) -> Column:
-    """The array of unescaped texts that lie under a conversation's loss mask."""
-    return F.transform(
-        loss_spans,
-        lambda span: template.unescape(F.substring(formatted, span["start"] + 1, span["length"])),
-    )
+    """The array of unescaped texts that lie under a conversation's loss mask.
+
+    The conversation is spelled out once with four bytes per code point. A span is then found
+    without counting the characters before it, so the time is linear in the number of turns.
+    """
+
+    def text_at(wide: Column, span: Column) -> Column:
+        piece = F.substring(wide, 4 * span["start"] + 1, 4 * span["length"])
+        # The decoder swallows one leading byte order mark, which must not be the text's own.
+        return template.unescape(F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
+
+    once = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(once, lambda wide: F.transform(loss_spans, lambda at: text_at(wide, at)))[0]
 
 
 def _least_escaped(source: Column, template: ChatTemplate) -> Column:
