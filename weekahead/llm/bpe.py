@@ -32,6 +32,7 @@ def encode_documents(
 
     A text of up to ``leaf_chars`` is a tree of one leaf and is not shuffled. Null and empty texts
     have no tokens. Repeated rows and null ids each keep their row, and other columns are not read.
+    Repeats of a long row are counted before the shuffle, so a task joins the leaves of one text.
     """
     vocabulary = load_vocabulary(docs.sparkSession, tokenizer_path)
 
@@ -52,11 +53,10 @@ def encode_documents(
             yield keys.append_column("place", places).append_column("text", texts)
 
     def concatenate(leaves: pa.Table) -> pa.Table:
-        _, firsts, copies = np.unique(leaves["place"], return_index=True, return_counts=True)
-        in_order = leaves.take(firsts)
+        in_order = leaves.sort_by("place")
         ids = [np.frombuffer(each, ID_TYPE) for each in in_order["token_ids"].to_pylist()]
         whole = concatenate_leaves(vocabulary(), in_order["text"].to_pylist(), ids).tobytes()
-        return pa.table({"doc_id": leaves["doc_id"][: copies[0]], "token_ids": [whole] * copies[0]})
+        return leaves.select(["doc_id", "n_rows"])[:1].append_column("token_ids", [[whole]])
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     is_long = F.length("text") > leaf_chars
@@ -64,10 +64,15 @@ def encode_documents(
         texts.where(is_long)
         .withColumn("version", F.xxhash64("text"))
         .mapInArrow(halve, "doc_id long, version long, place long, text string")
-        .repartition("doc_id", "version", "place")
+        .groupBy("doc_id", "version", "place", "text")
+        .agg(F.count("*").alias("n_rows"))
     )
     trees = encode_leaves(leaves, *leaves.columns).groupBy("doc_id", "version")
-    joined = trees.applyInArrow(concatenate, "doc_id long, token_ids binary")
+    joined = (
+        trees.applyInArrow(concatenate, "doc_id long, n_rows long, token_ids binary")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+        .select("doc_id", "token_ids")
+    )
     return encode_leaves(texts.where(~is_long), "doc_id").union(joined)
 
 
