@@ -18,12 +18,15 @@ HAND_MADE = ToxicityModel(Lexicon.of(["idiot", "loser", "worthless"], innocent=[
 
 
 def edit_distance(one, other):
-    row = list(range(len(other) + 1))
-    for letter in one:
-        above, row = row, [row[0] + 1]
+    rows = [list(range(len(other) + 1))]
+    for at, letter in enumerate(one):
+        above, row = rows[-1], [at + 1]
         for place, theirs in enumerate(other):
             row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != theirs)))
-    return row[-1]
+            if at and place and (one[at - 1], letter) == (theirs, other[place - 1]):
+                row[-1] = min(row[-1], rows[-2][place - 1] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @settings(deadline=None)
@@ -43,6 +46,11 @@ def test_the_automata_find_exactly_the_terms_within_their_edits(terms, given_wor
     ]
 
 
+def test_swapped_neighbours_are_one_edit():
+    found = FuzzyTrie(["idiot", "worthless"]).matches(pa.array(["idoit", "wrothlses", "dioit"]))
+    assert sorted(zip(*found)) == [(0, 0, 1), (1, 1, 2)]
+
+
 def test_an_overlong_term_is_refused():
     with pytest.raises(ValueError, match="from 1 to 28"):
         FuzzyTrie(["a" * 29])

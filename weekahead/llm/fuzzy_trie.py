@@ -3,7 +3,7 @@
 Each word has a Levenshtein automaton, kept as one bit mask per number of edits: bit ``i`` says that
 the word's first ``i`` letters can be turned into what has been read. The automaton reads the paths
 of the lexicon's trie, and a branch is left as soon as no state is alive. All words of a batch
-descend together.
+descend together. An edit inserts, drops or replaces a letter, or swaps two neighbours.
 
 See Wu and Manber, "Fast Text Searching Allowing Errors" (1992), and Schulz and Mihov, "Fast String
 Correction with Levenshtein Automata" (2002).
@@ -82,15 +82,17 @@ class FuzzyTrie:
         word = np.flatnonzero(accepting & self._lengths_below[0])
         node = np.zeros(len(word), np.int64)
         states = [np.full(len(word), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
+        half_swapped = [np.zeros(len(word), np.uint32)] * MAX_EDITS
         while len(word):
             parent, place = expand(self._n_children[node])
             word, node = word[parent], self._first_child[node][parent] + place
             matching = masks[word * len(self._alphabet) + self._letter[node]]
             before = [state[parent] for state in states]
             states = [(before[0] << 1) & matching]
-            for same, fewer in zip(before[1:], before):
-                edited = fewer | ((fewer | states[-1]) << 1)
+            for same, fewer, begun in zip(before[1:], before, half_swapped):
+                edited = fewer | ((fewer | states[-1]) << 1) | (begun[parent] & (matching << 1))
                 states.append(((same << 1) & matching) | edited)
+            half_swapped = [(fewer << 2) & matching for fewer in before[:-1]]
 
             goal = accepting[word]
             alive = np.choose(self._edits_below[node], states) & (goal | (goal - 1))
