@@ -98,6 +98,7 @@ class FuzzyTrie:
             alive = np.choose(self._edits_below[node], states) & (goal | (goal - 1))
             going = np.flatnonzero((alive != 0) & (goal & self._lengths_below[node] != 0))
             word, node, states = word[going], node[going], [state[going] for state in states]
+            half_swapped = [begun[going] for begun in half_swapped]
 
             ends = np.flatnonzero(self._term[node] >= 0)
             term = self._term[node[ends]]
