@@ -1,5 +1,7 @@
 """Fuzzy matching, context and learning. All insults and misspellings are made up for the tests."""
 
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,7 +12,7 @@ from tests.llm.corpus import documents, prose, scores, with_clashes, words
 from tests.support import frame, pairwise_auc, sample_data
 from weekahead.llm import queries
 from weekahead.llm.fuzzy_trie import FuzzyTrie, allowed_edits
-from weekahead.llm.lexicon import Lexicon
+from weekahead.llm.lexicon import COMMON_INSULTS, Lexicon, learn_lexicon
 from weekahead.llm.toxicity import ToxicityModel, fit_toxicity_model
 from weekahead.sources.tables import small_table
 
@@ -46,6 +48,16 @@ def test_the_automata_find_exactly_the_terms_within_their_edits(terms, given_wor
     ]
 
 
+def test_every_word_of_a_small_alphabet_gets_its_true_distance():
+    terms = ["abca", "acbb", "cabac", "abcabcab", "ccabbaca"]
+    every = ["".join(letters) for size in range(9) for letters in product("abc", repeat=size)]
+    assert sorted(zip(*FuzzyTrie(terms).matches(pa.array(every)))) == [
+        (word_no, term_no, distance)
+        for (word_no, word), (term_no, term) in product(enumerate(every), enumerate(terms))
+        if (distance := edit_distance(word, term)) <= allowed_edits(term)
+    ]
+
+
 def test_swapped_neighbours_are_one_edit():
     found = FuzzyTrie(["idiot", "worthless"]).matches(pa.array(["idoit", "wrothlses", "dioit"]))
     assert sorted(zip(*found)) == [(0, 0, 1), (1, 1, 2)]
@@ -92,6 +104,22 @@ def test_a_lexicon_is_learned_from_odd_rows_without_the_words_of_near_copies(spa
     assert max(scores(spark, model, [prose(902), " ".join(copied), None, ""])) < 0.1
 
 
+def test_examples_show_which_spellings_near_a_known_term_are_innocent(spark):
+    rows = [(f"{prose(n)} lower laser", 0) for n in range(20)]
+    rows += [(f"{prose(n)} l0ser", 1) for n in range(20, 22)]
+    known = Lexicon.of(["loser", "cretin"])
+    lexicon = learn_lexicon(small_table(spark, rows, "text string, toxic long"), known)
+    assert lexicon.innocent == {"lower", "laser"}
+    assert lexicon.weights["cretin"] == approx(known.weights["cretin"])
+    assert lexicon.weights["loser"][:2] == approx((1, (2 + 2 * 0.85) / 4))
+
+
+def test_common_insults_are_caught_without_any_label(spark):
+    texts = ["You stuipd idoit!", "You may lower your laser closer to the pitch, or lose the sum."]
+    abuse, harmless = scores(spark, ToxicityModel(COMMON_INSULTS), texts)
+    assert abuse > 0.9 and harmless < 0.1
+
+
 def test_without_examples_the_known_lexicon_is_used_as_it_is(spark):
     labels = small_table(spark, [], "doc_id long, toxic int")
     assert fit_toxicity_model(documents(spark, []), labels, HAND_MADE.lexicon) == HAND_MADE

@@ -52,12 +52,28 @@ class Lexicon:
         return type(self)({**self.weights, **other.weights}, innocent)
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
+# Everyday English insults, and harmless words that are spelled almost like them. They give a
+# start where there are too few labels to learn from.
+COMMON_INSULTS = Lexicon.of(
+    """asshole bastard bitch cretin dickhead douchebag dumbass halfwit idiot imbecile jackass loser
+    moron motherfucker scum scumbag shithead stupid""".split(),
+    innocent="""batch birch boron botch bustard butch closer cretan ditch hitch idiom immobile itch
+    laser loner looser lose loses lover lower maroon mormon morn pitch poser scam scrum scud slum
+    sum swum witch""".split(),
+)
+
+
+def learn_lexicon(
+    examples: DataFrame, known: Lexicon = Lexicon({}), max_terms: int = MAX_TERMS
+) -> Lexicon:
     """The words that mark the toxic ones among rows of ``text`` and a 0/1 ``toxic``.
 
     A word is judged together with its near spellings, so that a family of rare variants is found
     although none of them is significant alone. Each distance from a term gets the weight that the
     words at that distance have earned. ``max_terms`` bounds the model, in favour of frequent terms.
+
+    The ``known`` terms all stay, with their own weight when spelled right. The examples weigh only
+    their near spellings, and show which of those are innocent words.
     """
     pieces = F.array_distinct(F.split(F.lower("text"), WORD_SEPARATOR))
     words = examples.select("toxic", F.explode(pieces).alias("piece")).select(
@@ -72,12 +88,14 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
         F.try_divide(F.sum("n_toxic"), F.sum("n_texts")), F.count_if(F.col("n_texts") > 1)
     ).first()
     if not n_tested or not 0 < base_rate < 1:
-        return Lexicon({})
+        return known
 
     support = max(2, _MIN_SUPPORT * examples.where("toxic = 1").count())
     precision = F.col("n_toxic") / F.col("n_texts")
     suspects = vocabulary.where((F.col("n_toxic") >= support) & (precision >= _TERM_PRECISION))
-    terms = [row.word for row in suspects.orderBy(F.desc("n_toxic"), "word").take(max_terms)]
+    frequent = suspects.orderBy(F.desc("n_toxic"), "word").take(max_terms)
+    new_terms = sorted({row.word for row in frequent} - known.weights.keys())
+    terms = [*known.weights, *new_terms]
     is_innocent = (F.col("n_texts") - F.col("n_toxic") >= _INNOCENT_TEXTS) & (
         precision < _INNOCENT_PRECISION
     )
@@ -86,13 +104,16 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     counts = defaultdict(lambda: np.zeros((2, MAX_EDITS + 1)))
     for term, edits, n_toxic, n_texts in shells.collect():
         counts[terms[term]][:, edits] = n_toxic, n_texts
-    weights = {term: term_weights(*counts[term], base_rate, n_tested) for term in sorted(counts)}
-    accepted = [number for number, term in enumerate(terms) if any(weights[term])]
+    tested = {term: term_weights(*counts[term], base_rate, n_tested) for term in new_terms}
+    learned = {term: weights for term, weights in tested.items() if any(weights)}
+    adapted = {
+        term: (given[0], *_earned_weights(*counts[term], np.array(given))[1:])
+        for term, given in known.weights.items()
+    }
+    accepted = [number for number, term in enumerate(terms) if term in learned or term in adapted]
     lookalikes = spellings.where(is_innocent & F.col("term").isin(accepted)).select("word")
-    return Lexicon(
-        {term: found for term, found in weights.items() if any(found)},
-        frozenset(row.word for row in lookalikes.distinct().collect()),
-    )
+    innocent = frozenset(row.word for row in lookalikes.distinct().collect())
+    return Lexicon(learned, innocent) | Lexicon(adapted, known.innocent)
 
 
 def term_weights(
@@ -112,6 +133,13 @@ def term_weights(
     if surprise.max() <= math.log(n_tested):
         return (0.0,) * len(uses)
     expected = share[surprise.argmax()] * _TRUST_PER_EDIT ** np.arange(len(uses))
+    return _earned_weights(n_toxic, n_texts, expected)
+
+
+def _earned_weights(
+    n_toxic: np.ndarray, n_texts: np.ndarray, expected: np.ndarray
+) -> tuple[float, ...]:
+    """The share of toxic uses at each distance, close to ``expected`` while uses are few."""
     precision = (n_toxic + _PRIOR_TEXTS * expected) / (n_texts + _PRIOR_TEXTS)
     return tuple(np.where(precision < _INNOCENT_PRECISION, 0, precision).round(6).tolist())
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weekahead.llm.batches import use_small_batches
 from weekahead.llm.bpe import encode_documents, with_decoded_text
 from weekahead.llm.embedding_duplicates import embedding_components
+from weekahead.llm.lexicon import COMMON_INSULTS
 from weekahead.llm.packing import pack, token_pieces
 from weekahead.llm.quality import fit_quality_model
 from weekahead.llm.text_duplicates import near_duplicate_classes
@@ -83,7 +84,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic is each document, when a third of the labels is held out?"""
     docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     labels = corpus_table(spark, data_dir, "labels").where(~held_out)
-    return _decisions(docs, held_out, fit_toxicity_model(docs, labels).score("text"))
+    model = fit_toxicity_model(docs, labels, COMMON_INSULTS)
+    return _decisions(docs, held_out, model.score("text"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

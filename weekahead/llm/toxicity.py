@@ -150,7 +150,7 @@ def fit_toxicity_model(
         labelled.groupBy("doc_id", "toxic").agg(F.max(or_empty("text")).alias("text"))
     )
     examples = _one_per_family(examples)
-    model = ToxicityModel(learn_lexicon(examples) | known, context)
+    model = ToxicityModel(learn_lexicon(examples, known), context)
 
     seen = examples.select("doc_id", "toxic", model.evidence("text").alias("evidence")).toArrow()
     seen = seen.sort_by("doc_id")
