@@ -8,6 +8,7 @@ input. This module is part of ``weekahead.llm``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekahead.llm.lexicon import COMMON_INSULTS
 from weekahead.llm.packing import pack, token_pieces
 from weekahead.llm.quality import fit_quality_model
 from weekahead.llm.queries import DECISION_SCORE, END_OF_DOCUMENT, corpus_table
@@ -32,7 +33,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Only the text decides, so repeated rows stay or go together.
     """
     labels = corpus_table(spark, sf_dir, "labels")
-    model = fit_toxicity_model(corpus_table(spark, sf_dir, "documents"), labels)
+    model = fit_toxicity_model(corpus_table(spark, sf_dir, "documents"), labels, COMMON_INSULTS)
     return docs.where(model.score("text") < DECISION_SCORE)
 
 
