@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, tokenizer_file, with_clashes
@@ -82,6 +83,26 @@ def test_a_mass_of_repeated_rows_is_packed_in_bounded_pools(spark):
     assert pack(token_pieces(documents(spark, []), 2), 0).collect() == []
 
 
+@pytest.mark.parametrize("doc_id", [1, None])
+def test_repeats_from_many_tasks_are_dealt_to_many_pools(spark, doc_id):
+    docs = spark.range(400, numPartitions=8).select(
+        F.lit(doc_id).cast("long").alias("doc_id"), F.lit("one two three").alias("text")
+    )
+    pieces = token_pieces(with_clashes(docs, "salt _key _size"), 2)
+    # With this many pools, no two tasks' rows meet in one.
+    placed = frame(pack(pieces, 10**9), "sequence_id", "offset")
+    assert placed["offset"].tolist() == list(range(0, 200, 4)) * 8
+    assert "salt" not in placed.columns
+
+
+def test_distinct_documents_are_packed_alike_however_they_are_partitioned(spark):
+    docs = documents(spark, [(n, prose(n, n % 50)) for n in range(300)])
+    one, several = (
+        pack(token_pieces(docs.repartition(n), 2), 300, pool_examples=40) for n in (1, 4)
+    )
+    assert_same_rows(one, several)
+
+
 def test_the_sample_documents_are_packed_whole_with_little_padding(spark):
     folder = sample_data("sf0.001")
     placed = frame(queries.packed_documents(spark, folder), "doc_id", "start")

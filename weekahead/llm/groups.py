@@ -1,4 +1,4 @@
-"""Group aggregates on every row, for groups of any size."""
+"""Working with groups of any size, without gathering a large one in a task."""
 
 from collections.abc import Sequence
 
@@ -21,13 +21,7 @@ def over_groups(
     dealt over all tasks by the column ``spread_by``. Only the others pass through the window.
     Keys must not be null, and ``rows`` is read twice.
     """
-    hot_groups = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), F.struct(*_named(aggregates)).alias("_hot"))
-        .where(F.col("_size") > HOT_GROUP_ROWS)
-        .orderBy(F.desc("_size"), *keys)
-        .limit(MAX_HOT_GROUPS)
-    )
+    hot_groups = _hot_groups(rows, keys, F.struct(*_named(aggregates)).alias("_hot"))
     marked = rows.join(F.broadcast(hot_groups), list(keys), "left")
     salt = F.when(F.col("_size").isNotNull(), F.xxhash64(spread_by))
     group = Window.partitionBy(*keys, salt)
@@ -38,5 +32,28 @@ def over_groups(
     return marked.select(*rows.columns, *_named(values))
 
 
+def with_salt(rows: DataFrame, key: str) -> DataFrame:
+    """Add a ``salt`` that splits each frequent value of ``key``, null included, and is else null.
+
+    No hash of their content can part rows that are exact repeats, so the salt is the number of the
+    partition in which a row arrives. A retried task gives it again, and no share of a group is
+    larger than what one task has read.
+    """
+    hot_keys = _hot_groups(rows.select(F.col(key).alias("_key")), ["_key"])
+    marked = rows.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_key")), "left")
+    salt = F.when(F.col("_size").isNotNull(), F.spark_partition_id())
+    return marked.select(*rows.columns, salt.alias("salt"))
+
+
+def _hot_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_size"), *aggregates)
+        .where(F.col("_size") > HOT_GROUP_ROWS)
+        .orderBy(F.desc("_size"), *keys)
+        .limit(MAX_HOT_GROUPS)
+    )
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from weekahead.llm.batches import or_empty, sliced
+from weekahead.llm.groups import with_salt
 from weekahead.llm.vocabulary import ENCODING_SLICE_BYTES, ID_TYPE, load_vocabulary
 
 # Pieces are packed in pools of about this many examples. Only a pool's last sequences are short.
@@ -33,6 +34,7 @@ _PIECES = pa.schema(
         "loss_tokens": pa.int64(),
         "doc_tokens": pa.int64(),
         "token_ids": pa.binary(),
+        "salt": pa.int32(),
     }
 )
 
@@ -62,24 +64,27 @@ def token_pieces(
     For instruction data, ``prompt`` names a column that is encoded in front of the text and bears
     no loss. A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``token_ids``, and the
     number of ``loss_tokens`` at its end. Null counts as empty, so such a text is the end id alone.
-    Repeated rows and null ids each give their pieces, and other columns are not read.
+    Repeated rows and null ids each give their pieces; where there are very many, a ``salt`` lets
+    ``pack`` spread them. Other columns are not read.
     """
     vocabulary = load_vocabulary(docs.sparkSession, tokenizer_path)
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
-    def pieces_of(doc_id: int | None, asked: bytes, answered: bytes) -> Iterator[tuple]:
+    def pieces_of(
+        doc_id: int | None, salt: int | None, asked: bytes, answered: bytes
+    ) -> Iterator[tuple]:
         ids, start = b"".join([asked, answered, end]), 0
         while start < (total := len(ids) // width):
             free = max(len(asked) // width - start, 0)
             length = min(total - start, limits.tokens, free + limits.loss_tokens)
             content = ids[start * width : (start + length) * width]
-            yield doc_id, start, length, max(length - free, 0), total, content
+            yield doc_id, start, length, max(length - free, 0), total, content, salt
             start += length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", ENCODING_SLICE_BYTES):
             ids = (vocabulary().encode_all(batch[name]).to_pylist() for name in ("prompt", "text"))
-            examples = zip(batch["doc_id"].to_pylist(), *ids)
+            examples = zip(batch["doc_id"].to_pylist(), batch["salt"].to_pylist(), *ids)
             pieces = [piece for example in examples for piece in pieces_of(*example)]
             yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
@@ -88,7 +93,7 @@ def token_pieces(
         or_empty(prompt or F.lit("")).alias("prompt"),
         or_empty("text").alias("text"),
     )
-    return examples.mapInArrow(cut, from_arrow_schema(_PIECES))
+    return with_salt(examples, "doc_id").mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def pack(
@@ -99,19 +104,20 @@ def pack(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and ``offset``, and its sequence's size and ``padding``.
 
-    Pieces are dealt at random into pools, whose number follows from ``n_examples`` so that nothing
-    is encoded twice just to be counted. An overfull pool is split. A sequence is padded to the
-    token limit unless its ``sequence_tokens`` are a power of two. Sequence ids are unique but have
-    gaps.
+    The rows of ``token_pieces`` are dealt at random into pools, whose number follows from
+    ``n_examples`` so that nothing is encoded twice just to be counted. An overfull pool is split. A
+    sequence is padded to the token limit unless its ``sequence_tokens`` are a power of two.
+    Sequence ids are unique but have gaps.
 
-    The result does not depend on the order of the input: of equally good pieces, that with the
-    smallest hash goes first. Other columns are carried along, except those named like the new ones.
-    A piece that breaks a limit by itself is an error.
+    The result does not depend on the order of the pieces: of equally good ones, that with the
+    smallest hash goes first. Other columns are carried along, except ``salt`` and those named like
+    the new ones. A piece that breaks a limit by itself is an error.
     """
     n_pools, most = max(math.ceil(n_examples / pool_examples), 1), 2 * pool_examples
     rows = pieces.drop(*_PLACEMENT, "padding")
     dealt = rows.select(
-        F.struct("*").alias("piece"), F.xxhash64("doc_id", "start", "length").alias("lot")
+        F.struct("*").dropFields("salt").alias("piece"),
+        F.xxhash64("doc_id", "start", "length", "salt").alias("lot"),
     ).withColumn("pool", F.pmod("lot", F.lit(n_pools)))
     rank = F.row_number().over(Window.partitionBy("pool").orderBy("lot", "piece")) - 1
     ranked = dealt.select("piece", "pool", rank.alias("rank"))
