@@ -10,6 +10,7 @@ import shutil
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_same_rows, sample_data
@@ -60,6 +61,19 @@ def test_no_pages_give_no_records(spark, tmp_path):
     assert read_archives(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("page_id", [1, None])
+def test_a_mass_of_repeated_rows_is_written_by_several_tasks(spark, as_if_large, tmp_path, page_id):
+    pages = spark.range(400, numPartitions=8).select(
+        F.lit(page_id).cast("long").alias("page_id"),
+        F.lit("https://example.org/").alias("url"),
+        F.lit(prose(1, 300)).alias("html"),
+    )
+    write_archives(pages, str(tmp_path))
+    records = read_archives(spark, str(tmp_path)).collect()
+    assert [(row.page_id, row.record_type) for row in records] == [(page_id, "response")] * 400
+    assert len({row.path for row in records}) > 1
+
+
 def test_archives_of_other_tools_are_read_without_a_manifest(spark, tmp_path):
     digest = base64.b32encode(hashlib.sha256(b"hello").digest()).decode().rstrip("=")
     record = (

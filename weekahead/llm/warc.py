@@ -73,8 +73,10 @@ def write_archives(
         F.coalesce("url", F.format_string("urn:page:%s", "page_id")).alias("url"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
+        # The input partition splits rows that repeat one id, and is the same for a retried task.
+        F.xxhash64("page_id", F.spark_partition_id()).alias("lot"),
     )
-    grouped = over_groups(rows, ["content"], "page_id", latest=F.max(F.struct("page_id", "url")))
+    grouped = over_groups(rows, ["content"], "lot", latest=F.max(F.struct("page_id", "url")))
     is_large = F.length("payload") >= min_revisit_bytes
     original = F.when(is_large & (F.col("page_id") < F.col("latest.page_id")), F.col("latest"))
 
