@@ -301,3 +301,20 @@ def test_the_random_search_draws_different_settings_and_refits_the_best(spark, s
     assert table["is_best"].tolist() == [False, False, True]
     assert table["mean_auc"].tolist() == approx([areas.mean() for areas in table["fold_aucs"]])
     assert held_out_auc(spark, search.model, slope) == approx(search.best.mean_auc, abs=0.05)
+
+
+def test_overlapping_fits_get_all_rows_in_few_bounded_partitions(spark, monkeypatch):
+    cores, seen, fit = spark.sparkContext.defaultParallelism, [], Boosting.fit
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 100)
+    train = TrainingSet.of(in_spark(spark, planted(slope)), FEATURES)
+
+    def watched_fit(self, rows):
+        seen.append((rows.rows.rdd.getNumPartitions(), rows.rows.count()))
+        return fit(self, rows)
+
+    monkeypatch.setattr(Boosting, "fit", watched_fit)
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 300)
+    monkeypatch.setattr(training, "MAX_CONCURRENT_FITS", cores)
+    search_boosting(train, {"n_trees": (1,)}, n_draws=1, n_folds=2)
+    partitions, sizes = zip(*seen)
+    assert partitions == (3, 3, 9) and sizes[0] + sizes[1] == sizes[2] == 900
