@@ -1,5 +1,7 @@
 """Classifiers on planted signals, and linear fits against their optimality conditions and MLlib."""
 
+import weakref
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -318,3 +320,18 @@ def test_overlapping_fits_get_all_rows_in_few_bounded_partitions(spark, monkeypa
     search_boosting(train, {"n_trees": (1,)}, n_draws=1, n_folds=2)
     partitions, sizes = zip(*seen)
     assert partitions == (3, 3, 9) and sizes[0] + sizes[1] == sizes[2] == 900
+
+
+def test_no_folds_model_outlives_its_measurement(spark, monkeypatch):
+    models, n_alive, fit = [], [], Boosting.fit
+
+    def watched_fit(self, rows):
+        n_alive.append(sum(model() is not None for model in models))
+        models.append(weakref.ref(fitted := fit(self, rows)))
+        return fitted
+
+    monkeypatch.setattr(Boosting, "fit", watched_fit)
+    monkeypatch.setattr(training, "MAX_CONCURRENT_FITS", 1)
+    train = TrainingSet.of(in_spark(spark, planted(slope)), FEATURES)
+    search_boosting(train, {"n_trees": (1,)}, n_draws=1, n_folds=2)
+    assert n_alive == [0, 0, 0]
