@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import (
     assert_same_rows,
+    bars_of,
     by_date,
     csv_lines,
     file_times,
@@ -20,6 +21,7 @@ from weekahead import cli
 from weekahead.defaults import BENCHMARK
 from weekahead.errors import MissingDataError
 from weekahead.operators.indicators import with_indicators
+from weekahead.operators.rows import changed_derived_rows, changed_rows
 from weekahead.plans import downloads, refresh
 from weekahead.plans.panel import MISSING_REPORT, build_panel
 from weekahead.plans.publish import PUBLISHED, publish_rankings
@@ -144,6 +146,15 @@ def test_a_refresh_writes_only_the_rows_that_a_correction_reaches(spark, tmp_pat
     assert rows_written_for(index_bar) == {(symbol, days[9]) for symbol in ("A", "B", BENCHMARK)}
 
 
+def test_digests_find_the_same_changes_as_comparing_whole_rows(spark):
+    stored = bars_of(spark, open_price=[1.0, None, 3.0], close_price=[None, 2.0, 3.0])
+    stored = stored.union(bars_of(spark, "GONE", close_price=[1.0]))
+    bars = bars_of(spark, open_price=[1.0, 2.0, 3.0, None], close_price=[None, None, 3.5, None])
+    found = changed_derived_rows(bars, lambda rows: rows, stored)
+    assert by_date(found)["is_new"] == [False, False, True]
+    assert_same_rows(found, changed_rows(bars, stored, ["symbol", "trade_date"]))
+
+
 def test_feeds_merged_in_either_order_give_the_tables_of_one_merge(spark, awkward_data, tmp_path):
     deliveries = pq.read_table(table_path(awkward_data, "bar_feed")).sort_by("fetched_at")
     halves = [str(tmp_path / f"{name}.parquet") for name in ("earlier", "later")]

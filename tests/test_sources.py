@@ -8,11 +8,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import bars_of, by_date, csv_lines, session_settings, table_of
+from tests.support import assert_same_rows, bars_of, by_date, csv_lines, session_settings, table_of
 from weekahead.errors import HeaderMismatchError, MissingColumnError, SetupError
 from weekahead.operators.membership import wanted_symbols
 from weekahead.plans.weekly_table import build_weekly
 from weekahead.schemas import BACKTEST_PICKS, DAILY_BARS, WEEKLY_FEATURES
+from weekahead.sources import keyed_table
 from weekahead.sources.csv_files import read_csv, write_csv
 from weekahead.sources.keyed_table import KeyedTable
 from weekahead.sources.storage import new_work_folder, shared_folder
@@ -135,6 +136,32 @@ def test_a_replayed_write_changes_nothing(make_table, pairs):
     assert content(table, version=0) == [("a", 1), ("b", 1)]
 
 
+@pytest.mark.parametrize("newest_by", [(), ("value",)])
+def test_after_large_changes_only_rewritten_rows_are_shuffled(
+    spark, tmp_path, monkeypatch, newest_by
+):
+    def rows(days, value):
+        records = [(key, day, value) for key in ("a", None) for day in days]
+        return small_table(spark, records, "key string, day int, value int")
+
+    table = KeyedTable(spark, str(tmp_path), rows([], 0).schema, ["key", "day"], newest_by)
+    table.upsert(rows([None, *range(100)], 2))
+    table.upsert(rows([None, 5, *range(99, 200)], 1))
+    table.upsert(rows(range(199, 300), 3))
+    expected, shuffled, winners = table.read().toArrow(), [], KeyedTable._winners
+
+    def counted_winners(self, contested):
+        shuffled.append(contested.count())
+        return winners(self, contested)
+
+    monkeypatch.setattr(KeyedTable, "_winners", counted_winners)
+    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
+    assert_same_rows(table.read(), expected)
+    assert (len(expected), shuffled) == (602, [16])
+    monkeypatch.setattr(keyed_table, "BITMAP_WORDS", 1)
+    assert_same_rows(table.read(), expected)
+
+
 def test_an_unfinished_write_is_invisible_and_is_redone(make_table, pairs, tmp_path):
     table = make_table()
     table.upsert(pairs(a=1))

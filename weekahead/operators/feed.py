@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weekahead.defaults import HISTORY_START
 from weekahead.functions.dates import trading_day, utc_hour
 from weekahead.functions.numeric import finite, is_finite
-from weekahead.operators.joins import lookup_join
+from weekahead.operators.joins import fits_broadcast, lookup_join
 from weekahead.operators.ordering import SLICE, range_slices
 from weekahead.operators.rows import clean_bars, latest_rows, null_non_finite
 from weekahead.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER, PRICES
@@ -46,6 +46,17 @@ def current_bars(feed: DataFrame) -> DataFrame:
     return null_non_finite(newest).select(*BAR_KEY, *BAR_VALUES, "feed_id", "fetched_at")
 
 
+def bars_in_reach(panel: DataFrame, feed: DataFrame) -> DataFrame:
+    """The panel without the history before each symbol's first delivery, which cannot change.
+
+    If the symbols are too many to broadcast, that would save no shuffle and the panel stays whole.
+    """
+    starts = dated_deliveries(feed).groupBy("symbol").agg(F.min("trade_date").alias("_start"))
+    if not fits_broadcast(starts):
+        return panel
+    return panel.join(F.broadcast(starts), "symbol").where("trade_date >= _start").drop("_start")
+
+
 def panel_changes(panel: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's bars that are newer than the clean panel's, with their ``merge_action``.
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weekahead.functions.numeric import finite, without_nan
 from weekahead.schemas import BAR_KEY
@@ -54,3 +55,35 @@ def changed_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
         .where(~values.eqNullSafe(F.col("_stored")))
         .selectExpr(*stored.columns, "_stored IS NULL AS is_new")
     )
+
+
+def changed_derived_rows(
+    bars: DataFrame, derive: Callable[[DataFrame], DataFrame], stored: DataFrame
+) -> DataFrame:
+    """:func:`changed_rows` of ``derive(bars)``, for rows that are much wider than their bars.
+
+    Neither the derived nor the stored rows are shuffled. A 64-bit digest of each stored row joins
+    its bar in the shuffle by symbol that ``derive`` needs anyway, so ``derive`` must pass other
+    columns through. The bars hold each symbol and date once.
+    """
+    digest = _digest(stored.schema)
+    both = bars.withColumn("_is_bar", F.lit(True)).unionByName(
+        stored.select(*BAR_KEY, digest.alias("_stored")), allowMissingColumns=True
+    )
+    others = [name for name in both.columns if name not in BAR_KEY]
+    paired = (
+        both.repartition("symbol")
+        .groupBy(*BAR_KEY)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in others))
+    )
+    return (
+        derive(paired.where("_is_bar").drop("_is_bar"))
+        .where(~digest.eqNullSafe(F.col("_stored")))
+        .selectExpr(*stored.columns, "_stored IS NULL AS is_new")
+    )
+
+
+def _digest(schema: StructType) -> Column:
+    """Spark's hash skips nulls, so their places are hashed too."""
+    values = [F.col(field.name).cast(field.dataType) for field in schema]
+    return F.xxhash64(*values, *(value.isNull() for value in values))

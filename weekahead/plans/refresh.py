@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from weekahead.defaults import BENCHMARK
-from weekahead.operators.feed import adjusted_bars, panel_changes, undated_deliveries
+from weekahead.operators.feed import adjusted_bars, bars_in_reach, panel_changes, undated_deliveries
 from weekahead.operators.indicators import with_indicators
+from weekahead.operators.joins import fits_broadcast
 from weekahead.operators.labels import friday_labels
-from weekahead.operators.rows import changed_rows, clean_bars
+from weekahead.operators.rows import changed_derived_rows, clean_bars
 from weekahead.schemas import (
     BAR_FEED,
     BAR_KEY,
@@ -137,7 +138,7 @@ def _open_panel(spark: SparkSession, panel_path: str, output_dir: str) -> KeyedT
 def _apply_feed(panel: KeyedTable, feed_path: str, output_dir: str) -> int:
     feed = read_table(panel.spark, feed_path, BAR_FEED)
     quarantined_deliveries(panel.spark, output_dir).upsert(undated_deliveries(feed))
-    return panel.upsert(panel_changes(panel.read(), feed))
+    return panel.upsert(panel_changes(bars_in_reach(panel.read(), feed), feed))
 
 
 def _catch_up(derived: KeyedTable, panel: KeyedTable, recipe: _Recipe, benchmark: str) -> None:
@@ -163,8 +164,12 @@ def _catch_up(derived: KeyedTable, panel: KeyedTable, recipe: _Recipe, benchmark
     if moved := [day for day, hurdle in now.items() if hurdle != before.get(day)]:
         symbols = symbols.union(derived.read().where(_on_days(moved)).select("symbol"))
     symbols = materialize(symbols.distinct())
-    fresh = derive(panel.read(within=symbols))
-    derived.upsert(changed_rows(fresh, derived.read(within=symbols), BAR_KEY), panel.version())
+    if fits_broadcast(symbols):
+        symbols = F.broadcast(symbols)
+    bars = panel.read(within=symbols).select(*BAR_KEY, *recipe.inputs)
+    stored = derived.read(within=symbols)
+    fresh = changed_derived_rows(bars, lambda rows: recipe.derive(rows, benchmark), stored)
+    derived.upsert(fresh, panel.version())
 
 
 def _on_days(days: Iterable[date]) -> str:

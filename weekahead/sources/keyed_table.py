@@ -3,7 +3,8 @@
 Each write adds one numbered folder of changed rows, so its cost follows the size of the change and
 not of the table. A folder counts only once Spark has marked it complete, and writing a number that
 is already complete does nothing, which makes a replayed stream batch harmless. Reading keeps the
-newest row per key, and after small changes only their keys are shuffled for that.
+newest row per key. After small changes only their keys are shuffled for that, and after large ones
+little more than the rows that were written twice.
 
 Every few writes the current rows are saved as a snapshot, after which the older folders are needed
 only to read older versions. A table has one writer at a time.
@@ -20,7 +21,14 @@ from pyspark.sql.types import StructType
 
 from weekahead.operators.joins import fits_broadcast
 from weekahead.operators.rows import changed_rows
-from weekahead.sources.storage import child, is_complete, list_names, stored_bytes, write_folder
+from weekahead.sources.storage import (
+    child,
+    is_complete,
+    list_names,
+    materialize,
+    stored_bytes,
+    write_folder,
+)
 
 VERSION = "row_version"
 _DELETED = "row_deleted"
@@ -31,6 +39,12 @@ _SNAPSHOT = "snapshot"
 # Up to this share of the table, changes are worth resolving apart from it.
 _SMALL_CHANGE = 0.25
 
+# Up to this size, shuffling a whole table is quicker than finding out where its folders overlap.
+SMALL_TABLE_BYTES = 16 << 20
+
+# The most 64-bit words in the bitmap of rewritten keys. A fuller bitmap only shuffles more rows.
+BITMAP_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -85,6 +99,8 @@ class KeyedTable:
                     for how in ("left_anti", "left_semi")
                 )
                 rows = self._winners(changes.unionByName(contested)).unionByName(untouched)
+            elif len(self.keys) > 1 and oldest_bytes + sum(later_bytes) > SMALL_TABLE_BYTES:
+                rows = self._winners_in_overlaps(rows.union(changes))
             else:
                 rows = self._winners(rows.union(changes))
         rows = rows.where(~F.col(_DELETED)).drop(_DELETED)
@@ -136,7 +152,7 @@ class KeyedTable:
             partitions = [self._bucket_column]
             rows = rows.withColumn(*partitions, self._bucket()).hint("rebalance", *partitions)
         in_order = rows.sortWithinPartitions(*partitions, *self.keys)
-        write_folder(in_order, folder, partitions=partitions)
+        write_folder(in_order, folder, partitions=partitions, compression="zstd")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """A folder holds each key once, so there is nothing to reduce before the shuffle."""
@@ -144,6 +160,45 @@ class KeyedTable:
         rows = rows.withColumn("_successor", F.lead(VERSION).over(oldest_first))
         return rows.where("_successor IS NULL").drop("_successor")
 
+    def _winners_in_overlaps(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`_winners`, but rows that no other folder can hold stay where they are.
+
+        For each value of the first key, a folder covers one range of the other keys. A key that two
+        folders hold lies between the second lowest start and the second highest end of those. Even
+        there, a row stays unless a bitmap shows that the hash of its key occurs in two folders.
+        """
+        first, rest = F.col(self.keys[0]), F.struct(*self.keys[1:])
+        overlaps = materialize(
+            rows.groupBy(first.alias("_first"), VERSION)
+            .agg(F.min(rest).alias("_start"), F.max(rest).alias("_end"))
+            .groupBy("_first")
+            .agg(
+                F.get(F.sort_array(F.collect_list("_start")), 1).alias("_from"),
+                F.get(F.sort_array(F.collect_list("_end"), asc=False), 1).alias("_to"),
+            )
+            .where("_from <= _to")
+        )
+        if not fits_broadcast(overlaps):
+            return self._winners(rows)
+        inside = first.eqNullSafe(F.col("_first")) & rest.between(F.col("_from"), F.col("_to"))
+        place = F.pmod(F.xxhash64(*self.keys), F.lit(64 * BITMAP_WORDS)).cast("int")
+        placed = rows.withColumn("_place", place).join(F.broadcast(overlaps), inside, "left")
+        word, bit = F.expr("_place DIV 64"), F.expr("shiftleft(1L, _place % 64)")
+        bitmap = (
+            placed.where("_from IS NOT NULL")
+            .groupBy("_place")
+            .agg((F.min(VERSION) < F.max(VERSION)).alias("_is_shared"))
+            .where("_is_shared")
+            .groupBy(word.alias("_word"))
+            .agg(F.bit_or(bit).alias("_bits"))
+        )
+        marked = placed.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        is_contested = F.col("_from").isNotNull() & bit.bitwiseAND(F.col("_bits")).eqNullSafe(bit)
+        untouched, contested = (
+            marked.where(part).select(rows.columns) for part in (~is_contested, is_contested)
+        )
+        return self._winners(contested).unionByName(untouched)
+
     @property
     def _bucket_column(self) -> str:
         return f"{_BUCKET}{self.n_buckets}"
