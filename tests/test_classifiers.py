@@ -335,3 +335,13 @@ def test_no_folds_model_outlives_its_measurement(spark, monkeypatch):
     train = TrainingSet.of(in_spark(spark, planted(slope)), FEATURES)
     search_boosting(train, {"n_trees": (1,)}, n_draws=1, n_folds=2)
     assert n_alive == [0, 0, 0]
+
+
+def test_a_forest_with_cached_places_has_the_same_trees(spark, monkeypatch):
+    train = TrainingSet.of(in_spark(spark, planted(slope)), FEATURES)
+    forest = RandomForest(n_trees=5, max_depth=6)
+    cached, walking = forest.fit(train).fitted, forest.estimator().setCacheNodeIds(False)
+    monkeypatch.setattr(RandomForest, "estimator", lambda _: walking)
+    walked = forest.fit(train).fitted
+    assert cached.getCacheNodeIds() and not walked.getCacheNodeIds()
+    assert cached.toDebugString.splitlines()[1:] == walked.toDebugString.splitlines()[1:]

@@ -18,6 +18,9 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Every task of a boosting pass carries the trees that were added since the last checkpoint.
 _TREES_PER_CHECKPOINT = 5
 
+# Only a forest that takes more passes than this stores its rows' places to shorten their lineage.
+_PASSES_PER_CHECKPOINT = 25
+
 
 @dataclass(frozen=True)
 class TreeModel(Model):
@@ -65,7 +68,10 @@ class DecisionTree(_TreeClassifier):
 
 @dataclass(frozen=True)
 class RandomForest(_TreeClassifier):
-    """Gini trees on bootstrap samples, trying the square root of the features at each split."""
+    """Gini trees on bootstrap samples, trying the square root of the features at each split.
+
+    Each row's place in every tree is cached, so no pass has to walk the trees from their roots.
+    """
 
     n_trees: int = 100
     max_depth: int = 10
@@ -76,6 +82,8 @@ class RandomForest(_TreeClassifier):
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            checkpointInterval=_PASSES_PER_CHECKPOINT,
             seed=self.seed,
         )
 
