@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tests.support import frame, pairwise_auc, sample_data
+from tests.support import assert_same_rows, frame, pairwise_auc, sample_data
 from weekahead.operators.feed import dated_deliveries
 from weekahead.operators.isotonic import fit_isotonic, with_calibrated
-from weekahead.operators.metrics import overall_auc
+from weekahead.operators.metrics import overall_auc, roc_auc
 from weekahead.operators.sketches import feature_quantiles, weekly_auc
 from weekahead.queries import evaluation, ingest, signals
 from weekahead.sources.tables import load, small_table
@@ -29,6 +29,18 @@ def test_tied_scores_count_half(spark):
     assert overall_auc(rows.where("label = 2")) is None
 
 
+@pytest.mark.parametrize("n_slices", [1, 23])
+def test_ties_that_span_many_slices_still_count_half(spark, n_slices):
+    scored = spark.range(0, 3000, numPartitions=12).selectExpr(
+        "if(id % 50 = 0, null, id % 3) AS part",
+        "CASE WHEN id % 3 = 0 THEN 0D WHEN id % 11 = 0 THEN null WHEN id % 2 = 0 THEN 0.25D"
+        " ELSE round(sin(id), 2) END AS predicted",
+        "if(id % 50 = 0, 1, int(pmod(hash(id), 3))) AS label",
+    )
+    found = roc_auc(scored, ["part"], n_slices=n_slices)
+    assert_same_rows(found, roc_auc(scored, ["part"]))
+
+
 def test_the_isotonic_map_is_linear_inside_and_flat_outside(spark):
     columns = "model string, predicted double, label int"
     known = small_table(spark, zip("mmmm", [1.0, 2.0, 3.0, 4.0], [0, 1, 0, 1]), columns)

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import sample_data
 from weekahead.defaults import HISTORY_START
+from weekahead.operators import signals
 from weekahead.operators.feed import between_days, current_bars
 from weekahead.queries import RUN_DATE
 from weekahead.queries.catalog import QUERIES
@@ -74,3 +75,16 @@ def test_feed_versions_are_filtered_at_the_scan_and_reduced_before_the_shuffle(s
 )
 def test_reports_form_no_pairs_and_stay_out_of_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|MapIn|InPandas", plan(name))
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(3000, 300), (6000, 600)])
+def test_more_feature_values_make_more_tasks(spark, plan, monkeypatch, n_rows, n_tasks):
+    monkeypatch.setattr(signals, "VALUES_PER_TASK", 20)
+    weekly = spark.range(n_rows).selectExpr(
+        "string(id) AS symbol",
+        "date_add(DATE '2023-01-06', int(id % 9)) AS trade_date",
+        "int(id % 2) AS label",
+        *(f"sin(id) AS {name}" for name in ("fwd_pct_change", "bench_fwd_pct_change", "x", "y")),
+    )
+    text = plan(signals.feature_auc(weekly, ["x", "y"]))
+    assert text.count(f", {n_tasks}), REPARTITION_BY_NUM") == 3

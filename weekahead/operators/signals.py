@@ -1,5 +1,6 @@
 """Model-free views of the market and of single features: the baselines that a model must beat."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,9 @@ from weekahead.sources.tables import small_table
 
 DIRECTIONS = ("highest", "lowest")
 
+# Spark sizes a task by its input, before every row is unfolded into one value per feature.
+VALUES_PER_TASK = 750_000
+
 
 def momentum_picks(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Each Friday's symbols with the highest ten-bar rate of change, and how they then did."""
@@ -101,10 +105,13 @@ def rule_leaderboard(weekly: DataFrame, features: Sequence[str] = CANDIDATE_FEAT
 
 def feature_auc(weekly: DataFrame, features: Sequence[str] = CANDIDATE_FEATURES) -> DataFrame:
     """The ROC AUC of each feature on its own, by year. Below 0.5, low values win."""
-    settled = drop_copies(weekly.where(outcome_is_known()))
+    known = weekly.where(outcome_is_known())
+    cores = weekly.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(known.count() * len(features) / VALUES_PER_TASK), cores)
+    settled = drop_copies(known).repartition(n_tasks, *BAR_KEY)
     dated = settled.withColumn("trade_year", F.year("trade_date"))
     values = _feature_values(dated, ["trade_year", "label"], features)
-    return roc_auc(values, ["feature", "trade_year"], "value")
+    return roc_auc(values, ["feature", "trade_year"], "value", n_tasks)
 
 
 def _feature_values(weekly: DataFrame, kept: Sequence[str], features: Sequence[str]) -> DataFrame:
