@@ -1,5 +1,6 @@
 """Classifiers on planted signals, and linear fits against their optimality conditions and MLlib."""
 
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -16,7 +17,7 @@ from weekahead.ml.ensembles import Calibrated, SoftVote
 from weekahead.ml.logistic import Logistic, LogisticModel
 from weekahead.ml.scaling import standardize
 from weekahead.ml.splits import with_stratified_folds
-from weekahead.ml.svm import KernelSvm
+from weekahead.ml.svm import FourierMap, KernelSvm
 from weekahead.ml.training import TrainingSet, feature_vector
 from weekahead.ml.trees import Boosting, DecisionTree, RandomForest
 from weekahead.ml.tuning import search_boosting, search_logistic
@@ -345,3 +346,15 @@ def test_a_forest_with_cached_places_has_the_same_trees(spark, monkeypatch):
     walked = forest.fit(train).fitted
     assert cached.getCacheNodeIds() and not walked.getCacheNodeIds()
     assert cached.toDebugString.splitlines()[1:] == walked.toDebugString.splitlines()[1:]
+
+
+def test_waves_are_computed_in_place():
+    random = np.random.default_rng(0)
+    values, frequencies = random.standard_normal((1024, 5)), random.standard_normal((5, 128))
+    tracemalloc.start()
+    waves = FourierMap(np.zeros(5), frequencies)(values)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    angles = np.einsum("ij,jk->ik", values, frequencies)
+    assert (waves == np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(128)).all()
+    assert peak < 2 * waves.nbytes

@@ -119,7 +119,7 @@ def _measure(probes: Sequence[tuple[Problem, np.ndarray, float]], block: np.ndar
         if held_out != problem.held_out:
             held_out = problem.held_out
             used = (fold < held_out.start) | (fold >= held_out.stop)
-            sign, inputs = 2 * label[used] - 1, all_inputs[used]
+            sign, inputs = 2 * label[used] - 1, all_inputs if used.all() else all_inputs[used]
         shortfall = (problem.loss.corner - sign * (inputs @ weights)) / width
         loss = np.logaddexp(0, shortfall)
         slope = np.exp(shortfall - loss)

@@ -29,7 +29,12 @@ class FourierMap:
     def __call__(self, values: np.ndarray) -> np.ndarray:
         # Unlike a BLAS product, einsum gives equal rows equal results wherever they sit in a batch.
         angles = np.einsum("ij,jk->ik", values - self.center, self.frequencies)
-        return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
+        count = angles.shape[1]
+        waves = np.empty((len(angles), 2 * count))
+        np.cos(angles, out=waves[:, :count])
+        np.sin(angles, out=waves[:, count:])
+        waves /= np.sqrt(count)
+        return waves
 
 
 @dataclass(frozen=True, eq=False)
