@@ -20,6 +20,7 @@ from tests.support import (
 from weekahead import cli
 from weekahead.defaults import BENCHMARK
 from weekahead.errors import MissingDataError
+from weekahead.operators.feed import current_bars
 from weekahead.operators.indicators import with_indicators
 from weekahead.operators.rows import changed_derived_rows, changed_rows
 from weekahead.plans import downloads, refresh
@@ -62,6 +63,23 @@ def test_the_panel_job_reports_gaps_and_keeps_its_output_when_input_is_missing(s
     assert file_times(output) == written and pq.read_table(neighbour).num_rows == 0
 
 
+def test_the_panel_job_drops_other_symbols_before_it_compares_deliveries(
+    spark, tmp_path, monkeypatch
+):
+    snapshot = {"index_id": 1, "snapshot_date": date(2023, 1, 2), "tickers": "A"}
+    snapshots = save(tmp_path / "lists.parquet", [snapshot], INDEX_SNAPSHOTS)
+    quotes = [(symbol, "2023-10-06", 1.0) for symbol in ("A", "OTHER", BENCHMARK)]
+    feed, compared = save_feed(tmp_path / "feed.parquet", *quotes), set()
+
+    def watched_bars(deliveries):
+        compared.update(row.symbol for row in deliveries.collect())
+        return current_bars(deliveries)
+
+    monkeypatch.setattr("weekahead.plans.panel.current_bars", watched_bars)
+    panel = build_panel(spark, snapshots, feed, str(tmp_path / "out"), run_date=RUN_DATE)
+    assert compared == set(by_date(panel)["symbol"]) == {"A", BENCHMARK}
+
+
 def test_the_weekly_table_is_written_in_order(spark, tmp_path, as_if_large):
     panel = table_path(sample_data("sf0.001"), "daily_bars")
     build_weekly(spark, panel, str(tmp_path), threshold=0)

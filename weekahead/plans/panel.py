@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weekahead.defaults import BENCHMARK, HISTORY_START
 from weekahead.errors import MissingDataError
 from weekahead.operators.feed import between_days, current_bars, dated_deliveries
+from weekahead.operators.joins import fits_broadcast
 from weekahead.operators.membership import wanted_symbols
 from weekahead.schemas import BAR_FEED, DAILY_BARS
 from weekahead.sources.storage import child, materialize
@@ -47,7 +48,7 @@ def build_panel(
         )
 
     wanted = materialize(wanted_symbols(snapshots, run_date, benchmark))
-    bars = current_bars(feed).join(wanted, "symbol", "left_semi")
+    bars = _wanted_bars(feed, wanted)
     panel_path = child(output_dir, f"{PANEL}.{file_format}")
     write_table(bars.select(DAILY_BARS.names), panel_path)
     panel = read_table(spark, panel_path, DAILY_BARS)
@@ -56,3 +57,10 @@ def build_panel(
     write_table(wanted.join(panel.select("symbol").distinct(), "symbol", "left_anti"), report_path)
     log.info("Wrote the panel to %s and the members without bars to %s", panel_path, report_path)
     return panel
+
+
+def _wanted_bars(feed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A short list is applied before the shuffle. A long one waits until repeats are dropped."""
+    if fits_broadcast(wanted):
+        return current_bars(feed.join(F.broadcast(wanted), "symbol", "left_semi"))
+    return current_bars(feed).join(wanted, "symbol", "left_semi")
