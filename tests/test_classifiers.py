@@ -358,3 +358,22 @@ def test_waves_are_computed_in_place():
     angles = np.einsum("ij,jk->ik", values, frequencies)
     assert (waves == np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(128)).all()
     assert peak < 2 * waves.nbytes
+
+
+def test_candidates_that_differ_only_in_length_share_one_fit(sloped, monkeypatch):
+    lengths, fit = [], Boosting.fit
+
+    def watched_fit(self, rows):
+        lengths.append(self.n_trees)
+        return fit(self, rows)
+
+    monkeypatch.setattr(Boosting, "fit", watched_fit)
+    grid = {"n_trees": (2, 4), "learning_rate": (0.5,), "subsample": (0.8,)}
+    search = search_boosting(sloped, grid, n_draws=2, n_folds=2)
+    assert lengths == [4, 4, search.best.candidate.n_trees]
+    folded = sloped.in_folds(2).for_many_fits()
+    for trial in search.trials:
+        for fold, model in enumerate(trial.candidate.fit_folds(folded, 2)):
+            alone = frame(model.score(folded.fold(fold)), "symbol")
+            expected = pairwise_auc(alone["label"], alone["predicted"])
+            assert trial.fold_aucs[fold] == approx(expected, abs=1e-12)
