@@ -8,11 +8,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pytest import approx
 
 from tests.support import assert_same_rows, frame, pairwise_auc
 from weekahead.errors import ConvergenceError, MissingDataError
-from weekahead.ml import shared_passes, training
+from weekahead.ml import shared_passes, training, trees
 from weekahead.ml.ensembles import Calibrated, SoftVote
 from weekahead.ml.logistic import Logistic, LogisticModel
 from weekahead.ml.scaling import standardize
@@ -377,3 +378,20 @@ def test_candidates_that_differ_only_in_length_share_one_fit(sloped, monkeypatch
             alone = frame(model.score(folded.fold(fold)), "symbol")
             expected = pairwise_auc(alone["label"], alone["predicted"])
             assert trial.fold_aucs[fold] == approx(expected, abs=1e-12)
+
+
+def test_a_large_table_grows_the_whole_forest_in_batches(spark, sloped, monkeypatch):
+    monkeypatch.setattr(trees, "FOREST_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(trees, "TREES_PER_BATCH", 3)
+    forest = RandomForest(n_trees=7, max_depth=4).fit(sloped)
+    assert [batch.fitted.getNumTrees for batch in forest.batches] == [3, 3, 1]
+    grown = [tree for batch in forest.batches for tree in batch.fitted.trees]
+    assert len({tree.toDebugString.partition("\n")[2] for tree in grown}) == 7
+    shares = np.mean([tree.featureImportances.toArray() for tree in grown], axis=0)
+    assert forest.importances() == approx(dict(zip(FEATURES, shares)))
+    rows = planted(slope, 10, seed=1)
+    scored = frame(forest.score(in_spark(spark, rows)), "symbol")
+    points = [Vectors.dense(values) for values in rows[FEATURES].to_numpy()]
+    votes = [[tree.predictProbability(point)[1] for tree in grown] for point in points]
+    assert scored["predicted"].to_numpy() == approx(np.mean(votes, axis=1))
+    assert list(scored) == [*rows, "predicted"]
