@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pytest import approx
 
@@ -395,3 +395,17 @@ def test_a_large_table_grows_the_whole_forest_in_batches(spark, sloped, monkeypa
     votes = [[tree.predictProbability(point)[1] for tree in grown] for point in points]
     assert scored["predicted"].to_numpy() == approx(np.mean(votes, axis=1))
     assert list(scored) == [*rows, "predicted"]
+
+
+def test_the_single_tree_learns_all_rows_from_one_partition_per_core(spark, monkeypatch):
+    cores, seen, fit = spark.sparkContext.defaultParallelism, [], DecisionTreeClassifier.fit
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 900 // (2 * cores))
+    train = TrainingSet.of(in_spark(spark, planted(slope)), FEATURES)
+
+    def watched_fit(self, examples):
+        seen.append((examples.rdd.getNumPartitions(), examples.count()))
+        return fit(self, examples)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", watched_fit)
+    DecisionTree(max_depth=2).fit(train)
+    assert train.n_partitions > cores and seen == [(cores, 900)]
