@@ -409,3 +409,13 @@ def test_the_single_tree_learns_all_rows_from_one_partition_per_core(spark, monk
     monkeypatch.setattr(DecisionTreeClassifier, "fit", watched_fit)
     DecisionTree(max_depth=2).fit(train)
     assert train.n_partitions > cores and seen == [(cores, 900)]
+
+
+def test_a_large_table_fills_every_wave_of_tasks(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(training, "MIN_PARTITION_ROWS", 10)
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 100)
+    for n_rows, n_waves in ((100 * cores, 1), (100 * cores + 1, 2)):
+        train = TrainingSet.of(in_spark(spark, planted(slope, n_rows)), FEATURES)
+        assert train.n_partitions == train.rows.rdd.getNumPartitions() == n_waves * cores
+        assert train.rows.count() == n_rows
