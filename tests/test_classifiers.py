@@ -419,3 +419,15 @@ def test_a_large_table_fills_every_wave_of_tasks(spark, monkeypatch):
         train = TrainingSet.of(in_spark(spark, planted(slope, n_rows)), FEATURES)
         assert train.n_partitions == train.rows.rdd.getNumPartitions() == n_waves * cores
         assert train.rows.count() == n_rows
+
+
+def test_small_trees_on_large_partitions_take_fewer_checkpoints_for_the_same_scores(
+    sloped, monkeypatch
+):
+    small, deep = Boosting(n_trees=7, subsample=0.8), Boosting(n_trees=1, max_depth=10)
+    often = small.fit(sloped)
+    monkeypatch.setattr(trees, "LARGE_PARTITION_ROWS", 899)
+    rarely = small.fit(sloped)
+    models = (often, rarely, deep.fit(sloped))
+    assert [model.fitted.getCheckpointInterval() for model in models] == [5, 25, 5]
+    assert_same_rows(rarely.score(sloped.rows), often.score(sloped.rows))

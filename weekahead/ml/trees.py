@@ -20,6 +20,11 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Every task of a boosting pass carries the trees that were added since the last checkpoint.
 _TREES_PER_CHECKPOINT = 5
 
+# A checkpoint writes every row's score, which on large partitions costs more than small trees do.
+LARGE_PARTITION_ROWS = 100_000
+_SMALL_TREE_DEPTH = 5
+_SMALL_TREES_PER_CHECKPOINT = 25
+
 # Only a forest that takes more passes than this stores its rows' places to shorten their lineage.
 _PASSES_PER_CHECKPOINT = 25
 
@@ -97,12 +102,15 @@ class _TreeClassifier(Classifier):
     def estimator(self) -> Estimator:
         """The MLlib estimator with these settings."""
 
+    def _estimator_for(self, train: TrainingSet) -> Estimator:
+        return self.estimator()
+
     def fit(self, train: TrainingSet) -> TreeModel:
         examples = train.rows.select(
             feature_vector(train.features).alias("_inputs"),
             F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
         )
-        estimator = self.estimator().setFeaturesCol("_inputs").setProbabilityCol("_odds")
+        estimator = self._estimator_for(train).setFeaturesCol("_inputs").setProbabilityCol("_odds")
         estimator.setRawPredictionCol("_votes").setPredictionCol("_class")
         return TreeModel(train.features, estimator.fit(examples))
 
@@ -184,3 +192,9 @@ class Boosting(_TreeClassifier):
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
+
+    def _estimator_for(self, train: TrainingSet) -> Estimator:
+        is_large = train.n_rows > LARGE_PARTITION_ROWS * train.n_partitions
+        if is_large and self.max_depth <= _SMALL_TREE_DEPTH:
+            return self.estimator().setCheckpointInterval(_SMALL_TREES_PER_CHECKPOINT)
+        return self.estimator()
